@@ -13,9 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick import schemas
+from candlewick.functions import columns as fn
+from candlewick.functions.text import fence
 from candlewick.operators import candles as ops
-from candlewick.plans import reports, times
-from candlewick.sources import tables
+from candlewick.operators import klines, snapshot, symbols
+from candlewick.plans import backtest, ingest, render, reports, times
+from candlewick.session import new_run_dir
+from candlewick.sources import payloads, tables
 
 
 def _spike_time(candles: DataFrame) -> int:
@@ -121,9 +126,327 @@ def population_stddev(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def candle_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """De-duplicate the candle table, store it, and return the stored rows."""
-    from candlewick.session import new_run_dir
-    from candlewick import schemas
     root = new_run_dir(spark, "candle_dedup")
     deduped = ops.candle_dedup(tables.read_candles(spark, base_dir))
     tables.replace_table(deduped, root, schemas.STORED_CANDLES)
     return tables.read_table(spark, root, schemas.STORED_CANDLES)
+
+
+# ------------------------------------------------------------ kline ingest
+
+def decode_klines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.decode_klines(tables.read_kline_payloads(spark, base_dir)) \
+        .select("response_id", "symbol", "pos", "size", "slots")
+
+
+def drop_forming_candle(spark: SparkSession, base_dir: str) -> DataFrame:
+    decoded = payloads.decode_klines(tables.read_kline_payloads(spark, base_dir))
+    return klines.drop_forming_candle(decoded).select("response_id", "symbol", "pos", "size", "slots")
+
+
+def project_candle(spark: SparkSession, base_dir: str) -> DataFrame:
+    decoded = payloads.decode_klines(tables.read_kline_payloads(spark, base_dir))
+    return klines.project_candle(klines.drop_forming_candle(decoded))
+
+
+def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    typed = ingest.typed_closed_elements(tables.read_kline_payloads(spark, base_dir))
+    return klines.rejects(typed)
+
+
+def backfill_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    typed = ingest.backfill_candles(tables.read_exchange_info(spark, base_dir),
+                                    tables.read_kline_payloads(spark, base_dir))
+    return klines.valid_candles(typed).select(*schemas.CANDLE_COLUMNS)
+
+
+def startup_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the start-up load into a fresh folder and return the stored candles."""
+    result = ingest.run_startup_backfill(tables.read_exchange_info(spark, base_dir),
+                                         tables.read_kline_payloads(spark, base_dir),
+                                         new_run_dir(spark, "startup_backfill"))
+    return tables.read_stored_candles(spark, result.candles_root).select(*schemas.CANDLE_COLUMNS)
+
+
+def replace_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the landed candles, then refresh the table from the backfill.
+
+    The table is replaced twice from the same input to show that a refresh
+    leaves exactly the backfill's rows and that rerunning it changes nothing.
+    """
+    root = new_run_dir(spark, "replace_candles") + "/candles"
+    tables.replace_candles(tables.read_candles(spark, base_dir).select(*schemas.CANDLE_COLUMNS), root)
+    typed = ingest.backfill_candles(tables.read_exchange_info(spark, base_dir),
+                                    tables.read_kline_payloads(spark, base_dir))
+    fresh = klines.valid_candles(typed).select(*schemas.CANDLE_COLUMNS)
+    tables.replace_candles(fresh, root)
+    tables.replace_candles(fresh, root)
+    return tables.read_stored_candles(spark, root).select(*schemas.CANDLE_COLUMNS)
+
+
+def append_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the landed candles, append the tick candles, return the table."""
+    root = new_run_dir(spark, "append_candles") + "/candles"
+    tables.replace_candles(tables.read_candles(spark, base_dir).select(*schemas.CANDLE_COLUMNS), root)
+    new_rows = klines.valid_candles(ingest.tick_candles(tables.read_kline_payloads(spark, base_dir)))
+    tables.append_candles(new_rows.select(*schemas.CANDLE_COLUMNS), root)
+    return tables.read_stored_candles(spark, root).select(*schemas.CANDLE_COLUMNS)
+
+
+# ----------------------------------------------------------------- symbols
+
+def decode_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.decode_symbols(tables.read_exchange_info(spark, base_dir))
+
+
+def filter_quote_suffix(spark: SparkSession, base_dir: str) -> DataFrame:
+    decoded = payloads.decode_symbols(tables.read_exchange_info(spark, base_dir))
+    return symbols.filter_quote_suffix(decoded).select("response_id", "pos", "symbol")
+
+
+def symbol_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return symbols.symbol_count(tables.read_exchange_info(spark, base_dir))
+
+
+def symbol_universe(spark: SparkSession, base_dir: str) -> DataFrame:
+    return symbols.symbol_universe(tables.read_exchange_info(spark, base_dir))
+
+
+def symbol_list_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the universe as text lines (twice, replacing) and read it back."""
+    root = new_run_dir(spark, "symbol_list") + "/symbols"
+    universe = symbols.symbol_universe(tables.read_exchange_info(spark, base_dir))
+    tables.write_lines(universe, "symbol", root)
+    tables.write_lines(universe, "symbol", root)
+    return tables.read_lines(spark, root, "symbol")
+
+
+# ---------------------------------------------------------------- snapshot
+
+def decode_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.decode_snapshot(tables.read_futures_snapshots(spark, base_dir))
+
+
+def filter_perpetual(spark: SparkSession, base_dir: str) -> DataFrame:
+    decoded = payloads.decode_snapshot(tables.read_futures_snapshots(spark, base_dir))
+    return snapshot.filter_perpetual(decoded)
+
+
+def project_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    decoded = payloads.decode_snapshot(tables.read_futures_snapshots(spark, base_dir))
+    return snapshot.project_snapshot(snapshot.filter_perpetual(decoded))
+
+
+def scan_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snapshot.scan_snapshot(tables.read_futures_snapshots(spark, base_dir))
+
+
+def _current_snapshot(spark: SparkSession, base_dir: str):
+    return snapshot.current_snapshot(tables.read_futures_snapshots(spark, base_dir))
+
+
+def current_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the stored snapshot with the newest hour's contracts; read it back."""
+    _, current = _current_snapshot(spark, base_dir)
+    root = new_run_dir(spark, "snapshot") + "/snapshot"
+    tables.replace_table(current, root, schemas.SNAPSHOT)
+    return tables.read_table(spark, root, schemas.SNAPSHOT)
+
+
+def top_k_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten contracts of the current snapshot with the highest last price."""
+    _, current = _current_snapshot(spark, base_dir)
+    return snapshot.top_k_by_column(current, "last", "DESC", 10).select("rank", "name", "value")
+
+
+def top_movers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten largest one-hour gainers of the current snapshot."""
+    _, current = _current_snapshot(spark, base_dir)
+    return snapshot.top_movers(current, 1, 10, "DESC")
+
+
+def top_gainers_1h(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, current = _current_snapshot(spark, base_dir)
+    return snapshot.top_movers(current, 1, 5, "DESC")
+
+
+def top_losers_1h(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, current = _current_snapshot(spark, base_dir)
+    return snapshot.top_movers(current, 1, 5, "ASC")
+
+
+def top_gainers_24h(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, current = _current_snapshot(spark, base_dir)
+    return snapshot.top_movers(current, 24, 5, "DESC")
+
+
+def top_losers_24h(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, current = _current_snapshot(spark, base_dir)
+    return snapshot.top_movers(current, 24, 5, "ASC")
+
+
+def top_snapshot_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, current = _current_snapshot(spark, base_dir)
+    return snapshot.top_snapshot_volume(current, 10)
+
+
+# -------------------------------------------------------------- functions
+
+def epoch_to_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    candles = tables.read_candles(spark, base_dir)
+    return candles.select("id", "close_time_ms", fn.epoch_to_time("close_time_ms").alias("close_time"))
+
+
+RANDOM_SEED = 42
+
+
+def rand63(spark: SparkSession, base_dir: str) -> DataFrame:
+    candles = tables.read_candles(spark, base_dir)
+    return candles.select("id", fn.rand63("id", RANDOM_SEED).alias("r"))
+
+
+def scale_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candle volumes in millions and current-snapshot changes in percent."""
+    candles = tables.read_candles(spark, base_dir).select(
+        F.lit("candle").alias("kind"), F.col("id").alias("ref"), "name",
+        fn.millions("volume").alias("value"))
+    _, current = _current_snapshot(spark, base_dir)
+    changes = current.select(
+        "name", F.explode(F.array(
+            F.struct(F.lit("change_1h").alias("kind"), fn.percent("change_1h").alias("value")),
+            F.struct(F.lit("change_24h").alias("kind"), fn.percent("change_24h").alias("value")))).alias("x")) \
+        .select(F.col("x.kind").alias("kind"), F.lit(None).cast("long").alias("ref"), "name",
+                F.col("x.value").alias("value"))
+    return candles.unionByName(changes)
+
+
+# ------------------------------------------------------------------ render
+
+def _one_time(spark: SparkSession, as_of_ms: int) -> DataFrame:
+    return spark.range(1).select(F.lit(int(as_of_ms)).cast("long").alias("as_of_ms"))
+
+
+def _spike_texts(candles: DataFrame, report_times: DataFrame, venue: str) -> DataFrame:
+    alerts = backtest.spikes_at(candles, report_times)
+    lines = alerts.select("as_of_ms", "name", "open_time_ms", render.spike_line().alias("line"))
+    return render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
+                           render.spike_title(venue) + render.SPIKE_HEADER)
+
+
+def _top_volume_texts(candles: DataFrame, report_times: DataFrame, venue: str) -> DataFrame:
+    board = backtest.leaderboard_at(candles, report_times)
+    lines = board.select("as_of_ms", "rank", render.top_volume_line().alias("line"))
+    return render.assemble(lines, report_times, ["as_of_ms"], ["rank"],
+                           render.top_volume_title(venue) + render.TOP_VOLUME_HEADER)
+
+
+def format_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    candles = tables.read_candles(spark, base_dir)
+    alerts = reports.volume_spikes(candles, _spike_time(candles))
+    return alerts.select("name", "open_time_ms", render.spike_line().alias("line"))
+
+
+def spike_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unusual-volume message at the newest tick."""
+    candles = tables.read_candles(spark, base_dir)
+    as_of = _spike_time(candles)
+    alerts = reports.volume_spikes(candles, as_of).withColumn("as_of_ms", F.lit(as_of).cast("long"))
+    lines = alerts.select("as_of_ms", "name", "open_time_ms", render.spike_line().alias("line"))
+    return render.assemble(lines, _one_time(spark, as_of), ["as_of_ms"], ["name", "open_time_ms"],
+                           render.spike_title(render.CANDLE_VENUE) + render.SPIKE_HEADER)
+
+
+def top_volume_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top-volume message at the newest HH:59:59."""
+    candles = tables.read_candles(spark, base_dir)
+    as_of = _leaderboard_time(candles)
+    board = reports.top_volume(candles, as_of).withColumn("as_of_ms", F.lit(as_of).cast("long"))
+    lines = board.select("as_of_ms", "rank", render.top_volume_line().alias("line"))
+    return render.assemble(lines, _one_time(spark, as_of), ["as_of_ms"], ["rank"],
+                           render.top_volume_title(render.CANDLE_VENUE) + render.TOP_VOLUME_HEADER)
+
+
+def _snapshot_text(spark: SparkSession, hour: int | None, rows: DataFrame, line, head: str) -> DataFrame:
+    keys = spark.range(1).select(F.lit(hour).cast("long").alias("snapshot_hour"))
+    lines = rows.select(F.lit(hour).cast("long").alias("snapshot_hour"), "rank", line.alias("line"))
+    return render.assemble(lines, keys, ["snapshot_hour"], ["rank"], head)
+
+
+def movers_text(spark: SparkSession, hour: int | None, current: DataFrame, horizon_h: int, n: int,
+                direction: str, venue: str = render.SNAPSHOT_VENUE) -> DataFrame:
+    movers = snapshot.top_movers(current, horizon_h, n, direction)
+    head = render.movers_title(venue, horizon_h, n, direction) + render.MOVERS_HEADER
+    return _snapshot_text(spark, hour, movers, render.movers_line(), head)
+
+
+def snapshot_volume_text(spark: SparkSession, hour: int | None, current: DataFrame,
+                         venue: str = render.SNAPSHOT_VENUE) -> DataFrame:
+    top = snapshot.top_snapshot_volume(current, 10)
+    head = render.snapshot_volume_title(venue) + render.SNAPSHOT_VOLUME_HEADER
+    return _snapshot_text(spark, hour, top, render.snapshot_volume_line(), head)
+
+
+def movers_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five one-hour gainers of the current snapshot, as text."""
+    hour, current = _current_snapshot(spark, base_dir)
+    return movers_text(spark, hour, current, 1, 5, "DESC")
+
+
+def snapshot_volume_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    hour, current = _current_snapshot(spark, base_dir)
+    return snapshot_volume_text(spark, hour, current)
+
+
+def compose_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top volume, then top five one-hour gainers and losers, as one message."""
+    hour, current = _current_snapshot(spark, base_dir)
+    parts = [snapshot_volume_text(spark, hour, current).withColumn("section", F.lit(1)),
+             movers_text(spark, hour, current, 1, 5, "DESC").withColumn("section", F.lit(2)),
+             movers_text(spark, hour, current, 1, 5, "ASC").withColumn("section", F.lit(3))]
+    sections = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumnRenamed("text", "line")
+    return render.assemble(sections, sections, ["snapshot_hour"], ["section"], "")
+
+
+def assemble_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-volume messages for every HH:59:59 the candle table covers."""
+    candles = tables.read_candles(spark, base_dir)
+    return _top_volume_texts(candles, times.leaderboard_times(candles), render.CANDLE_VENUE)
+
+
+def fence_message(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fenced unusual-volume messages for every HH:59:59 the table covers."""
+    candles = tables.read_candles(spark, base_dir)
+    texts = _spike_texts(candles, times.leaderboard_times(candles), render.CANDLE_VENUE)
+    return texts.select("as_of_ms", F.lit(True).alias("markdown"), fence(F.col("text"), True).alias("text"))
+
+
+def outbox_messages(candles: DataFrame, report_times: DataFrame, venue: str = render.CANDLE_VENUE) -> DataFrame:
+    """Both candle reports at each report time, fenced for Markdown delivery."""
+    spikes = _spike_texts(candles, report_times, venue).withColumn("report", F.lit("volume_spikes"))
+    board = _top_volume_texts(candles, report_times, venue).withColumn("report", F.lit("top_volume_24h"))
+    return spikes.unionByName(board).select(
+        "report", "as_of_ms", F.lit(True).alias("markdown"), fence(F.col("text"), True).alias("text"))
+
+
+def report_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliver both reports for every HH:59:59, retry the delivery, read the outbox."""
+    candles = tables.read_candles(spark, base_dir)
+    root = new_run_dir(spark, "outbox") + "/outbox"
+    messages = outbox_messages(candles, times.leaderboard_times(candles)).checkpoint()
+    tables.deliver(messages, root)
+    tables.deliver(messages, root)
+    return tables.read_outbox(spark, root)
+
+
+# --------------------------------------------------------------- backtests
+
+def spike_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spike alerts at every tick time the candle table covers."""
+    candles = tables.read_candles(spark, base_dir)
+    return backtest.spikes_at(candles, times.spike_times(candles))
+
+
+def leaderboard_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trailing-day leaderboard at every HH:59:59 the table covers."""
+    candles = tables.read_candles(spark, base_dir)
+    return backtest.leaderboard_at(candles, times.leaderboard_times(candles))
