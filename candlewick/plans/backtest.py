@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.operators import candles as ops
+from candlewick.operators.joins import KeySet
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
@@ -247,6 +248,24 @@ def baselines_at(distinct: DataFrame, intervals: DataFrame, wanted: DataFrame,
             .applyInPandas(_chunk_baselines(int(lookback_s)), BASELINE_SCHEMA))
 
 
+def rows_for_times_after(candles: DataFrame, first_time: int,
+                         lookback_s: int = ops.SPIKE_LOOKBACK_S) -> DataFrame:
+    """The usable rows that spike reports at times >= ``first_time`` can see.
+
+    Baselines only reach back one lookback before ``first_time`` (bound B).
+    Older rows matter only through each name's newest open time before B,
+    which may stay in the shared latest set: those values are collected (one
+    per name) and the old rows at them kept. Each name's running maximum is
+    then exact for every time after B, so every later report is unchanged.
+    """
+    bound = ops.window_start_ms(first_time, lookback_s)
+    rows = ops.usable(candles)
+    recent = rows.where(F.col("close_time_ms") >= F.lit(bound))
+    older = rows.where(F.col("close_time_ms") < F.lit(bound))
+    prefix = KeySet.of(older.groupBy("name").agg(F.max("open_time_ms").alias("m")), "m")
+    return recent.unionByName(prefix.filter(older, "open_time_ms", keep=True))
+
+
 def spikes_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops.SPIKE_LOOKBACK_S,
               k: float = ops.SPIKE_K) -> DataFrame:
     """Volume spikes (shared latest set) at every ``as_of_ms`` of ``report_times``.
@@ -255,12 +274,14 @@ def spikes_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops
     ``reports.volume_spikes`` evaluated at each report time.
     """
     times = report_times.select(F.col("as_of_ms").cast("long").alias("as_of_ms")).distinct()
-    last = times.agg(F.max("as_of_ms").alias("m")).collect()[0]["m"]
+    span = times.agg(F.min("as_of_ms").alias("lo"), F.max("as_of_ms").alias("hi")).collect()[0]
+    last = span["hi"]
     spark = candles.sparkSession
     if last is None:
         return spark.createDataFrame([], "as_of_ms bigint, name string, open_time_ms bigint, "
                                          "volume double, avg_vol double")
-    distinct = distinct_candles(candles).checkpoint()
+    visible = rows_for_times_after(candles, int(span["lo"]), lookback_s)
+    distinct = distinct_candles(visible).checkpoint()
     intervals = latest_intervals(distinct).checkpoint()
     pairs = candidate_pairs(distinct, intervals, times, int(last))
     baselines = baselines_at(distinct, intervals, pairs.select("as_of_ms", "name").distinct(), lookback_s)

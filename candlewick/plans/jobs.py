@@ -450,3 +450,42 @@ def leaderboard_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The trailing-day leaderboard at every HH:59:59 the table covers."""
     candles = tables.read_candles(spark, base_dir)
     return backtest.leaderboard_at(candles, times.leaderboard_times(candles))
+
+
+# --------------------------------------------------------------- streaming
+
+def _run_tick_stream(spark: SparkSession, base_dir: str, name: str, alerts: bool, leaderboard: bool):
+    from candlewick.streaming import ticks
+    root = new_run_dir(spark, name)
+    job = ticks.TickJob(tables.read_candles(spark, base_dir), root, alerts=alerts, leaderboard=leaderboard)
+    query = ticks.start(job, spark, base_dir, f"{root}/checkpoint", file_glob="kline_payloads.parquet")
+    query.awaitTermination()
+    return job
+
+
+def tick_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed tick responses into the store; return the appended candles."""
+    job = _run_tick_stream(spark, base_dir, "tick_ingest", alerts=False, leaderboard=False)
+    return job.ticks(spark).select(*schemas.CANDLE_COLUMNS)
+
+
+def tick_spike_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the tick responses; return the newest alerts of every tick report time."""
+    job = _run_tick_stream(spark, base_dir, "tick_spike_alerts", alerts=True, leaderboard=False)
+    return job.alert_view(spark)
+
+
+def hourly_volume_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the tick responses; return the newest leaderboard of every HH:59:59."""
+    job = _run_tick_stream(spark, base_dir, "hourly_volume_leaderboard", alerts=False, leaderboard=True)
+    return job.board_view(spark)
+
+
+def hourly_snapshot_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed futures responses; return every hour's digest sections."""
+    from candlewick.streaming import digest as digest_stream
+    root = new_run_dir(spark, "hourly_snapshot_digest")
+    job = digest_stream.DigestJob(root)
+    query = digest_stream.start(job, spark, base_dir, f"{root}/checkpoint", file_glob="futures_snapshots.parquet")
+    query.awaitTermination()
+    return job.sections(spark)
