@@ -1,25 +1,26 @@
 """Fixed-width text, printf style, computed on the JVM.
 
-``fixed(x, width, decimals)`` prints like C's ``%<width>.<decimals>f``: the
+``with_fixed(df, {name: (x, width, decimals)})`` prints like C's ``%<width>.<decimals>f``: the
 double's exact binary value is rounded to ``decimals`` places (an exact tie
 goes to the even digit), right-aligned in ``width`` characters and never
 truncated. Java's formatter rounds the shortest decimal form half-up
 instead, which differs on values such as 1.0005, so the rounding is done
-here with exact integer arithmetic: the double is split into an integer
-mantissa and a power of two, scaled by 10^decimals and divided exactly.
+here: x * 10^decimals is formed exactly as a double product plus its
+rounding error (Dekker's error-free product, plain IEEE double arithmetic),
+and the error decides the values that sit within an ulp of a tie.
 NULL prints ``null``; NaN and infinities print ``nan``, ``inf``, ``-inf``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Beyond this magnitude the rounded value no longer fits a BIGINT at four
 # decimals; such numbers are whole and print through format_string.
 _EXACT_LIMIT = 1e14
-_TWO_52 = float(2 ** 52)
-_TWO_53 = float(2 ** 53)
+# Veltkamp splitting constant for doubles: 2^27 + 1.
+_SPLITTER = 134217729.0
 
 
 def _col(c: str | Column) -> Column:
@@ -31,101 +32,87 @@ def pad_left(text: Column, width: int) -> Column:
     return F.when(F.length(text) >= F.lit(width), text).otherwise(F.lpad(text, width, " "))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once per row and pass it to ``body``.
+def _split(value: float) -> tuple[float, float]:
+    c = _SPLITTER * value
+    high = c - (c - value)
+    return high, value - high
 
-    A one-element ``transform`` binds the value to a lambda variable, which
-    keeps large arithmetic from being repeated inside every CASE branch.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
 
+def with_fixed(df: DataFrame, specs: dict[str, tuple[str | Column, int, int]]) -> DataFrame:
+    """Add one string column per ``name: (value, width, decimals)``, like C's
+    ``%<width>.<decimals>f`` of the value.
 
-def _pow2_decimal(k: Column) -> Column:
-    """2^k as an exact DECIMAL(38,0) for 0 <= k <= 106.
+    The arithmetic runs in a few shared projections, one per step, so every
+    intermediate value is computed once per row and the plan stays small
+    (one expression tree with the reused values inlined would be large and
+    slow to optimise); all steps stay in one whole-stage-codegen stage.
 
-    Powers of two up to 2^53 convert to decimal exactly, so larger ones are
-    built as a product of two such factors.
+    With p = fl(ax * 10^d) and err = ax * 10^d - p (exact, from the split
+    halves of ax and 10^d), the fraction f = p - floor(p) lies on p's ulp
+    grid and |err| < ulp(p)/2, so the sign of (f - 1/2) + err equals the
+    sign of f - 1/2 unless that is zero, when err (or, for an exact tie, the
+    parity) decides. From 2^52 on p is whole and err may exceed one unit, so
+    err itself is rounded.
     """
-    low = F.least(k, F.lit(53))
-    return (F.pow(F.lit(2.0), low).cast("decimal(38,0)")
-            * F.pow(F.lit(2.0), k - low).cast("decimal(38,0)"))
-
-
-def _exponent(ax: Column) -> Column:
-    """The binary exponent e with 2^52 <= ax * 2^(52 - e) < 2^53."""
-    def adjust(e0: Column) -> Column:
-        m0 = ax * F.pow(F.lit(2.0), F.lit(52) - e0)
-        return (F.when(m0 >= F.lit(_TWO_53), e0 + 1)
-                .when(m0 < F.lit(_TWO_52), e0 - 1)
-                .otherwise(e0))
-    return _let(F.floor(F.log2(ax)), adjust)
-
-
-def _rounded_units(ax: Column, decimals: int) -> Column:
-    """round(ax * 10^decimals) as BIGINT, exactly, ties to even; ax > 0."""
-    scale = F.lit(10 ** decimals).cast("decimal(38,0)")
-
-    def from_exponent(e: Column) -> Column:
-        # ax = mantissa / 2^k exactly, with an integer mantissa.
-        mantissa = (ax * F.pow(F.lit(2.0), F.lit(52) - e)).cast("long").cast("decimal(38,0)")
-        k = F.lit(52) - e
-        whole = mantissa * _pow2_decimal(F.greatest(-k, F.lit(0))) * scale
-        num = mantissa * scale
-        den = _pow2_decimal(F.greatest(k, F.lit(0)))
-
-        def divide(nd: Column) -> Column:
-            n, d = nd.getField("n"), nd.getField("d")
-
-            def correct(q0: Column) -> Column:
-                # Decimal division rounds; move q so that 0 <= n - q*d < d.
-                rem0 = n - q0 * d
-                return F.when(rem0 < 0, q0 - 1).when(rem0 >= d, q0 + 1).otherwise(q0)
-
-            def round_half_even(q: Column) -> Column:
-                twice = (n - q * d) * 2
-                up = F.when(twice > d, F.lit(1)).when(twice == d, F.pmod(q, F.lit(2))).otherwise(F.lit(0))
-                return (q + up).cast("long")
-
-            q = _let(_let(F.floor(n / d).cast("decimal(38,0)"), correct), round_half_even)
-            return q
-
-        fractional = _let(F.struct(num.alias("n"), den.alias("d")), divide)
-        return F.when(k <= 0, whole.cast("long")).otherwise(fractional)
-
-    return _let(_exponent(ax), from_exponent)
-
-
-def fixed_digits(x: str | Column, decimals: int) -> Column:
-    """``x`` printed like C's ``%.<decimals>f`` with no padding."""
-    base = F.lit(10 ** decimals).cast("long")
-
-    def digits(v: Column) -> Column:
-        ax = F.abs(v)
-
-        def render(units: Column) -> Column:
-            if not decimals:
-                return units.cast("string")
+    keep = list(df.columns)
+    names = list(specs)
+    tmp = {n: {k: f"_fx_{i}_{k}" for k in ("v", "ax", "c", "hi", "lo", "p", "err", "w", "u")}
+           for i, n in enumerate(names)}
+
+    def step(frame: DataFrame, make) -> DataFrame:
+        added = [expr.alias(alias) for n in names for alias, expr in make(n, tmp[n])]
+        return frame.select("*", *added)
+
+    out = step(df, lambda n, t: [(t["v"], _col(specs[n][0]).cast("double"))])
+    out = step(out, lambda n, t: [(t["ax"], F.abs(F.col(t["v"])))])
+    out = step(out, lambda n, t: [(t["c"], F.lit(_SPLITTER) * F.col(t["ax"])),
+                                  (t["p"], F.col(t["ax"]) * F.lit(float(10 ** specs[n][2])))])
+    out = step(out, lambda n, t: [(t["hi"], F.col(t["c"]) - (F.col(t["c"]) - F.col(t["ax"]))),
+                                  (t["w"], F.floor(F.col(t["p"])))])
+    out = step(out, lambda n, t: [(t["lo"], F.col(t["ax"]) - F.col(t["hi"]))])
+
+    def error(n, t):
+        b_hi, b_lo = _split(float(10 ** specs[n][2]))
+        hi, lo, p = F.col(t["hi"]), F.col(t["lo"]), F.col(t["p"])
+        return [(t["err"], (((hi * F.lit(b_hi) - p) + hi * F.lit(b_lo)) + lo * F.lit(b_hi)) + lo * F.lit(b_lo))]
+
+    out = step(out, error)
+
+    def units(n, t):
+        p, w, err = F.col(t["p"]), F.col(t["w"]), F.col(t["err"])
+        gap = (p - w) - F.lit(0.5)
+        up = (gap > 0) | ((gap == 0) & ((err > 0) | ((err == 0) & (F.pmod(w, F.lit(2)) == 1))))
+        small = w + F.when(up, F.lit(1)).otherwise(F.lit(0))
+        err_whole = F.floor(err)
+        base = w + err_whole
+        frac = err - err_whole
+        large_up = (frac > 0.5) | ((frac == 0.5) & (F.pmod(base, F.lit(2)) == 1))
+        large = base + F.when(large_up, F.lit(1)).otherwise(F.lit(0))
+        return [(t["u"], F.when(p >= F.lit(float(2 ** 52)), large).otherwise(small).cast("long"))]
+
+    out = step(out, units)
+
+    def render(n, t):
+        _, width, decimals = specs[n]
+        v, ax, u = F.col(t["v"]), F.col(t["ax"]), F.col(t["u"])
+        if decimals:
+            base = 10 ** decimals
             # Decimal division by a power of ten is exact, unlike a double one.
-            int_part = F.floor(units.cast("decimal(38,0)") / base.cast("decimal(38,0)")).cast("long")
-            frac = F.lpad(F.pmod(units, base).cast("string"), decimals, "0")
-            return F.concat(int_part.cast("string"), F.lit("."), frac)
-
-        tiny = ax < F.lit(10.0 ** -(decimals + 1))
-        units = F.when(tiny, F.lit(0).cast("long")).otherwise(_rounded_units(ax, decimals))
-        exact = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), _let(units, render))
-        return (F.when(v.isNull(), F.lit("null"))
-                .when(F.isnan(v), F.lit("nan"))
-                .when(v == F.lit(float("inf")), F.lit("inf"))
-                .when(v == F.lit(float("-inf")), F.lit("-inf"))
-                .when(ax >= F.lit(_EXACT_LIMIT), F.format_string(f"%.{decimals}f", v))
-                .otherwise(exact))
-
-    return _let(_col(x).cast("double"), digits)
-
-
-def fixed(x: str | Column, width: int, decimals: int) -> Column:
-    """``x`` printed like C's ``%<width>.<decimals>f``."""
-    return pad_left(fixed_digits(x, decimals), width)
+            whole = F.floor(u.cast("decimal(20,0)") / F.lit(base).cast("decimal(20,0)")).cast("long")
+            body = F.concat(whole.cast("string"), F.lit("."),
+                            F.lpad(F.pmod(u, F.lit(base)).cast("string"), decimals, "0"))
+        else:
+            body = u.cast("string")
+        digits = (F.when(v.isNull(), F.lit("null"))
+                  .when(F.isnan(v), F.lit("nan"))
+                  .when(v == F.lit(float("inf")), F.lit("inf"))
+                  .when(v == F.lit(float("-inf")), F.lit("-inf"))
+                  .when(ax >= F.lit(_EXACT_LIMIT), F.format_string(f"%.{decimals}f", v))
+                  .otherwise(F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), body)))
+        return [(n, pad_left(digits, width))]
+
+    out = step(out, render)
+    return out.select(*keep, *names)
 
 
 def text(s: str | Column, width: int) -> Column:

@@ -36,9 +36,9 @@ def digest_texts(hourly: DataFrame, venue: str = render.SNAPSHOT_VENUE) -> DataF
         2: render.movers_title(venue, 1, 5, "DESC") + render.MOVERS_HEADER,
         3: render.movers_title(venue, 1, 5, "ASC") + render.MOVERS_HEADER,
     }
-    line = (F.when(F.col("section") == 1, render.snapshot_volume_line())
-            .otherwise(render.movers_line()))
-    lines = sections.select("snapshot_hour", "section", "rank", line.alias("line"))
+    volume_lines = render.with_snapshot_volume_line(sections.where(F.col("section") == 1))
+    mover_lines = render.with_movers_line(sections.where(F.col("section") > 1))
+    lines = volume_lines.unionByName(mover_lines).select("snapshot_hour", "section", "rank", "line")
     hours = hourly.select("snapshot_hour").distinct()
     # Every hour gets all three section heads, even when a section is empty.
     head_rows = hours.select("snapshot_hour", F.explode(F.array(*[

@@ -18,7 +18,7 @@ from candlewick.functions import columns as fn
 from candlewick.functions.text import fence
 from candlewick.operators import candles as ops
 from candlewick.operators import klines, snapshot, symbols
-from candlewick.plans import backtest, ingest, render, reports, times
+from candlewick.plans import backtest, digest, ingest, render, reports, times
 from candlewick.session import new_run_dir
 from candlewick.sources import payloads, tables
 
@@ -242,7 +242,10 @@ def scan_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _current_snapshot(spark: SparkSession, base_dir: str):
-    return snapshot.current_snapshot(tables.read_futures_snapshots(spark, base_dir))
+    """Newest hour and its snapshot, materialised once: every ranking and text
+    of the current snapshot reuses it instead of decoding the JSON again."""
+    hour, current = snapshot.current_snapshot(tables.read_futures_snapshots(spark, base_dir))
+    return hour, current.checkpoint()
 
 
 def current_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -328,14 +331,14 @@ def _one_time(spark: SparkSession, as_of_ms: int) -> DataFrame:
 
 def _spike_texts(candles: DataFrame, report_times: DataFrame, venue: str) -> DataFrame:
     alerts = backtest.spikes_at(candles, report_times)
-    lines = alerts.select("as_of_ms", "name", "open_time_ms", render.spike_line().alias("line"))
+    lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
     return render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
                            render.spike_title(venue) + render.SPIKE_HEADER)
 
 
 def _top_volume_texts(candles: DataFrame, report_times: DataFrame, venue: str) -> DataFrame:
     board = backtest.leaderboard_at(candles, report_times)
-    lines = board.select("as_of_ms", "rank", render.top_volume_line().alias("line"))
+    lines = render.with_top_volume_line(board).select("as_of_ms", "rank", "line")
     return render.assemble(lines, report_times, ["as_of_ms"], ["rank"],
                            render.top_volume_title(venue) + render.TOP_VOLUME_HEADER)
 
@@ -343,7 +346,7 @@ def _top_volume_texts(candles: DataFrame, report_times: DataFrame, venue: str) -
 def format_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     candles = tables.read_candles(spark, base_dir)
     alerts = reports.volume_spikes(candles, _spike_time(candles))
-    return alerts.select("name", "open_time_ms", render.spike_line().alias("line"))
+    return render.with_spike_line(alerts).select("name", "open_time_ms", "line")
 
 
 def spike_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,7 +354,7 @@ def spike_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
     candles = tables.read_candles(spark, base_dir)
     as_of = _spike_time(candles)
     alerts = reports.volume_spikes(candles, as_of).withColumn("as_of_ms", F.lit(as_of).cast("long"))
-    lines = alerts.select("as_of_ms", "name", "open_time_ms", render.spike_line().alias("line"))
+    lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
     return render.assemble(lines, _one_time(spark, as_of), ["as_of_ms"], ["name", "open_time_ms"],
                            render.spike_title(render.CANDLE_VENUE) + render.SPIKE_HEADER)
 
@@ -361,14 +364,14 @@ def top_volume_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
     candles = tables.read_candles(spark, base_dir)
     as_of = _leaderboard_time(candles)
     board = reports.top_volume(candles, as_of).withColumn("as_of_ms", F.lit(as_of).cast("long"))
-    lines = board.select("as_of_ms", "rank", render.top_volume_line().alias("line"))
+    lines = render.with_top_volume_line(board).select("as_of_ms", "rank", "line")
     return render.assemble(lines, _one_time(spark, as_of), ["as_of_ms"], ["rank"],
                            render.top_volume_title(render.CANDLE_VENUE) + render.TOP_VOLUME_HEADER)
 
 
-def _snapshot_text(spark: SparkSession, hour: int | None, rows: DataFrame, line, head: str) -> DataFrame:
+def _snapshot_text(spark: SparkSession, hour: int | None, rows: DataFrame, with_line, head: str) -> DataFrame:
     keys = spark.range(1).select(F.lit(hour).cast("long").alias("snapshot_hour"))
-    lines = rows.select(F.lit(hour).cast("long").alias("snapshot_hour"), "rank", line.alias("line"))
+    lines = with_line(rows).select(F.lit(hour).cast("long").alias("snapshot_hour"), "rank", "line")
     return render.assemble(lines, keys, ["snapshot_hour"], ["rank"], head)
 
 
@@ -376,14 +379,14 @@ def movers_text(spark: SparkSession, hour: int | None, current: DataFrame, horiz
                 direction: str, venue: str = render.SNAPSHOT_VENUE) -> DataFrame:
     movers = snapshot.top_movers(current, horizon_h, n, direction)
     head = render.movers_title(venue, horizon_h, n, direction) + render.MOVERS_HEADER
-    return _snapshot_text(spark, hour, movers, render.movers_line(), head)
+    return _snapshot_text(spark, hour, movers, render.with_movers_line, head)
 
 
 def snapshot_volume_text(spark: SparkSession, hour: int | None, current: DataFrame,
                          venue: str = render.SNAPSHOT_VENUE) -> DataFrame:
     top = snapshot.top_snapshot_volume(current, 10)
     head = render.snapshot_volume_title(venue) + render.SNAPSHOT_VOLUME_HEADER
-    return _snapshot_text(spark, hour, top, render.snapshot_volume_line(), head)
+    return _snapshot_text(spark, hour, top, render.with_snapshot_volume_line, head)
 
 
 def movers_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -400,11 +403,8 @@ def snapshot_volume_report_text(spark: SparkSession, base_dir: str) -> DataFrame
 def compose_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top volume, then top five one-hour gainers and losers, as one message."""
     hour, current = _current_snapshot(spark, base_dir)
-    parts = [snapshot_volume_text(spark, hour, current).withColumn("section", F.lit(1)),
-             movers_text(spark, hour, current, 1, 5, "DESC").withColumn("section", F.lit(2)),
-             movers_text(spark, hour, current, 1, 5, "ASC").withColumn("section", F.lit(3))]
-    sections = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumnRenamed("text", "line")
-    return render.assemble(sections, sections, ["snapshot_hour"], ["section"], "")
+    hourly = current.withColumn("snapshot_hour", F.lit(hour).cast("long"))
+    return digest.digest_texts(hourly)
 
 
 def assemble_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import millions, percent
-from candlewick.functions.text import fixed, text
+from candlewick.functions.text import text, with_fixed
 
 # Title prefixes of the two venues' reports: candles come from the first
 # venue, futures snapshots from the second.
@@ -46,29 +46,37 @@ def _line(*parts: Column | str) -> Column:
     return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
 
 
-def spike_line() -> Column:
-    """``%10s %14.4f %14.4f \\n`` of name, volume and baseline in millions."""
-    return _line(text("name", 10), " ", fixed(millions("volume"), 14, 4), " ",
-                 fixed(millions("avg_vol"), 14, 4), " \n")
+def _drop(df: DataFrame, *names: str) -> DataFrame:
+    return df.drop(*names)
 
 
-def top_volume_line() -> Column:
-    """``%10s %12.4f %12.4f \\n`` of name, volume in millions and close."""
-    return _line(text("name", 10), " ", fixed(millions("sum_volume"), 12, 4), " ",
-                 fixed("close", 12, 4), " \n")
+def with_spike_line(df: DataFrame, out: str = "line") -> DataFrame:
+    """Add ``%10s %14.4f %14.4f \n`` of name, volume and baseline in millions."""
+    f = with_fixed(df, {"_vol": (millions("volume"), 14, 4), "_avg": (millions("avg_vol"), 14, 4)})
+    return _drop(f.withColumn(out, _line(text("name", 10), " ", F.col("_vol"), " ", F.col("_avg"), " \n")),
+                 "_vol", "_avg")
 
 
-def movers_line() -> Column:
-    """``%12s %10.4f %14.4f%% %14.4f%% \\n`` of name, last and both changes."""
-    return _line(text("name", 12), " ", fixed("last", 10, 4), " ",
-                 fixed(percent("change_1h"), 14, 4), "% ",
-                 fixed(percent("change_24h"), 14, 4), "% \n")
+def with_top_volume_line(df: DataFrame, out: str = "line") -> DataFrame:
+    """Add ``%10s %12.4f %12.4f \n`` of name, volume in millions and close."""
+    f = with_fixed(df, {"_vol": (millions("sum_volume"), 12, 4), "_close": ("close", 12, 4)})
+    return _drop(f.withColumn(out, _line(text("name", 10), " ", F.col("_vol"), " ", F.col("_close"), " \n")),
+                 "_vol", "_close")
 
 
-def snapshot_volume_line() -> Column:
-    """``%12s %12.4f %12.2fM \\n`` of name, last and volume in millions."""
-    return _line(text("name", 12), " ", fixed("last", 12, 4), " ",
-                 fixed(millions("volume"), 12, 2), "M \n")
+def with_movers_line(df: DataFrame, out: str = "line") -> DataFrame:
+    """Add ``%12s %10.4f %14.4f%% %14.4f%% \n`` of name, last and both changes."""
+    f = with_fixed(df, {"_last": ("last", 10, 4), "_c1": (percent("change_1h"), 14, 4),
+                        "_c24": (percent("change_24h"), 14, 4)})
+    line = _line(text("name", 12), " ", F.col("_last"), " ", F.col("_c1"), "% ", F.col("_c24"), "% \n")
+    return _drop(f.withColumn(out, line), "_last", "_c1", "_c24")
+
+
+def with_snapshot_volume_line(df: DataFrame, out: str = "line") -> DataFrame:
+    """Add ``%12s %12.4f %12.2fM \n`` of name, last and volume in millions."""
+    f = with_fixed(df, {"_last": ("last", 12, 4), "_vol": (millions("volume"), 12, 2)})
+    return _drop(f.withColumn(out, _line(text("name", 12), " ", F.col("_last"), " ", F.col("_vol"), "M \n")),
+                 "_last", "_vol")
 
 
 def assemble(lines: DataFrame, keys: DataFrame, key_cols: list[str], order: list[str],

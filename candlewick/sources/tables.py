@@ -97,6 +97,16 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The rebalance hint lets AQE size the write tasks and split a partition
+    that holds far more rows than the others, so each output folder gets a
+    few right-sized files instead of one file per task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, root: str, schema: T.StructType,
                   partition_by: list[str] | None = None) -> str:
     """Full refresh: write ``df`` under ``schema`` as a new generation of ``root``.
@@ -106,7 +116,7 @@ def replace_table(df: DataFrame, root: str, schema: T.StructType,
     generation with the fixed schema.
     """
     target = _new_generation(root)
-    writer = _conform(df, schema).write.mode("errorifexists")
+    writer = _rebalanced(_conform(df, schema), partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -120,7 +130,7 @@ def append_table(df: DataFrame, root: str, schema: T.StructType,
     target = current_generation(spark, root)
     if target is None:
         return replace_table(df, root, schema, partition_by)
-    writer = _conform(df, schema).write.mode("append")
+    writer = _rebalanced(_conform(df, schema), partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

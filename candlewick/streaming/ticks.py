@@ -33,7 +33,7 @@ from candlewick import schemas
 from candlewick.functions.text import fence
 from candlewick.operators import candles as ops
 from candlewick.operators import klines
-from candlewick.plans import backtest, ingest, render, times
+from candlewick.plans import backtest, ingest, render, reports, times
 from candlewick.sources import tables
 from candlewick.streaming import store
 
@@ -44,6 +44,11 @@ ALERTS = T.StructType([
     T.StructField("volume", T.DoubleType()),
     T.StructField("avg_vol", T.DoubleType()),
 ])
+# Up to this many report times in one micro-batch are evaluated one by one
+# with the single-time plans (pushed-down scans, broadcast key sets); more,
+# as after a late candle or a catch-up, go through the multi-time plans.
+FEW_TIMES = 4
+
 BOARD = T.StructType([
     T.StructField("as_of_ms", T.LongType()),
     T.StructField("rank", T.IntegerType()),
@@ -127,9 +132,9 @@ class TickJob:
                         .distinct().where(F.col("as_of_ms") > F.lit(int(oldest))))
         report_times = report_times.checkpoint()
         every = self.store(spark)
-        alerts = backtest.spikes_at(every, report_times).checkpoint()
+        alerts = _spikes(every, report_times).checkpoint()
         store.append_versions(alerts, f"{self.root}/alerts", ALERTS, seq)
-        lines = alerts.select("as_of_ms", "name", "open_time_ms", render.spike_line().alias("line"))
+        lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
         texts = render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
                                 render.spike_title(self.venue) + render.SPIKE_HEADER)
         tables.deliver(texts.select(F.lit("volume_spikes").alias("report"), "as_of_ms",
@@ -155,9 +160,9 @@ class TickJob:
         targets = affected.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct().checkpoint()
         if targets.isEmpty():
             return
-        board = backtest.leaderboard_at(self.store(spark), targets).checkpoint()
+        board = _leaderboard(self.store(spark), targets).checkpoint()
         store.append_versions(board, f"{self.root}/board", BOARD, seq)
-        lines = board.select("as_of_ms", "rank", render.top_volume_line().alias("line"))
+        lines = render.with_top_volume_line(board).select("as_of_ms", "rank", "line")
         texts = render.assemble(lines, targets, ["as_of_ms"], ["rank"],
                                 render.top_volume_title(self.venue) + render.TOP_VOLUME_HEADER)
         tables.deliver(texts.select(F.lit("top_volume_24h").alias("report"), "as_of_ms",
@@ -187,6 +192,35 @@ class TickJob:
         return store.latest_versions(spark, f"{self.root}/board", BOARD, runs)
 
 
+def _few(report_times: DataFrame) -> list[int] | None:
+    rows = report_times.limit(FEW_TIMES + 1).collect()
+    return [int(r["as_of_ms"]) for r in rows] if len(rows) <= FEW_TIMES else None
+
+
+def _spikes(candles: DataFrame, report_times: DataFrame) -> DataFrame:
+    few = _few(report_times)
+    if few is None:
+        return backtest.spikes_at(candles, report_times)
+    spark = candles.sparkSession
+    out = spark.createDataFrame([], ALERTS)
+    for t in few:
+        out = out.unionByName(reports.volume_spikes(candles, t).select(
+            F.lit(t).cast("long").alias("as_of_ms"), "name", "open_time_ms", "volume", "avg_vol"))
+    return out
+
+
+def _leaderboard(candles: DataFrame, report_times: DataFrame) -> DataFrame:
+    few = _few(report_times)
+    if few is None:
+        return backtest.leaderboard_at(candles, report_times)
+    spark = candles.sparkSession
+    out = spark.createDataFrame([], BOARD)
+    for t in few:
+        out = out.unionByName(reports.top_volume(candles, t).select(
+            F.lit(t).cast("long").alias("as_of_ms"), "rank", "name", "sum_volume", "close"))
+    return out
+
+
 def start(job: TickJob, spark: SparkSession, landing_dir: str, checkpoint_dir: str,
           file_glob: str = "*.parquet", available_now: bool = True,
           max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -9,14 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candlewick.functions import columns as fn
-from candlewick.functions.text import fence, fixed, fixed_digits, text
+from candlewick.functions.text import fence, text, with_fixed
 
 
 def test_fixed_matches_c_printf_on_near_ties(spark):
     values = [1.0005, 2.675, 0.03125, 0.125, 9.99995, 99999.99995, 1e-9, -1e-9, 5e-5, 0.5, 1.5, 2.5, 123.0]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for d in (4, 2, 0):
-        got = [r.s for r in df.select(fixed_digits("x", d).alias("s")).collect()]
+        got = [r.s for r in with_fixed(df, {"s": ("x", 0, d)}).collect()]
         assert got == ["%.*f" % (d, v) for v in values]
 
 
@@ -24,14 +24,14 @@ def test_fixed_matches_c_printf_on_near_ties(spark):
 @given(st.lists(st.floats(min_value=-1e13, max_value=1e13, allow_nan=False), min_size=1, max_size=40))
 def test_fixed_matches_python_formatting(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
-    got = [r.s for r in df.select(fixed("x", 14, 4).alias("s")).collect()]
+    got = [r.s for r in with_fixed(df, {"s": ("x", 14, 4)}).collect()]
     want = ["%14.4f" % (0.0 if v == 0 else v) for v in values]
     assert got == want
 
 
 def test_null_nan_and_wide_values(spark):
     df = spark.createDataFrame([(None, None), (float("nan"), "averyveryverylongname")], "x double, s string")
-    rows = df.select(fixed("x", 8, 2).alias("f"), text("s", 10).alias("t")).collect()
+    rows = with_fixed(df, {"f": ("x", 8, 2)}).select("f", text("s", 10).alias("t")).collect()
     assert [(r.f, r.t) for r in rows] == [("    null", "      null"), ("     nan", "averyveryverylongname")]
 
 
