@@ -37,6 +37,9 @@ from candlewick.operators.joins import KeySet
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 OPEN_END = 2 ** 62
+# Baselines are computed per (name, two-day chunk); a chunk also receives the
+# rows of the last lookback before it, about 5% extra at 150 minutes.
+CHUNK_MS = 2 * DAY_MS
 
 # The per-chunk pandas function is shipped to Python workers by value, so
 # executors need not have this package installed.
@@ -181,14 +184,19 @@ def _chunk_baselines(lookback_s: int):
         close = rows["close_time_ms"].to_numpy(np.int64)
         vol = rows["volume"].to_numpy(np.float64)
         copies = rows["copies"].to_numpy(np.float64)
-        starts = rows["excl_a"].tolist()
-        ends = rows["excl_b"].tolist()
-        width = max(1, max(len(x) for x in starts))
+        # Latest-set intervals of each row's open time, as (rows x width)
+        # matrices padded with empty intervals.
+        counts = rows["excl_n"].to_numpy(np.int64)
+        width = max(1, int(counts.max()))
         ex_a = np.full((len(rows), width), np.iinfo(np.int64).max, dtype=np.int64)
         ex_b = np.full((len(rows), width), np.iinfo(np.int64).min, dtype=np.int64)
-        for i, (xa, xb) in enumerate(zip(starts, ends)):
-            ex_a[i, :len(xa)] = xa
-            ex_b[i, :len(xb)] = xb
+        if counts.sum():
+            flat_a = np.concatenate(rows["excl_a"].to_numpy()).astype(np.int64)
+            flat_b = np.concatenate(rows["excl_b"].to_numpy()).astype(np.int64)
+            row_of = np.repeat(np.arange(len(rows)), counts)
+            slot = np.arange(len(flat_a)) - np.repeat(np.cumsum(counts) - counts, counts)
+            ex_a[row_of, slot] = flat_a
+            ex_b[row_of, slot] = flat_b
 
         t = np.sort(need["as_of_ms"].to_numpy(np.int64))
         lo = (t // 1000 - lookback_s + 1) * 1000
@@ -228,21 +236,22 @@ def baselines_at(distinct: DataFrame, intervals: DataFrame, wanted: DataFrame,
     """Baselines ``(as_of_ms, name, n, avg_vol, stddev_vol)`` for ``wanted`` pairs.
 
     ``wanted`` lists ``(as_of_ms, name)``. A row belongs to the chunk of its
-    close day and, when its close lies within one lookback of the next day,
-    to that chunk too, so every report time finds its whole window in its
-    own chunk.
+    close time and, when its close lies within one lookback of the next
+    chunk, to that chunk too, so every report time finds its whole window in
+    its own chunk.
     """
     reach_ms = int(lookback_s) * 1000 + 1000
     marked = distinct.join(intervals, "open_time_ms", "left").groupBy(
         "name", "open_time_ms", "close_time_ms", "volume", "copies").agg(
-        F.collect_list("a").alias("excl_a"), F.collect_list("b").alias("excl_b"))
-    day = F.floor(F.col("close_time_ms") / F.lit(DAY_MS)).cast("long")
-    next_day = F.floor((F.col("close_time_ms") + F.lit(reach_ms)) / F.lit(DAY_MS)).cast("long")
+        F.collect_list("a").alias("excl_a"), F.collect_list("b").alias("excl_b")) \
+        .withColumn("excl_n", F.size("excl_a"))
+    day = F.floor(F.col("close_time_ms") / F.lit(CHUNK_MS)).cast("long")
+    next_day = F.floor((F.col("close_time_ms") + F.lit(reach_ms)) / F.lit(CHUNK_MS)).cast("long")
     chunked = marked.withColumn("chunk", F.explode(F.array_distinct(F.array(day, next_day))))
     # Fresh aliases: ``wanted`` usually derives from the same rows, and the
     # two cogrouped sides must not share column identities.
     need = wanted.select(F.col("as_of_ms").alias("as_of_ms"), F.col("name").alias("name"),
-                         F.floor(F.col("as_of_ms") / F.lit(DAY_MS)).cast("long").alias("chunk"))
+                         F.floor(F.col("as_of_ms") / F.lit(CHUNK_MS)).cast("long").alias("chunk"))
     return (chunked.groupBy("name", "chunk")
             .cogroup(need.groupBy("name", "chunk"))
             .applyInPandas(_chunk_baselines(int(lookback_s)), BASELINE_SCHEMA))
