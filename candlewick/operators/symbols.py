@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick import schemas
+from candlewick.functions.columns import int_pow
 from candlewick.sources.payloads import decode_symbols, listing_responses
 
 # Quote asset of the symbols the kline jobs fetch; the test is a plain,
@@ -49,3 +51,21 @@ def symbol_universe(exchange_info: DataFrame, quote: str = QUOTE) -> DataFrame:
         return spark.createDataFrame([], "symbol string")
     that_day = exchange_info.where((F.col("fetched_ms") >= F.lit(day)) & (F.col("fetched_ms") < F.lit(day + DAY_MS)))
     return filter_quote_suffix(decode_symbols(that_day), quote).select("symbol").distinct()
+
+
+def price_scales(exchange_info: DataFrame) -> DataFrame:
+    """Integer price and quantity scales of every listed symbol.
+
+    A symbol quoted with ``pricePrecision`` decimals has ``10^pricePrecision``
+    price units per quote unit, computed with the integer power; a missing
+    precision gives NULL. Output: ``response_id, pos, symbol,
+    price_precision, price_scale, quantity_scale``.
+    """
+    body = F.from_json(F.col("payload"), schemas.SYMBOL_PRECISION_BODY).getField("symbols")
+    listed = exchange_info.select("response_id", body.alias("symbols")).where(F.col("symbols").isNotNull())
+    rows = listed.select("response_id", F.posexplode("symbols").alias("pos", "s"))
+    return rows.select(
+        "response_id", "pos", F.col("s.symbol").alias("symbol"),
+        F.col("s.pricePrecision").alias("price_precision"),
+        int_pow(F.lit(10), F.col("s.pricePrecision")).alias("price_scale"),
+        int_pow(F.lit(10), F.col("s.quantityPrecision")).alias("quantity_scale"))

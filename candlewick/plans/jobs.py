@@ -308,6 +308,26 @@ def rand63(spark: SparkSession, base_dir: str) -> DataFrame:
     return candles.select("id", fn.rand63("id", RANDOM_SEED).alias("r"))
 
 
+def lookback_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every HH:59:59 the candles cover: the report instant and both cutoffs.
+
+    ``spike_cutoff`` and ``day_cutoff`` are the report time (truncated to the
+    second) minus 150 minutes and minus one day; candles that close after a
+    cutoff, compared in whole seconds, are inside that report's window.
+    """
+    candles = tables.read_candles(spark, base_dir)
+    report_times = times.leaderboard_times(candles)
+    return report_times.select(
+        "as_of_ms", fn.epoch_to_time("as_of_ms").alias("as_of"),
+        fn.lookback_cutoff("as_of_ms", ops.SPIKE_LOOKBACK_S).alias("spike_cutoff"),
+        fn.lookback_cutoff("as_of_ms", ops.LEADERBOARD_LOOKBACK_S).alias("day_cutoff"))
+
+
+def symbol_price_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer price and quantity scales (10^precision) of every listed symbol."""
+    return symbols.price_scales(tables.read_exchange_info(spark, base_dir))
+
+
 def scale_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Candle volumes in millions and current-snapshot changes in percent."""
     candles = tables.read_candles(spark, base_dir).select(

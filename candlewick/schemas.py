@@ -66,6 +66,15 @@ SYMBOLS_BODY = T.StructType([
     ]))),
 ])
 
+# Listing elements with the precision fields used for price scales.
+SYMBOL_PRECISION_BODY = T.StructType([
+    T.StructField("symbols", T.ArrayType(T.StructType([
+        T.StructField("symbol", T.StringType()),
+        T.StructField("pricePrecision", T.LongType()),
+        T.StructField("quantityPrecision", T.LongType()),
+    ]))),
+])
+
 # The twelve fields of one futures-list element that the jobs read.
 SNAPSHOT_ELEMENT_FIELDS = [
     T.StructField("name", T.StringType()),
