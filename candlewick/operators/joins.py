@@ -22,16 +22,18 @@ def bounded_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
 def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A broadcast copy of ``df`` when its row count is within ``max_rows``.
 
-    The small side is materialised once, checked, and re-created as a local
-    relation, so the join that uses it needs no shuffle of the large side.
-    Beyond the bound the original ``df`` is returned and the planner (with
-    AQE) chooses a shuffle join.
+    At most ``max_rows + 1`` rows are materialised once (checkpointed in the
+    shared folder, so the join neither recomputes them nor loses them with an
+    executor) and counted. Within the bound the join that uses them needs no
+    shuffle of the large side; beyond it the original ``df`` is returned and
+    the planner (with AQE) chooses a shuffle join.
     """
-    rows = bounded_rows(df, max_rows)
-    if rows is None:
+    head = df.limit(max_rows + 1).checkpoint()
+    if head.count() > max_rows:
         return df
-    spark = df.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, df.schema))
+    # Fresh column identities: the caller usually joins this back to the
+    # frame it was derived from.
+    return F.broadcast(head.select([F.col(c).alias(c) for c in head.columns]))
 
 
 @dataclass

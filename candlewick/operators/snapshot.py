@@ -84,7 +84,7 @@ def current_snapshot(futures_snapshots: DataFrame) -> tuple[int | None, DataFram
     hour = newest_snapshot_hour(futures_snapshots)
     spark = futures_snapshots.sparkSession
     if hour is None:
-        return None, spark.createDataFrame([], schemas.SNAPSHOT)
+        return None, schemas.empty_frame(spark, schemas.SNAPSHOT)
     that_hour = futures_snapshots.where(
         (F.col("fetched_ms") >= F.lit(hour)) & (F.col("fetched_ms") < F.lit(hour + HOUR_MS)))
     return hour, hourly_snapshots(that_hour).select(*schemas.SNAPSHOT_COLUMNS)

@@ -48,7 +48,7 @@ def symbol_universe(exchange_info: DataFrame, quote: str = QUOTE) -> DataFrame:
     day = newest_listing_day(exchange_info)
     spark = exchange_info.sparkSession
     if day is None:
-        return spark.createDataFrame([], "symbol string")
+        return schemas.empty_frame(spark, "symbol string")
     that_day = exchange_info.where((F.col("fetched_ms") >= F.lit(day)) & (F.col("fetched_ms") < F.lit(day + DAY_MS)))
     return filter_quote_suffix(decode_symbols(that_day), quote).select("symbol").distinct()
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.operators import candles as ops
+from candlewick.schemas import empty_frame
 from candlewick.operators.joins import KeySet
 
 HOUR_MS = 3_600_000
@@ -55,7 +56,14 @@ def leaderboard_at(candles: DataFrame, report_times: DataFrame,
     Output: ``as_of_ms, rank, name, sum_volume, close``; equal to
     ``reports.top_volume`` evaluated at each report time.
     """
-    rows = ops.usable(candles).select(
+    span = report_times.agg(F.min("as_of_ms").alias("lo"), F.max("as_of_ms").alias("hi")).collect()[0]
+    rows = ops.usable(candles)
+    if span["lo"] is not None:
+        # Only rows inside some report time's window matter; the bare range
+        # reaches the Parquet scan.
+        rows = rows.where((F.col("close_time_ms") >= F.lit(ops.window_start_ms(int(span["lo"]), lookback_s)))
+                          & (F.col("close_time_ms") < F.lit(int(span["hi"]))))
+    rows = rows.select(
         "name", "close_time_ms", "close", "volume",
         F.floor(F.col("close_time_ms") / F.lit(HOUR_MS)).cast("long").alias("h"))
     hourly = rows.groupBy("name", "h").agg(
@@ -252,13 +260,49 @@ def baselines_at(distinct: DataFrame, intervals: DataFrame, wanted: DataFrame,
     # two cogrouped sides must not share column identities.
     need = wanted.select(F.col("as_of_ms").alias("as_of_ms"), F.col("name").alias("name"),
                          F.floor(F.col("as_of_ms") / F.lit(CHUNK_MS)).cast("long").alias("chunk"))
-    return (chunked.groupBy("name", "chunk")
-            .cogroup(need.groupBy("name", "chunk"))
+    # The pandas stage is CPU-heavy for its few bytes, so both sides are hash
+    # partitioned explicitly: adaptive coalescing (sized by bytes) would
+    # otherwise squeeze the whole stage into one task. The cogroup reuses
+    # this partitioning without another exchange.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (chunked.repartition(parts, "name", "chunk").groupBy("name", "chunk")
+            .cogroup(need.repartition(parts, "name", "chunk").groupBy("name", "chunk"))
             .applyInPandas(_chunk_baselines(int(lookback_s)), BASELINE_SCHEMA))
 
 
+def newest_open_before(candles: DataFrame, bound: int, daily: DataFrame | None = None) -> DataFrame:
+    """Each name's newest open time among usable rows closed before ``bound``.
+
+    ``daily`` optionally holds ``(name, close_day, newest_open)`` per UTC close
+    day (see ``daily_newest``); whole days before ``bound``'s day are then read
+    from it and only ``bound``'s own day from the rows. Output ``(name, m)``.
+    """
+    rows = ops.usable(candles)
+    if daily is None:
+        older = rows.where(F.col("close_time_ms") < F.lit(bound))
+        return older.groupBy("name").agg(F.max("open_time_ms").alias("m"))
+    day_start = bound // DAY_MS * DAY_MS
+    same_day = rows.where((F.col("close_time_ms") >= F.lit(day_start)) & (F.col("close_time_ms") < F.lit(bound))) \
+        .select("name", F.col("open_time_ms").alias("m"))
+    whole_days = daily.where(F.col("close_day") < F.lit(day_start // DAY_MS)) \
+        .select("name", F.col("newest_open").alias("m"))
+    return same_day.unionByName(whole_days).groupBy("name").agg(F.max("m").alias("m"))
+
+
+def daily_newest(candles: DataFrame) -> DataFrame:
+    """Per name and UTC close day: the newest open time and the newest close.
+
+    A summary one row per symbol-day, small next to the candles, that lets a
+    recurring job find a name's newest open time before any time without
+    rescanning history.
+    """
+    return (ops.usable(candles)
+            .groupBy("name", F.floor(F.col("close_time_ms") / F.lit(DAY_MS)).cast("long").alias("close_day"))
+            .agg(F.max("open_time_ms").alias("newest_open"), F.max("close_time_ms").alias("newest_close")))
+
+
 def rows_for_times_after(candles: DataFrame, first_time: int,
-                         lookback_s: int = ops.SPIKE_LOOKBACK_S) -> DataFrame:
+                         lookback_s: int = ops.SPIKE_LOOKBACK_S, daily: DataFrame | None = None) -> DataFrame:
     """The usable rows that spike reports at times >= ``first_time`` can see.
 
     Baselines only reach back one lookback before ``first_time`` (bound B).
@@ -266,17 +310,19 @@ def rows_for_times_after(candles: DataFrame, first_time: int,
     which may stay in the shared latest set: those values are collected (one
     per name) and the old rows at them kept. Each name's running maximum is
     then exact for every time after B, so every later report is unchanged.
+    The close-time range and the IN list of old open times both reach the
+    Parquet scan.
     """
     bound = ops.window_start_ms(first_time, lookback_s)
     rows = ops.usable(candles)
     recent = rows.where(F.col("close_time_ms") >= F.lit(bound))
     older = rows.where(F.col("close_time_ms") < F.lit(bound))
-    prefix = KeySet.of(older.groupBy("name").agg(F.max("open_time_ms").alias("m")), "m")
+    prefix = KeySet.of(newest_open_before(candles, bound, daily), "m")
     return recent.unionByName(prefix.filter(older, "open_time_ms", keep=True))
 
 
 def spikes_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops.SPIKE_LOOKBACK_S,
-              k: float = ops.SPIKE_K) -> DataFrame:
+              k: float = ops.SPIKE_K, daily: DataFrame | None = None) -> DataFrame:
     """Volume spikes (shared latest set) at every ``as_of_ms`` of ``report_times``.
 
     Output: ``as_of_ms, name, open_time_ms, volume, avg_vol``, equal to
@@ -287,9 +333,9 @@ def spikes_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops
     last = span["hi"]
     spark = candles.sparkSession
     if last is None:
-        return spark.createDataFrame([], "as_of_ms bigint, name string, open_time_ms bigint, "
-                                         "volume double, avg_vol double")
-    visible = rows_for_times_after(candles, int(span["lo"]), lookback_s)
+        return empty_frame(spark, "as_of_ms bigint, name string, open_time_ms bigint, "
+                                  "volume double, avg_vol double")
+    visible = rows_for_times_after(candles, int(span["lo"]), lookback_s, daily)
     distinct = distinct_candles(visible).checkpoint()
     intervals = latest_intervals(distinct).checkpoint()
     pairs = candidate_pairs(distinct, intervals, times, int(last))

@@ -110,3 +110,11 @@ OUTBOX = T.StructType([
     T.StructField("markdown", T.BooleanType()),
     T.StructField("text", T.StringType()),
 ])
+
+
+def empty_frame(spark, schema: T.StructType | str):
+    """A DataFrame with no rows under ``schema``, planned on the JVM alone."""
+    from pyspark.sql import functions as F
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

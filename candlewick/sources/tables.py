@@ -141,7 +141,7 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     """The current generation of a stored table, or no rows under ``schema``."""
     target = current_generation(spark, root)
     if target is None:
-        return spark.createDataFrame([], schema)
+        return schemas.empty_frame(spark, schema)
     df = spark.read.schema(schema).parquet(target)
     return df.select([f.name for f in schema.fields])
 
@@ -186,7 +186,7 @@ def write_lines(df: DataFrame, column: str, root: str) -> str:
 def read_lines(spark: SparkSession, root: str, column: str) -> DataFrame:
     target = current_generation(spark, root)
     if target is None:
-        return spark.createDataFrame([], T.StructType([T.StructField(column, T.StringType())]))
+        return schemas.empty_frame(spark, T.StructType([T.StructField(column, T.StringType())]))
     return spark.read.text(target).select(F.col("value").alias(column))
 
 
@@ -211,7 +211,7 @@ def read_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Current outbox: the last delivered message per (report, as_of_ms)."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
-        return spark.createDataFrame([], schemas.OUTBOX)
+        return schemas.empty_frame(spark, schemas.OUTBOX)
     log = spark.read.schema(OUTBOX_LOG).parquet(root)
     latest = Window.partitionBy("report", "as_of_ms").orderBy(F.col("delivery_seq").desc())
     return (log.withColumn("_rank", F.row_number().over(latest))

@@ -96,3 +96,25 @@ def record_evaluations(times: DataFrame, root: str, seq: int) -> None:
 def read_evaluations(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, EVALUATIONS)
 
+
+
+DAILY = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("close_day", T.LongType()),
+    T.StructField("newest_open", T.LongType()),
+    T.StructField("newest_close", T.LongType()),
+])
+
+
+def daily_view(spark: SparkSession, root: str) -> DataFrame | None:
+    """Per (name, close day) newest open and close over the whole store, or
+    None before the summary of the landed candles has been written."""
+    if tables.current_generation(spark, f"{root}/daily") is None:
+        return None
+    log = tables.read_table(spark, f"{root}/daily", DAILY)
+    return log.groupBy("name", "close_day").agg(
+        F.max("newest_open").alias("newest_open"), F.max("newest_close").alias("newest_close"))
+
+
+def append_daily(summary: DataFrame, root: str) -> None:
+    tables.append_table(summary, f"{root}/daily", DAILY)

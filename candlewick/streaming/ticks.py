@@ -82,6 +82,19 @@ class TickJob:
     def store(self, spark: SparkSession) -> DataFrame:
         return store.store_view(self.base_candles, self.ticks(spark))
 
+    def daily(self, spark: SparkSession) -> DataFrame:
+        """Newest open and close per (name, close day) of the whole store.
+
+        Made once from the landed candles (one scan of four columns) and
+        extended by each micro-batch's new rows, so later batches never rescan
+        history for a name's newest open time or the store's newest close.
+        """
+        view = store.daily_view(spark, self.root)
+        if view is None:
+            store.append_daily(backtest.daily_newest(self.base_candles), self.root)
+            view = store.daily_view(spark, self.root)
+        return view
+
     # ------------------------------------------------------------- ingest
 
     def ingest(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
@@ -118,7 +131,9 @@ class TickJob:
             fresh = (candidates.join(stored, ["name", "open_time_ms"], "left")
                      .where(F.col("_stored").isNull() | (F.col("response_id") < F.col("_stored")))
                      .select("response_id", "pos", *schemas.CANDLE_COLUMNS))
+            self.daily(spark)
             store.append_ticks(fresh, self.root)
+            store.append_daily(backtest.daily_newest(fresh), self.root)
             return candidates
         finally:
             typed.unpersist()
@@ -132,7 +147,7 @@ class TickJob:
                         .distinct().where(F.col("as_of_ms") > F.lit(int(oldest))))
         report_times = report_times.checkpoint()
         every = self.store(spark)
-        alerts = _spikes(every, report_times).checkpoint()
+        alerts = _spikes(every, report_times, self.daily(spark)).checkpoint()
         store.append_versions(alerts, f"{self.root}/alerts", ALERTS, seq)
         lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
         texts = render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
@@ -144,7 +159,7 @@ class TickJob:
 
     def leaderboard_times(self, spark: SparkSession) -> DataFrame:
         """HH:59:59 times of hours holding a tick close, once the store reaches them."""
-        newest = ops.usable(self.store(spark)).agg(F.max("close_time_ms")).collect()[0][0]
+        newest = self.daily(spark).agg(F.max("newest_close")).collect()[0][0]
         hours = self.ticks(spark).select(
             ((F.floor(F.col("close_time_ms") / F.lit(times.HOUR_MS)) + 1) * F.lit(times.HOUR_MS)
              - F.lit(times.LEADERBOARD_OFFSET_MS)).cast("long").alias("as_of_ms")).distinct()
@@ -197,14 +212,19 @@ def _few(report_times: DataFrame) -> list[int] | None:
     return [int(r["as_of_ms"]) for r in rows] if len(rows) <= FEW_TIMES else None
 
 
-def _spikes(candles: DataFrame, report_times: DataFrame) -> DataFrame:
+def _spikes(candles: DataFrame, report_times: DataFrame, daily: DataFrame) -> DataFrame:
     few = _few(report_times)
     if few is None:
-        return backtest.spikes_at(candles, report_times)
+        return backtest.spikes_at(candles, report_times, daily=daily)
     spark = candles.sparkSession
-    out = spark.createDataFrame([], ALERTS)
+    out = schemas.empty_frame(spark, ALERTS)
+    if not few:
+        return out
+    # The rows these report times can see: the recent window plus the old
+    # rows at each name's newest open time before it (from the daily summary).
+    visible = backtest.rows_for_times_after(candles, min(few), daily=daily).checkpoint()
     for t in few:
-        out = out.unionByName(reports.volume_spikes(candles, t).select(
+        out = out.unionByName(reports.volume_spikes(visible, t).select(
             F.lit(t).cast("long").alias("as_of_ms"), "name", "open_time_ms", "volume", "avg_vol"))
     return out
 
@@ -214,7 +234,7 @@ def _leaderboard(candles: DataFrame, report_times: DataFrame) -> DataFrame:
     if few is None:
         return backtest.leaderboard_at(candles, report_times)
     spark = candles.sparkSession
-    out = spark.createDataFrame([], BOARD)
+    out = schemas.empty_frame(spark, BOARD)
     for t in few:
         out = out.unionByName(reports.top_volume(candles, t).select(
             F.lit(t).cast("long").alias("as_of_ms"), "rank", "name", "sum_volume", "close"))
