@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from candlewick.session import reliable
 
 # Largest key set that is shipped to every task. Key sets here have one row
 # per symbol (or per report time), so this holds far more than any venue
@@ -28,7 +29,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     shuffle of the large side; beyond it the original ``df`` is returned and
     the planner (with AQE) chooses a shuffle join.
     """
-    head = df.limit(max_rows + 1).checkpoint()
+    head = reliable(df.limit(max_rows + 1))
     if head.count() > max_rows:
         return df
     # Fresh column identities: the caller usually joins this back to the

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from candlewick.operators import candles as ops
 from candlewick.schemas import empty_frame
 from candlewick.operators.joins import KeySet
+from candlewick.session import reliable
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
@@ -336,8 +337,8 @@ def spikes_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops
         return empty_frame(spark, "as_of_ms bigint, name string, open_time_ms bigint, "
                                   "volume double, avg_vol double")
     visible = rows_for_times_after(candles, int(span["lo"]), lookback_s, daily)
-    distinct = distinct_candles(visible).checkpoint()
-    intervals = latest_intervals(distinct).checkpoint()
+    distinct = reliable(distinct_candles(visible))
+    intervals = reliable(latest_intervals(distinct))
     pairs = candidate_pairs(distinct, intervals, times, int(last))
     baselines = baselines_at(distinct, intervals, pairs.select("as_of_ms", "name").distinct(), lookback_s)
     alerts = (pairs.join(baselines, ["as_of_ms", "name"])

@@ -17,6 +17,7 @@ from candlewick import schemas
 from candlewick.operators import klines, symbols
 from candlewick.operators.joins import broadcast_if_bounded
 from candlewick.sources import payloads, tables
+from candlewick.session import reliable
 
 
 def typed_closed_elements(kline_payloads: DataFrame, candle_limit: int | None = None,
@@ -25,7 +26,10 @@ def typed_closed_elements(kline_payloads: DataFrame, candle_limit: int | None =
 
     Columns: ``response_id, pos, fetched_ms`` and the candle columns.
     """
-    elements = klines.closed_elements(payloads.decode_klines(kline_payloads), candle_limit)
+    wanted = kline_payloads
+    if candle_limit is not None:
+        wanted = wanted.where(F.col("candle_limit") == F.lit(int(candle_limit)))
+    elements = klines.closed_elements(payloads.decode_klines(payloads.spread(wanted)), candle_limit)
     if keep_last is not None:
         elements = klines.keep_last_closed(elements, keep_last)
     typed = klines.project_candle(elements, keep=["response_id", "pos", "fetched_ms"])
@@ -67,7 +71,7 @@ def run_startup_backfill(exchange_info: DataFrame, kline_payloads: DataFrame, ro
     listed = broadcast_if_bounded(tables.read_lines(spark, universe_root, "symbol"))
     wanted = kline_payloads.where(F.col("candle_limit") == F.lit(int(limit))) \
         .join(listed, kline_payloads["symbol"] == listed["symbol"], "left_semi")
-    typed = typed_closed_elements(wanted, None, limit).checkpoint()
+    typed = reliable(typed_closed_elements(wanted, None, limit))
     rejects_root = f"{root}/rejects"
     tables.replace_table(klines.rejects(typed), rejects_root, schemas.REJECTS)
     candles_root = f"{root}/candles"

@@ -19,7 +19,7 @@ from candlewick.functions.text import fence
 from candlewick.operators import candles as ops
 from candlewick.operators import klines, snapshot, symbols
 from candlewick.plans import backtest, digest, ingest, render, reports, times
-from candlewick.session import new_run_dir
+from candlewick.session import new_run_dir, reliable
 from candlewick.sources import payloads, tables
 
 
@@ -245,7 +245,7 @@ def _current_snapshot(spark: SparkSession, base_dir: str):
     """Newest hour and its snapshot, materialised once: every ranking and text
     of the current snapshot reuses it instead of decoding the JSON again."""
     hour, current = snapshot.current_snapshot(tables.read_futures_snapshots(spark, base_dir))
-    return hour, current.checkpoint()
+    return hour, reliable(current)
 
 
 def current_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -452,7 +452,7 @@ def report_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deliver both reports for every HH:59:59, retry the delivery, read the outbox."""
     candles = tables.read_candles(spark, base_dir)
     root = new_run_dir(spark, "outbox") + "/outbox"
-    messages = outbox_messages(candles, times.leaderboard_times(candles)).checkpoint()
+    messages = reliable(outbox_messages(candles, times.leaderboard_times(candles)))
     tables.deliver(messages, root)
     tables.deliver(messages, root)
     return tables.read_outbox(spark, root)

@@ -7,7 +7,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every candlewick session relies on: UTC so that epoch
 # conversions never depend on the machine, adaptive execution so that
@@ -62,3 +62,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return os.path.join(shared_dir(spark), "candlewick", job,
                         f"run-{stamp}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, made ready first.
+
+    Checkpointing cuts the lineage and keeps the rows in storage every
+    executor can read, so a lost executor never forces a long recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -15,6 +15,20 @@ from candlewick import schemas
 KLINE_COLUMNS = ["response_id", "symbol", "fetched_ms", "candle_limit"]
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread landed responses over the cores before JSON decoding.
+
+    Decoding is CPU-bound per byte, and a small landing (one file of one
+    row group) reads as a single partition. Only then is it repartitioned
+    to the default parallelism; a large landing already has a split per
+    core and is left alone, adding no shuffle.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition(cores)
+
+
 def decode_klines(payloads: DataFrame) -> DataFrame:
     """One row per element of each kline response.
 

@@ -23,6 +23,7 @@ from candlewick.functions.text import fence
 from candlewick.operators import snapshot
 from candlewick.plans import digest, render
 from candlewick.sources import payloads, tables
+from candlewick.session import reliable
 
 ELEMENTS = T.StructType([
     T.StructField("response_id", T.LongType()),
@@ -70,14 +71,14 @@ class DigestJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counted = payloads.snapshot_responses(batch).select(
-            "response_id", snapshot.snapshot_hour(F.col("fetched_ms")).alias("snapshot_hour")).checkpoint()
+        counted = reliable(payloads.snapshot_responses(batch).select(
+            "response_id", snapshot.snapshot_hour(F.col("fetched_ms")).alias("snapshot_hour")))
         if counted.isEmpty():
             return
         tables.append_table(self._element_rows(batch), f"{self.root}/elements", ELEMENTS)
         tables.append_table(counted, f"{self.root}/responses", RESPONSES)
         touched = counted.select("snapshot_hour").distinct()
-        hourly = self.hourly(spark, touched).checkpoint()
+        hourly = reliable(self.hourly(spark, touched))
         texts = digest.digest_texts(hourly, self.venue)
         tables.deliver(texts.select(F.lit("snapshot_digest").alias("report"),
                                     F.col("snapshot_hour").alias("as_of_ms"), F.lit(True).alias("markdown"),

@@ -36,6 +36,7 @@ from candlewick.operators import klines
 from candlewick.plans import backtest, ingest, render, reports, times
 from candlewick.sources import tables
 from candlewick.streaming import store
+from candlewick.session import reliable
 
 ALERTS = T.StructType([
     T.StructField("as_of_ms", T.LongType()),
@@ -123,7 +124,7 @@ class TickJob:
             in_span = ((F.col("open_time_ms") >= F.lit(int(span["lo"])))
                        & (F.col("open_time_ms") <= F.lit(int(span["hi"]))))
             landed = self.base_candles.where(in_span).select("name", "open_time_ms")
-            candidates = best.join(landed, ["name", "open_time_ms"], "left_anti").checkpoint()
+            candidates = reliable(best.join(landed, ["name", "open_time_ms"], "left_anti"))
             if candidates.isEmpty():
                 return None
             stored = (store.read_tick_log(spark, self.root).where(in_span)
@@ -145,9 +146,9 @@ class TickJob:
         oldest = new_rows.agg(F.min("close_time_ms")).collect()[0][0]
         report_times = (self.ticks(spark).select(times.spike_time_of(F.col("close_time_ms")).alias("as_of_ms"))
                         .distinct().where(F.col("as_of_ms") > F.lit(int(oldest))))
-        report_times = report_times.checkpoint()
+        report_times = reliable(report_times)
         every = self.store(spark)
-        alerts = _spikes(every, report_times, self.daily(spark)).checkpoint()
+        alerts = reliable(_spikes(every, report_times, self.daily(spark)))
         store.append_versions(alerts, f"{self.root}/alerts", ALERTS, seq)
         lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
         texts = render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
@@ -172,10 +173,10 @@ class TickJob:
         due = self.leaderboard_times(spark)
         done = store.read_evaluations(spark, f"{self.root}/board_runs").select("as_of_ms").distinct()
         affected = due.where((F.col("as_of_ms") > F.lit(int(span["lo"]))) & (F.col("as_of_ms") <= F.lit(reach)))
-        targets = affected.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct().checkpoint()
+        targets = reliable(affected.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct())
         if targets.isEmpty():
             return
-        board = _leaderboard(self.store(spark), targets).checkpoint()
+        board = reliable(_leaderboard(self.store(spark), targets))
         store.append_versions(board, f"{self.root}/board", BOARD, seq)
         lines = render.with_top_volume_line(board).select("as_of_ms", "rank", "line")
         texts = render.assemble(lines, targets, ["as_of_ms"], ["rank"],
@@ -222,7 +223,7 @@ def _spikes(candles: DataFrame, report_times: DataFrame, daily: DataFrame) -> Da
         return out
     # The rows these report times can see: the recent window plus the old
     # rows at each name's newest open time before it (from the daily summary).
-    visible = backtest.rows_for_times_after(candles, min(few), daily=daily).checkpoint()
+    visible = reliable(backtest.rows_for_times_after(candles, min(few), daily=daily))
     for t in few:
         out = out.unionByName(reports.volume_spikes(visible, t).select(
             F.lit(t).cast("long").alias("as_of_ms"), "name", "open_time_ms", "volume", "avg_vol"))
