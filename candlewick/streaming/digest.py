@@ -31,7 +31,9 @@ ELEMENTS = T.StructType([
     T.StructField("snapshot_hour", T.LongType()),
     T.StructField("pos", T.IntegerType()),
     T.StructField("id", T.LongType()),
-] + [f for f in schemas.SNAPSHOT.fields if f.name not in ("snapshot_ms", "id")])
+] + [f for f in schemas.SNAPSHOT.fields if f.name not in ("snapshot_ms", "id")]
+    + [T.StructField("snapshot_day", T.LongType())])
+DAY_MS = 86_400_000
 
 RESPONSES = T.StructType([
     T.StructField("response_id", T.LongType()),
@@ -48,16 +50,24 @@ class DigestJob:
     def outbox(self) -> str:
         return f"{self.root}/outbox"
 
-    def elements(self, spark: SparkSession) -> DataFrame:
-        """Stored perpetual elements, once per (response_id, pos)."""
-        return tables.read_table(spark, f"{self.root}/elements", ELEMENTS) \
-            .dropDuplicates(["response_id", "pos"])
+    def elements(self, spark: SparkSession, days: list[int] | None = None) -> DataFrame:
+        """Stored perpetual elements, once per (response_id, pos).
+
+        The store is partitioned by snapshot day; ``days`` limits the read to
+        those partitions (all rows of an hour share its day).
+        """
+        rows = tables.read_table(spark, f"{self.root}/elements", ELEMENTS)
+        if days is not None:
+            rows = rows.where(F.col("snapshot_day").isin(days))
+        return rows.dropDuplicates(["response_id", "pos"])
 
     def hourly(self, spark: SparkSession, hours: DataFrame | None = None) -> DataFrame:
         """Each hour's snapshot: the latest page's element per contract."""
-        rows = self.elements(spark)
-        if hours is not None:
-            rows = rows.join(hours, "snapshot_hour", "left_semi")
+        if hours is None:
+            rows = self.elements(spark)
+        else:
+            days = sorted({int(r[0]) // DAY_MS for r in hours.select("snapshot_hour").distinct().collect()})
+            rows = self.elements(spark, days).join(hours, "snapshot_hour", "left_semi")
         picked = F.max(F.struct("snapshot_ms", "response_id", "pos", "id", "last", "change_1h",
                                 "change_24h", "volume", "oi")).alias("_p")
         return (rows.groupBy("snapshot_hour", "name").agg(picked)
@@ -75,7 +85,7 @@ class DigestJob:
             "response_id", snapshot.snapshot_hour(F.col("fetched_ms")).alias("snapshot_hour")))
         if counted.isEmpty():
             return
-        tables.append_table(self._element_rows(batch), f"{self.root}/elements", ELEMENTS)
+        tables.append_table(self._element_rows(batch), f"{self.root}/elements", ELEMENTS, ["snapshot_day"])
         tables.append_table(counted, f"{self.root}/responses", RESPONSES)
         touched = counted.select("snapshot_hour").distinct()
         hourly = reliable(self.hourly(spark, touched))
@@ -94,7 +104,8 @@ class DigestJob:
         perpetual = payloads.perpetual_elements(batch)
         return perpetual.select(
             "response_id", "snapshot_ms", snapshot.snapshot_hour(F.col("snapshot_ms")).alias("snapshot_hour"),
-            "pos", "id", *snapshot.stored_columns())
+            "pos", "id", *snapshot.stored_columns(),
+            F.floor(F.col("snapshot_ms") / F.lit(DAY_MS)).cast("long").alias("snapshot_day"))
 
     def sections(self, spark: SparkSession) -> DataFrame:
         return digest.digest_sections(self.hourly(spark))
