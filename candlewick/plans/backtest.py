@@ -71,21 +71,23 @@ def leaderboard_at(candles: DataFrame, report_times: DataFrame,
         F.sum("volume").alias("v"), F.count(F.lit(1)).alias("cnt"),
         F.max(F.struct(F.col("close_time_ms").alias("t"), F.col("close").alias("c"))).alias("last"))
 
-    times = report_times.select(F.col("as_of_ms").cast("long").alias("as_of_ms")).distinct() \
-        .withColumn("lo", ops.window_start_col(F.col("as_of_ms"), lookback_s).cast("long"))
-    first_full = F.ceil(F.col("lo") / F.lit(HOUR_MS)).cast("long")
-    last_full = (F.floor(F.col("as_of_ms") / F.lit(HOUR_MS)) - 1).cast("long")
-    interior_hours = times.where(first_full <= last_full).select(
-        "as_of_ms", F.explode(F.sequence(first_full, last_full)).alias("h"))
+    # Hour h covers [h * HOUR, (h + 1) * HOUR); the hours from first_full to
+    # last_full lie wholly inside [lo, as_of_ms).
+    times = (report_times.select(F.col("as_of_ms").cast("long").alias("as_of_ms")).distinct()
+             .withColumn("lo", ops.window_start_col(F.col("as_of_ms"), lookback_s).cast("long"))
+             .withColumn("first_full", F.ceil(F.col("lo") / F.lit(HOUR_MS)).cast("long"))
+             .withColumn("last_full", (F.floor(F.col("as_of_ms") / F.lit(HOUR_MS)) - 1).cast("long")))
+    interior_hours = times.where(F.col("first_full") <= F.col("last_full")).select(
+        "as_of_ms", F.explode(F.sequence("first_full", "last_full")).alias("h"))
     interior = interior_hours.join(hourly, "h").select("as_of_ms", "name", "v", "cnt", "last")
 
     # Hours cut by either window edge: the hour holding lo (when lo is not
     # on an hour boundary) and the hour holding as_of_ms - 1.
     edge_lo = F.floor(F.col("lo") / F.lit(HOUR_MS)).cast("long")
     edge_hi = F.floor((F.col("as_of_ms") - 1) / F.lit(HOUR_MS)).cast("long")
-    edges = times.select("as_of_ms", "lo", F.array_distinct(F.array(edge_lo, edge_hi)).alias("hs")) \
-        .select("as_of_ms", "lo", F.explode("hs").alias("h")) \
-        .where((F.col("h") < first_full_of("lo")) | (F.col("h") > last_full_of("as_of_ms")))
+    edges = (times.select("as_of_ms", "lo", "first_full", "last_full",
+                          F.explode(F.array_distinct(F.array(edge_lo, edge_hi))).alias("h"))
+             .where((F.col("h") < F.col("first_full")) | (F.col("h") > F.col("last_full"))))
     partial = (edges.join(rows, "h")
                .where((F.col("close_time_ms") >= F.col("lo")) & (F.col("close_time_ms") < F.col("as_of_ms")))
                .groupBy("as_of_ms", "name")
@@ -101,14 +103,6 @@ def leaderboard_at(candles: DataFrame, report_times: DataFrame,
     return ranked.select("as_of_ms", "rank", "name", "sum_volume", "close")
 
 
-def first_full_of(lo_col: str):
-    return F.ceil(F.col(lo_col) / F.lit(HOUR_MS)).cast("long")
-
-
-def last_full_of(as_of_col: str):
-    return (F.floor(F.col(as_of_col) / F.lit(HOUR_MS)) - 1).cast("long")
-
-
 # ------------------------------------------------------------------- spikes
 
 def distinct_candles(candles: DataFrame) -> DataFrame:
