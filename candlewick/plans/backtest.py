@@ -257,9 +257,12 @@ def baselines_at(distinct: DataFrame, intervals: DataFrame, wanted: DataFrame,
                          F.floor(F.col("as_of_ms") / F.lit(CHUNK_MS)).cast("long").alias("chunk"))
     # The pandas stage is CPU-heavy for its few bytes, so both sides are hash
     # partitioned explicitly: adaptive coalescing (sized by bytes) would
-    # otherwise squeeze the whole stage into one task. The cogroup reuses
-    # this partitioning without another exchange.
-    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # otherwise squeeze the whole stage into one task. The count follows the
+    # configured shuffle partitions, capped at four tasks per core. The
+    # cogroup reuses this partitioning without another exchange.
+    spark = distinct.sparkSession
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                4 * spark.sparkContext.defaultParallelism)
     return (chunked.repartition(parts, "name", "chunk").groupBy("name", "chunk")
             .cogroup(need.repartition(parts, "name", "chunk").groupBy("name", "chunk"))
             .applyInPandas(_chunk_baselines(int(lookback_s)), BASELINE_SCHEMA))
