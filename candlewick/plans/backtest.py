@@ -280,7 +280,8 @@ def newest_open_before(candles: DataFrame, bound: int, daily: DataFrame | None =
         older = rows.where(F.col("close_time_ms") < F.lit(bound))
         return older.groupBy("name").agg(F.max("open_time_ms").alias("m"))
     day_start = bound // DAY_MS * DAY_MS
-    same_day = rows.where((F.col("close_time_ms") >= F.lit(day_start)) & (F.col("close_time_ms") < F.lit(bound))) \
+    same_day = rows.where((F.col("close_time_ms") >= F.lit(day_start)) & (F.col("close_time_ms") < F.lit(bound))
+                          & (F.col("open_time_ms") >= F.lit(open_floor(daily, day_start)))) \
         .select("name", F.col("open_time_ms").alias("m"))
     whole_days = daily.where(F.col("close_day") < F.lit(day_start // DAY_MS)) \
         .select("name", F.col("newest_open").alias("m"))
@@ -296,7 +297,21 @@ def daily_newest(candles: DataFrame) -> DataFrame:
     """
     return (ops.usable(candles)
             .groupBy("name", F.floor(F.col("close_time_ms") / F.lit(DAY_MS)).cast("long").alias("close_day"))
-            .agg(F.max("open_time_ms").alias("newest_open"), F.max("close_time_ms").alias("newest_close")))
+            .agg(F.max("open_time_ms").alias("newest_open"), F.max("close_time_ms").alias("newest_close"),
+                 F.min("open_time_ms").alias("oldest_open")))
+
+
+def open_floor(daily: DataFrame, close_ms: int) -> int:
+    """A lower bound on the open time of every usable row closed at or after
+    ``close_ms``: the oldest open time of the close days from its day on.
+
+    Filtering on it is exact (it only drops rows that close earlier) and,
+    being a filter on a candle key, passes below per-candle aggregates and
+    reaches the Parquet scan, where file statistics skip old files.
+    """
+    value = daily.where(F.col("close_day") >= F.lit(int(close_ms) // DAY_MS)) \
+        .agg(F.min("oldest_open")).collect()[0][0]
+    return int(close_ms) if value is None else min(int(value), int(close_ms))
 
 
 def rows_for_times_after(candles: DataFrame, first_time: int,
@@ -314,6 +329,8 @@ def rows_for_times_after(candles: DataFrame, first_time: int,
     bound = ops.window_start_ms(first_time, lookback_s)
     rows = ops.usable(candles)
     recent = rows.where(F.col("close_time_ms") >= F.lit(bound))
+    if daily is not None:
+        recent = recent.where(F.col("open_time_ms") >= F.lit(open_floor(daily, bound)))
     older = rows.where(F.col("close_time_ms") < F.lit(bound))
     prefix = KeySet.of(newest_open_before(candles, bound, daily), "m")
     return recent.unionByName(prefix.filter(older, "open_time_ms", keep=True))

@@ -103,6 +103,7 @@ DAILY = T.StructType([
     T.StructField("close_day", T.LongType()),
     T.StructField("newest_open", T.LongType()),
     T.StructField("newest_close", T.LongType()),
+    T.StructField("oldest_open", T.LongType()),
 ])
 
 
@@ -113,7 +114,8 @@ def daily_view(spark: SparkSession, root: str) -> DataFrame | None:
         return None
     log = tables.read_table(spark, f"{root}/daily", DAILY)
     return log.groupBy("name", "close_day").agg(
-        F.max("newest_open").alias("newest_open"), F.max("newest_close").alias("newest_close"))
+        F.max("newest_open").alias("newest_open"), F.max("newest_close").alias("newest_close"),
+        F.min("oldest_open").alias("oldest_open"))
 
 
 def append_daily(summary: DataFrame, root: str) -> None:

@@ -144,7 +144,12 @@ class TickJob:
     def deliver_spikes(self, new_rows: DataFrame, seq: int) -> None:
         spark = new_rows.sparkSession
         oldest = new_rows.agg(F.min("close_time_ms")).collect()[0][0]
-        report_times = (self.ticks(spark).select(times.spike_time_of(F.col("close_time_ms")).alias("as_of_ms"))
+        # Tick rows closing after oldest - 5001 open at or after this floor;
+        # the filter is on the candle key, so it runs below the tick view's
+        # per-candle aggregate and prunes the tick log by file statistics.
+        floor = backtest.open_floor(self.daily(spark), int(oldest) - times.TICK_DELAY_MS)
+        report_times = (self.ticks(spark).where(F.col("open_time_ms") >= F.lit(floor))
+                        .select(times.spike_time_of(F.col("close_time_ms")).alias("as_of_ms"))
                         .distinct().where(F.col("as_of_ms") > F.lit(int(oldest))))
         report_times = reliable(report_times)
         every = self.store(spark)
@@ -158,10 +163,13 @@ class TickJob:
                        self.outbox)
         store.record_evaluations(report_times, f"{self.root}/alert_runs", seq)
 
-    def leaderboard_times(self, spark: SparkSession) -> DataFrame:
+    def leaderboard_times(self, spark: SparkSession, since_close: int | None = None) -> DataFrame:
         """HH:59:59 times of hours holding a tick close, once the store reaches them."""
         newest = self.daily(spark).agg(F.max("newest_close")).collect()[0][0]
-        hours = self.ticks(spark).select(
+        ticks = self.ticks(spark)
+        if since_close is not None:
+            ticks = ticks.where(F.col("open_time_ms") >= F.lit(backtest.open_floor(self.daily(spark), since_close)))
+        hours = ticks.select(
             ((F.floor(F.col("close_time_ms") / F.lit(times.HOUR_MS)) + 1) * F.lit(times.HOUR_MS)
              - F.lit(times.LEADERBOARD_OFFSET_MS)).cast("long").alias("as_of_ms")).distinct()
         return hours.where(F.col("as_of_ms") <= F.lit(int(newest)))
@@ -170,13 +178,20 @@ class TickJob:
         spark = new_rows.sparkSession
         span = new_rows.agg(F.min("close_time_ms").alias("lo"), F.max("close_time_ms").alias("hi")).collect()[0]
         reach = int(span["hi"]) + ops.LEADERBOARD_LOOKBACK_S * 1000 + 1000
-        due = self.leaderboard_times(spark)
         done = store.read_evaluations(spark, f"{self.root}/board_runs").select("as_of_ms").distinct()
+        # Hours at or before the newest delivered one were delivered when due,
+        # unless the new rows reach them; older tick rows need not be read.
+        last_done = done.agg(F.max("as_of_ms")).collect()[0][0]
+        since = int(span["lo"]) if last_done is None else min(int(span["lo"]), int(last_done))
+        due = self.leaderboard_times(spark, since - times.HOUR_MS)
         affected = due.where((F.col("as_of_ms") > F.lit(int(span["lo"]))) & (F.col("as_of_ms") <= F.lit(reach)))
         targets = reliable(affected.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct())
         if targets.isEmpty():
             return
-        board = reliable(_leaderboard(self.store(spark), targets))
+        first = targets.agg(F.min("as_of_ms")).collect()[0][0]
+        floor = backtest.open_floor(self.daily(spark), ops.window_start_ms(int(first), ops.LEADERBOARD_LOOKBACK_S))
+        window_rows = self.store(spark).where(F.col("open_time_ms") >= F.lit(floor))
+        board = reliable(_leaderboard(window_rows, targets))
         store.append_versions(board, f"{self.root}/board", BOARD, seq)
         lines = render.with_top_volume_line(board).select("as_of_ms", "rank", "line")
         texts = render.assemble(lines, targets, ["as_of_ms"], ["rank"],
