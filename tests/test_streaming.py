@@ -17,7 +17,7 @@ from candlewick.plans import backtest, digest as digest_plan, reports
 from candlewick.operators import snapshot
 from candlewick.sources import tables
 from candlewick.streaming import digest, ticks
-from helpers import MILLION, candle, candles_df, close_ms, kline, open_ms
+from helpers import MILLION, T0, candle, candles_df, close_ms, kline, open_ms
 
 NAMES = ["AUSDT", "BUSDT", "CUSDT"]
 
@@ -95,6 +95,14 @@ def test_tick_stream_equals_batch(spark, base):
     empty = [r.text for r in outbox.collect() if "\n ```" == r.text[-5:] and r.text.count("\n") == 2]
     assert all(t.startswith("``` Binance Unusual Volume 3*sd\n") for t in empty)
 
+    # The hour ending at T0 holds tick closes and the store reaches its
+    # HH:59:59, so exactly that leaderboard is delivered, equal to batch.
+    hour_times = spark.createDataFrame([(T0 - 1000,)], "as_of_ms long")
+    board = sorted(tuple(r) for r in job.board_view(spark).collect())
+    assert board == sorted(tuple(r) for r in backtest.leaderboard_at(store, hour_times).collect())
+    boards = tables.read_outbox(spark, job.outbox).where(F.col("report") == "top_volume_24h").collect()
+    assert [r.as_of_ms for r in boards] == [T0 - 1000]
+
 
 def futures_response(rid: int, fetched: int, elements: list[dict]) -> tuple:
     return (rid, fetched, json.dumps({"success": True, "result": elements}))
