@@ -46,3 +46,24 @@ def test_symbol_count_needs_no_shuffle(spark):
 def test_scan_snapshot_ranks_without_a_window(spark):
     text = plan_text(jobs.scan_snapshot(spark, table_dir("sf0.001")))
     assert "Window" not in text and "Exchange" not in text
+
+
+def test_tick_view_floor_reaches_the_tick_log_scan(spark):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from candlewick.streaming import store
+    from helpers import candle, candles_df
+
+    root = os.path.join(tempfile.mkdtemp(prefix="tick-plan-"), "store")
+    rows = candles_df(spark, [candle("AUSDT", a, 1.0) for a in range(5)]).select(
+        F.col("id").alias("response_id"), F.lit(0).alias("pos"),
+        "name", "open_time_ms", "open", "high", "low", "close", "volume", "close_time_ms")
+    store.append_ticks(rows, root)
+    view = store.tick_view(spark, root).where(F.col("open_time_ms") >= F.lit(1706745000000))
+    text = plan_text(view)
+    scan = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(open_time_ms,1706745000000)" in line for line in scan)
+    assert view.count() == len([a for a in range(5) if 1706745600000 - (a + 1) * 180000 >= 1706745000000])
