@@ -135,6 +135,20 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = N
     return members.select("doc_id", "n_tokens", "share", rate(F.col("share"), steps).alias("rate"))
 
 
+def with_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
+    """The rows of ``docs`` that the mix uses, with their ``rate``; documents with rate 0 are left out.
+
+    All columns are kept as they are, but a column named rate is replaced.
+    """
+    targets = targets or TARGETS
+    domains = list(targets)
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "rate"]).alias("row"))
+    model = train(rows.select("doc_id", "text"), labels, domains)
+    members = reliable(memberships(rows, model, domains).select("row", "n_tokens", "share"))
+    steps = fit_rates(members, list(targets.values()))
+    return members.select("row.*", rate(F.col("share"), steps).alias("rate")).where("rate > 0")
+
+
 def document_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rate of every document for a corpus of mostly clean text without toxic text."""
     labels = corpus.table(spark, base_dir, "labels").select("doc_id", labelled_domain().alias("domain"))
