@@ -15,24 +15,30 @@ from candlewick.session import reliable
 def components(links: DataFrame) -> DataFrame:
     """node and component (its smallest reachable node) of every node in ``links`` (a, b).
 
-    In each round every node moves to its smallest neighbour and the links move
-    along, which about halves the nodes that are left. Only Spark holds links
-    and nodes. Links with a null end are ignored.
+    In each round every node moves to its smallest neighbour in a random order
+    and the links move along. That leaves well under half of the nodes, even
+    of long chains. Only Spark holds links and nodes. Links with a null end
+    are ignored.
     """
-    rest = reliable(links.where("a is not null and b is not null"))
-    labels = rest.select(F.col("a").alias("node")).union(rest.select("b")).distinct().withColumn(
-        "component", F.col("node"))
-    rest = rest.where("a != b").distinct()
+    def ranked(column: str) -> F.Column:
+        return F.struct(F.xxhash64(column).alias("rank"), F.col(column).alias("id"))
+
+    rest = reliable(links.where("a is not null and b is not null").select(ranked("a").alias("a"), ranked("b").alias("b"))
+                    .distinct())
+    labels = rest.select(F.col("a").alias("node")).union(rest.select("b")).distinct().withColumn("root", F.col("node"))
+    rest = rest.where("a != b")
     while not rest.isEmpty():
         both = rest.union(rest.select("b", "a"))
-        moves = reliable(both.groupBy(F.col("a").alias("old")).agg(F.least("old", F.min("b")).alias("new")))
-        labels = reliable(labels.join(moves, F.col("component") == F.col("old"), "left").select(
-            "node", F.coalesce("new", "component").alias("component")))
+        moves = reliable(both.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")).select(
+            "old", F.least("old", "new").alias("new")))
+        labels = reliable(labels.join(moves, F.col("root") == F.col("old"), "left").select(
+            "node", F.coalesce("new", "root").alias("root")))
         left = moves.select(F.col("old").alias("a"), F.col("new").alias("left"))
         right = moves.select(F.col("old").alias("b"), F.col("new").alias("right"))
         rest = reliable(rest.join(left, "a").join(right, "b").where(F.col("left") != F.col("right"))
                         .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct())
-    return labels
+    smallest = labels.groupBy("root").agg(F.min("node.id").alias("component"))
+    return reliable(labels.join(smallest, "root").select(F.col("node.id").alias("node"), "component"))
 
 
 def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
