@@ -42,7 +42,9 @@ def int_pow(x: str | Column, y: str | Column) -> Column:
     ``int_pow(2, -1)`` is 0; results past 2^53 can be inexact; a result that
     does not fit a BIGINT is NULL.
     """
-    return F.pow(_col(x).cast("double"), _col(y).cast("double")).try_cast("long")
+    power = F.pow(_col(x).cast("double"), _col(y).cast("double"))
+    # A double just past the range would saturate in the cast, so the range is checked first.
+    return F.when((power >= F.lit(-2.0 ** 63)) & (power < F.lit(2.0 ** 63)), power.cast("long"))
 
 
 def rand63(key: str | Column, seed: int) -> Column:

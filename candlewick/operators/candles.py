@@ -190,3 +190,25 @@ def candle_dedup(candles: DataFrame) -> DataFrame:
             .groupBy("name", "open_time_ms").agg(first)
             .select(F.col("_first.id").alias("id"), "name", "open_time_ms",
                     *[F.col(f"_first.{c}").alias(c) for c in cols]))
+
+
+RESAMPLED_MS = (900_000, 3_600_000, 86_400_000)
+
+
+def resample(candles: DataFrame, intervals_ms: tuple[int, ...] = RESAMPLED_MS) -> DataFrame:
+    """One row per name, interval and period that holds a candle, rolled up from distinct candles.
+
+    Prices that are NULL, NaN or infinite are skipped.
+    """
+    def price(column: str) -> F.Column:
+        return F.when(F.abs(column) < F.lit(float("inf")), F.col(column))
+
+    rows = candles.withColumn("interval_ms", F.explode(F.array(*[F.lit(i).cast("long") for i in intervals_ms])))
+    period = (F.floor(F.col("open_time_ms") / F.col("interval_ms")) * F.col("interval_ms")).cast("long")
+    at = F.col("open_time_ms")
+    return rows.groupBy("name", "interval_ms", period.alias("period_ms")).agg(
+        F.min_by(price("open"), F.when(price("open").isNotNull(), at)).alias("open"), F.max(price("high")).alias("high"),
+        F.min(price("low")).alias("low"), F.max_by(price("close"), F.when(price("close").isNotNull(), at)).alias("close"),
+        F.sum("volume").alias("volume"), F.count("*").alias("n")).select(
+        "name", "interval_ms", F.col("period_ms").alias("open_time_ms"), "open", "high", "low", "close", "volume",
+        (F.col("period_ms") + F.col("interval_ms") - 1).alias("close_time_ms"), "n")

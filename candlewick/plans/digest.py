@@ -28,8 +28,8 @@ def digest_sections(hourly: DataFrame) -> DataFrame:
             .withColumn("rank", F.col("rank").cast("int")))
 
 
-def digest_texts(hourly: DataFrame, venue: str = render.SNAPSHOT_VENUE) -> DataFrame:
-    """One digest message per hour: ``snapshot_hour, text``."""
+def digest_texts(hourly: DataFrame, hours: DataFrame, venue: str = render.SNAPSHOT_VENUE) -> DataFrame:
+    """One digest message for each of ``hours``, even one without contracts: ``snapshot_hour, text``."""
     sections = digest_sections(hourly)
     heads = {
         1: render.snapshot_volume_title(venue) + render.SNAPSHOT_VOLUME_HEADER,
@@ -39,7 +39,6 @@ def digest_texts(hourly: DataFrame, venue: str = render.SNAPSHOT_VENUE) -> DataF
     volume_lines = render.with_snapshot_volume_line(sections.where(F.col("section") == 1))
     mover_lines = render.with_movers_line(sections.where(F.col("section") > 1))
     lines = volume_lines.unionByName(mover_lines).select("snapshot_hour", "section", "rank", "line")
-    hours = hourly.select("snapshot_hour").distinct()
     # Every hour gets all three section heads, even when a section is empty.
     head_rows = hours.select("snapshot_hour", F.explode(F.array(*[
         F.struct(F.lit(s).alias("section"), F.lit(0).alias("rank"), F.lit(h).alias("line"))

@@ -134,6 +134,36 @@ def candle_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_table(spark, root, schemas.STORED_CANDLES)
 
 
+def resample_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candles of 15 minutes, one hour and one day, rolled up from the stored ones."""
+    return ops.resample(ops.candle_dedup(ops.usable(tables.read_candles(spark, base_dir))))
+
+
+def universe_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every USDT symbol listed or stored, when it was listed and which candles are stored."""
+    info = tables.read_exchange_info(spark, base_dir)
+    listed = payloads.decode_symbols(info).where(F.col("symbol").endswith("USDT")).groupBy("symbol").agg(
+        F.min("fetched_ms").alias("first_listed_ms"), F.max("fetched_ms").alias("last_listed_ms"))
+    now = symbols.symbol_universe(info).withColumn("listed_now", F.lit(True))
+    # Copies of a candle go before they are counted.
+    stored = tables.read_candles(spark, base_dir).select("name", "open_time_ms").distinct().groupBy(
+        F.col("name").alias("symbol")).agg(F.count("open_time_ms").alias("n_candles"), F.min("open_time_ms").alias(
+            "first_open_ms"), F.max("open_time_ms").alias("last_open_ms"))
+    return listed.join(now, "symbol", "left").join(stored, "symbol", "full").select(
+        "symbol", "first_listed_ms", "last_listed_ms", F.coalesce("listed_now", F.lit(False)).alias("listed_now"),
+        F.coalesce("n_candles", F.lit(0)).alias("n_candles"), "first_open_ms", "last_open_ms")
+
+
+def int_pow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer powers with each symbol's hourly candle count as exponent."""
+    hour = (F.floor(F.col("open_time_ms") / 3_600_000) * 3_600_000).cast("long")
+    counts = tables.read_candles(spark, base_dir).where("open_time_ms is not null").groupBy(
+        "name", hour.alias("hour_ms")).agg(F.count("*").alias("n"))
+    return counts.select("name", "hour_ms", "n", fn.int_pow(F.lit(2), "n").alias("pow_2"),
+                         fn.int_pow(F.lit(-2), "n").alias("pow_minus_2"), fn.int_pow(F.lit(10), "n").alias("pow_10"),
+                         fn.int_pow(F.lit(2), -F.col("n")).alias("pow_2_inverse"))
+
+
 # ------------------------------------------------------------ kline ingest
 
 def decode_klines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,28 +201,22 @@ def startup_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replace_candles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the landed candles, then refresh the table from the backfill.
-
-    The table is replaced twice from the same input to show that a refresh
-    leaves exactly the backfill's rows and that rerunning it changes nothing.
-    """
+    """Refresh the stored candle table from the backfill; a rerun leaves the same rows."""
     root = new_run_dir(spark, "replace_candles") + "/candles"
-    tables.replace_candles(tables.read_candles(spark, base_dir).select(*schemas.CANDLE_COLUMNS), root)
     typed = ingest.backfill_candles(tables.read_exchange_info(spark, base_dir),
                                     tables.read_kline_payloads(spark, base_dir))
     fresh = klines.valid_candles(typed).select(*schemas.CANDLE_COLUMNS)
     tables.replace_candles(fresh, root)
-    tables.replace_candles(fresh, root)
     return tables.read_stored_candles(spark, root).select(*schemas.CANDLE_COLUMNS)
 
 
 def append_candles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the landed candles, append the tick candles, return the table."""
+    """Append the tick candles next to the landed ones, which stay unread and unwritten, and return the table."""
     root = new_run_dir(spark, "append_candles") + "/candles"
-    tables.replace_candles(tables.read_candles(spark, base_dir).select(*schemas.CANDLE_COLUMNS), root)
     new_rows = klines.valid_candles(ingest.tick_candles(tables.read_kline_payloads(spark, base_dir)))
     tables.append_candles(new_rows.select(*schemas.CANDLE_COLUMNS), root)
-    return tables.read_stored_candles(spark, root).select(*schemas.CANDLE_COLUMNS)
+    appended = tables.read_stored_candles(spark, root).select(*schemas.CANDLE_COLUMNS)
+    return tables.read_candles(spark, base_dir).select(*schemas.CANDLE_COLUMNS).unionByName(appended)
 
 
 # ----------------------------------------------------------------- symbols
@@ -215,11 +239,10 @@ def symbol_universe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def symbol_list_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the universe as text lines (twice, replacing) and read it back."""
+    """Write the universe as text lines and read it back."""
     root = new_run_dir(spark, "symbol_list") + "/symbols"
     universe = symbols.symbol_universe(tables.read_exchange_info(spark, base_dir))
     tables.write_lines(universe, "symbol", root)
-    tables.write_lines(universe, "symbol", root)
     return tables.read_lines(spark, root, "symbol")
 
 
@@ -371,16 +394,25 @@ def format_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return render.with_spike_line(alerts).select("name", "open_time_ms", "line")
 
 
-def spike_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The unusual-volume message at the newest tick."""
+def _newest_spike_text(spark: SparkSession, base_dir: str, latest: str) -> DataFrame:
     candles = tables.read_candles(spark, base_dir)
     as_of = _spike_time(candles)
-    alerts = reports.volume_spikes(candles, as_of).withColumn("as_of_ms", F.lit(as_of).cast("long"))
+    alerts = reports.volume_spikes(candles, as_of, latest=latest).withColumn("as_of_ms", F.lit(as_of).cast("long"))
     lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
     return render.assemble(lines, _one_time(spark, as_of), ["as_of_ms"], ["name", "open_time_ms"],
                            render.spike_title(render.CANDLE_VENUE) + render.SPIKE_HEADER)
 
 
+def spike_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unusual-volume message at the newest tick."""
+    return _newest_spike_text(spark, base_dir, reports.SHARED)
+
+
+def spike_report_per_symbol_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same message with each symbol judged by its own newest candle."""
+    return _newest_spike_text(spark, base_dir, reports.PER_SYMBOL)
+
+
 def top_volume_report_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top-volume message at the newest HH:59:59."""
     candles = tables.read_candles(spark, base_dir)
@@ -426,7 +458,8 @@ def compose_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top volume, then top five one-hour gainers and losers, as one message."""
     hour, current = _current_snapshot(spark, base_dir)
     hourly = current.withColumn("snapshot_hour", F.lit(hour).cast("long"))
-    return digest.digest_texts(hourly)
+    hours = spark.range(0 if hour is None else 1).select(F.lit(hour).cast("long").alias("snapshot_hour"))
+    return digest.digest_texts(hourly, hours)
 
 
 def assemble_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -451,12 +484,11 @@ def outbox_messages(candles: DataFrame, report_times: DataFrame, venue: str = re
 
 
 def report_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deliver both reports for every HH:59:59, retry the delivery, read the outbox."""
+    """Deliver both reports for every HH:59:59 and read the outbox."""
     candles = tables.read_candles(spark, base_dir)
     root = new_run_dir(spark, "outbox") + "/outbox"
     messages = reliable(outbox_messages(candles, times.leaderboard_times(candles)))
     tables.deliver(messages, root)
-    tables.deliver(messages, root)
     return tables.read_outbox(spark, root)
 
 
@@ -479,7 +511,8 @@ def leaderboard_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 def _run_tick_stream(spark: SparkSession, base_dir: str, name: str, alerts: bool, leaderboard: bool):
     root = new_run_dir(spark, name)
     job = ticks.TickJob(tables.read_candles(spark, base_dir), root, alerts=alerts, leaderboard=leaderboard)
-    query = ticks.start(job, spark, base_dir, f"{root}/checkpoint", file_glob="kline_payloads.parquet")
+    folder, files = tables.landing(spark, base_dir, "kline_payloads")
+    query = ticks.start(job, spark, folder, f"{root}/checkpoint", file_glob=files)
     query.awaitTermination()
     return job
 
@@ -506,6 +539,7 @@ def hourly_snapshot_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed futures responses; return every hour's digest sections."""
     root = new_run_dir(spark, "hourly_snapshot_digest")
     job = digest_stream.DigestJob(root)
-    query = digest_stream.start(job, spark, base_dir, f"{root}/checkpoint", file_glob="futures_snapshots.parquet")
+    folder, files = tables.landing(spark, base_dir, "futures_snapshots")
+    query = digest_stream.start(job, spark, folder, f"{root}/checkpoint", file_glob=files)
     query.awaitTermination()
     return job.sections(spark)

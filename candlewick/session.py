@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import time
 import uuid
@@ -39,15 +40,18 @@ def build_session(app_name: str = "candlewick", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The folder, shared by every executor, where jobs keep their tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset
-    (a local session, as in tests) is a fresh local folder made and
-    registered as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session may
+    leave that unset; it gets a fresh local folder. On a cluster that would
+    lose data, as executors do not share the driver's folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
     local = tempfile.mkdtemp(prefix="candlewick-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

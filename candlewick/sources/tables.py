@@ -44,6 +44,17 @@ def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def landing(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """The folder to stream a landed table from, and the names of its files.
+
+    A table is a folder of part files or one file; a stream reads folders, so
+    for a single file it watches the folder around it for that name.
+    """
+    path = table_path(base_dir, name)
+    fs, hpath = _fs(spark, path)
+    return (path, "*.parquet") if fs.getFileStatus(hpath).isDirectory() else (base_dir, f"{name}.parquet")
+
+
 def read_candles(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_landed(spark, base_dir, "candles")
 
@@ -89,8 +100,11 @@ def current_generation(spark: SparkSession, root: str) -> str | None:
     return os.path.join(root, gens[-1]) if gens else None
 
 
-def _new_generation(root: str) -> str:
-    return os.path.join(root, f"{GENERATION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+def _new_generation(spark: SparkSession, root: str) -> str:
+    """A name that sorts after all generations so far, even where the clock went back."""
+    newest = [int(g.removeprefix(GENERATION_PREFIX).split("-")[0]) for g in _committed_generations(spark, root)[-1:]]
+    number = max([time.time_ns(), *[n + 1 for n in newest]])
+    return os.path.join(root, f"{GENERATION_PREFIX}{number:020d}-{uuid.uuid4().hex[:8]}")
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -115,7 +129,7 @@ def replace_table(df: DataFrame, root: str, schema: T.StructType,
     place for the operator to expire. An empty ``df`` still gives a readable
     generation with the fixed schema.
     """
-    target = _new_generation(root)
+    target = _new_generation(df.sparkSession, root)
     writer = _rebalanced(_conform(df, schema), partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -178,7 +192,7 @@ def read_stored_candles(spark: SparkSession, root: str) -> DataFrame:
 
 def write_lines(df: DataFrame, column: str, root: str) -> str:
     """Write one text line per row as a new generation of ``root``."""
-    target = _new_generation(root)
+    target = _new_generation(df.sparkSession, root)
     df.select(F.col(column).cast("string").alias("value")).write.mode("errorifexists").text(target)
     return target
 

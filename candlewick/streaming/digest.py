@@ -89,7 +89,7 @@ class DigestJob:
         tables.append_table(counted, f"{self.root}/responses", RESPONSES)
         touched = counted.select("snapshot_hour").distinct()
         hourly = reliable(self.hourly(spark, touched))
-        texts = digest.digest_texts(hourly, self.venue)
+        texts = digest.digest_texts(hourly, touched, self.venue)
         tables.deliver(texts.select(F.lit("snapshot_digest").alias("report"),
                                     F.col("snapshot_hour").alias("as_of_ms"), F.lit(True).alias("markdown"),
                                     fence(F.col("text"), True).alias("text")), self.outbox)

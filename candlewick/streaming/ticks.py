@@ -163,27 +163,27 @@ class TickJob:
                        self.outbox)
         store.record_evaluations(report_times, f"{self.root}/alert_runs", seq)
 
-    def leaderboard_times(self, spark: SparkSession, since_close: int | None = None) -> DataFrame:
-        """HH:59:59 times of hours holding a tick close, once the store reaches them."""
-        newest = self.daily(spark).agg(F.max("newest_close")).collect()[0][0]
-        ticks = self.ticks(spark)
-        if since_close is not None:
-            ticks = ticks.where(F.col("open_time_ms") >= F.lit(backtest.open_floor(self.daily(spark), since_close)))
-        hours = ticks.select(
+    def leaderboard_times(self, new_rows: DataFrame, seq: int) -> DataFrame:
+        """HH:59:59 times of all hours that ever held a tick close, once the store reaches them.
+
+        Each micro-batch notes the hours of its rows, so an hour that was not
+        complete at the time is still known when a later batch, after any
+        outage, makes it due. Old tick rows need not be read for that.
+        """
+        spark, notes = new_rows.sparkSession, f"{self.root}/board_hours"
+        store.record_evaluations(new_rows.select(
             ((F.floor(F.col("close_time_ms") / F.lit(times.HOUR_MS)) + 1) * F.lit(times.HOUR_MS)
-             - F.lit(times.LEADERBOARD_OFFSET_MS)).cast("long").alias("as_of_ms")).distinct()
-        return hours.where(F.col("as_of_ms") <= F.lit(int(newest)))
+             - F.lit(times.LEADERBOARD_OFFSET_MS)).cast("long").alias("as_of_ms")).distinct(), notes, seq)
+        newest = self.daily(spark).agg(F.max("newest_close")).collect()[0][0]
+        return store.read_evaluations(spark, notes).select("as_of_ms").distinct().where(
+            F.col("as_of_ms") <= F.lit(int(newest)))
 
     def deliver_leaderboard(self, new_rows: DataFrame, seq: int) -> None:
         spark = new_rows.sparkSession
         span = new_rows.agg(F.min("close_time_ms").alias("lo"), F.max("close_time_ms").alias("hi")).collect()[0]
         reach = int(span["hi"]) + ops.LEADERBOARD_LOOKBACK_S * 1000 + 1000
         done = store.read_evaluations(spark, f"{self.root}/board_runs").select("as_of_ms").distinct()
-        # Hours at or before the newest delivered one were delivered when due,
-        # unless the new rows reach them; older tick rows need not be read.
-        last_done = done.agg(F.max("as_of_ms")).collect()[0][0]
-        since = int(span["lo"]) if last_done is None else min(int(span["lo"]), int(last_done))
-        due = self.leaderboard_times(spark, since - times.HOUR_MS)
+        due = self.leaderboard_times(new_rows, seq)
         affected = due.where((F.col("as_of_ms") > F.lit(int(span["lo"]))) & (F.col("as_of_ms") <= F.lit(reach)))
         targets = reliable(affected.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct())
         if targets.isEmpty():

@@ -17,6 +17,7 @@ from candlewick.plans import backtest, digest as digest_plan, reports
 from candlewick.operators import snapshot
 from candlewick.sources import tables
 from candlewick.streaming import digest, ticks
+from conftest import table_dir
 from helpers import MILLION, T0, candle, candles_df, close_ms, kline, open_ms
 
 NAMES = ["AUSDT", "BUSDT", "CUSDT"]
@@ -140,3 +141,26 @@ def test_digest_stream_equals_batch(spark):
     assert outbox.count() == 3
     _, current = snapshot.current_snapshot(landed)
     assert sorted(map(tuple, job.current_snapshot(spark).collect())) == sorted(map(tuple, current.collect()))
+
+
+def test_streams_read_a_table_of_part_files(spark, tmp_path):
+    from candlewick.plans import jobs
+    whole = table_dir("sf0.001")
+    for name in ("candles", "kline_payloads", "futures_snapshots"):
+        spark.read.parquet(f"{whole}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.tick_ingest, jobs.hourly_snapshot_digest):
+        want, got = (sorted(map(str, job(spark, folder).collect())) for folder in (whole, str(tmp_path)))
+        assert want and got == want
+
+
+def test_leaderboard_missed_in_an_outage_is_delivered_later(spark, tmp_path):
+    """Ticks at 23:30, then none until 01:30: the report of 23:59:59 is not lost."""
+    midnight = T0
+    base = candles_df(spark, [candle("AUSDT", 400, MILLION)])
+    job = ticks.TickJob(base, str(tmp_path / "state"), alerts=False)
+    for number, close in enumerate([midnight - 30 * 60_000 - 1, midnight + 90 * 60_000 - 1, midnight + 150 * 60_000 - 1]):
+        elements = [kline(close - 179_999, close, "5.0"), kline(close + 1, close + 180_000, "1.0")]
+        batch = spark.createDataFrame([(number, "AUSDT", close + 5000, 1, json.dumps(elements))], schemas.KLINE_PAYLOADS)
+        job.process(batch, number)
+    times_due = {r["as_of_ms"] for r in job.board_view(spark).collect()}
+    assert times_due == {midnight - 1000, midnight + 2 * 3_600_000 - 1000}
