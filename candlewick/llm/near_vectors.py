@@ -24,10 +24,10 @@ COSINE = 0.95
 LEAST_RECALL = 0.99
 
 SHARD_ROWS = 1500  # wanted rows of a shard
-BLOCK = 3000  # a larger shard is searched in pairs of blocks of this size
+BLOCK = 5000  # a larger shard is searched in pairs of blocks of this size
 SAMPLE_ROWS = 20_000  # bound of the sample that cluster centres are fitted to
 MOST_CENTRES = 4096
-OVERLAP = 0.12  # a vector also joins shards whose centre is less similar by this much
+LEAST_OVERLAP = 0.01  # bound of the first overlap, also for a wanted cosine of 1
 AUDITED = 400  # bound of the vectors that are compared by brute force
 
 CANDIDATES, DEGREE, SPREAD = 40, 16, 1.2
@@ -76,15 +76,28 @@ def centres(rows: DataFrame, count: int) -> np.ndarray:
     return found
 
 
+def first_overlap(middle: np.ndarray, cosine: float) -> float:
+    """How far two vectors with this cosine lie apart along one direction, as a standard deviation."""
+    return max(float(np.sqrt((2 - 2 * cosine) / middle.shape[1])), LEAST_OVERLAP)
+
+
 def deal(rows: DataFrame, middle: np.ndarray, overlap: float) -> DataFrame:
-    """vec_id, copies, vector, shard and home (the shard is the nearest) for every shard that a vector joins."""
+    """vec_id, copies, vector, shard and home (the shard is the nearest) for every shard that a vector joins.
+
+    A vector joins its nearest centre's shard and those whose border with it is
+    at most ``overlap`` away. That distance, unlike a difference of cosines,
+    means the same however close the centres lie, so more centres do not by
+    themselves copy a vector to more shards.
+    """
     sent = rows.sparkSession.sparkContext.broadcast(middle)
 
     def assign(batches):
-        for batch in batches:
-            likeness = _matrix(batch.column("vector")) @ sent.value.T
+        centre = sent.value
+        for batch in (b.slice(start, 1024) for b in batches for start in range(0, b.num_rows, 1024)):
+            likeness = _matrix(batch.column("vector")) @ centre.T
             nearest = likeness.argmax(axis=1)
-            row, shard = np.nonzero(likeness >= likeness.max(axis=1, keepdims=True) - overlap)
+            apart = np.sqrt(np.maximum(2 - 2 * centre[nearest] @ centre.T, 0))
+            row, shard = np.nonzero(likeness.max(axis=1, keepdims=True) - likeness <= overlap * apart)
             chosen = batch.take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
                 [*chosen.columns, pa.array(shard.astype(np.int32)), pa.array(shard == nearest[row])],
@@ -268,10 +281,11 @@ def near_copies(vectors: DataFrame, cosine: float = COSINE, least_recall: float
     rows = reliable(usable(vectors))
     count = rows.count()
     if count:
-        middle, overlap = centres(rows, count), OVERLAP
+        middle = centres(rows, count)
+        overlap = first_overlap(middle, cosine)
         found = find_links(rows, middle, overlap, cosine)
-        while overlap < 2 and recall(rows, found, count, cosine) < least_recall:
-            overlap *= 2  # at 2 every vector is in every shard
+        while overlap < 1 and recall(rows, found, count, cosine) < least_recall:
+            overlap *= 2  # at 1 every vector is in every shard
             found = find_links(rows, middle, overlap, cosine)
         links = found.groupBy(F.col("vec_id").alias("node")).agg(F.sum("links").alias("links"))
         joined = groups.components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
