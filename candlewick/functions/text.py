@@ -17,8 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Beyond this magnitude the rounded value no longer fits a BIGINT at four
-# decimals; such numbers are whole and print through format_string.
+# decimals. The whole part and the fraction, a few binary digits, are then
+# rounded apart.
 _EXACT_LIMIT = 1e14
+# From here on the whole part does not fit a BIGINT either; such numbers are
+# whole and print through format_string.
+_LONG_LIMIT = 2.0 ** 63
 # Veltkamp splitting constant for doubles: 2^27 + 1.
 _SPLITTER = 134217729.0
 
@@ -64,7 +68,8 @@ def with_fixed(df: DataFrame, specs: dict[str, tuple[str | Column, int, int]]) -
         return frame.select("*", *added)
 
     out = step(df, lambda n, t: [(t["v"], _col(specs[n][0]).cast("double"))])
-    out = step(out, lambda n, t: [(t["ax"], F.abs(F.col(t["v"])))])
+    out = step(out, lambda n, t: [
+        (t["ax"], F.when(F.abs(F.col(t["v"])) < F.lit(_EXACT_LIMIT), F.abs(F.col(t["v"]))).otherwise(F.lit(0.0)))])
     out = step(out, lambda n, t: [(t["c"], F.lit(_SPLITTER) * F.col(t["ax"])),
                                   (t["p"], F.col(t["ax"]) * F.lit(float(10 ** specs[n][2])))])
     out = step(out, lambda n, t: [(t["hi"], F.col(t["c"]) - (F.col(t["c"]) - F.col(t["ax"]))),
@@ -94,7 +99,8 @@ def with_fixed(df: DataFrame, specs: dict[str, tuple[str | Column, int, int]]) -
 
     def render(n, t):
         _, width, decimals = specs[n]
-        v, ax, u = F.col(t["v"]), F.col(t["ax"]), F.col(t["u"])
+        v, u = F.col(t["v"]), F.col(t["u"])
+        ax = F.abs(v)
         if decimals:
             base = 10 ** decimals
             # Decimal division by a power of ten is exact, unlike a double one.
@@ -103,12 +109,21 @@ def with_fixed(df: DataFrame, specs: dict[str, tuple[str | Column, int, int]]) -
                             F.lpad(F.pmod(u, F.lit(base)).cast("string"), decimals, "0"))
         else:
             body = u.cast("string")
+        large = F.rint(ax).cast("long").cast("string")
+        large_whole = ax.cast("long")
+        large_part = F.rint((ax - large_whole.cast("double")) * F.lit(float(10 ** decimals))).cast("long")
+        if decimals:
+            carried = large_whole + F.when(large_part == 10 ** decimals, 1).otherwise(0)
+            large = F.concat(carried.cast("string"), F.lit("."),
+                             F.lpad(F.pmod(large_part, F.lit(10 ** decimals)).cast("string"), decimals, "0"))
+        sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
         digits = (F.when(v.isNull(), F.lit("null"))
                   .when(F.isnan(v), F.lit("nan"))
                   .when(v == F.lit(float("inf")), F.lit("inf"))
                   .when(v == F.lit(float("-inf")), F.lit("-inf"))
-                  .when(ax >= F.lit(_EXACT_LIMIT), F.format_string(f"%.{decimals}f", v))
-                  .otherwise(F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), body)))
+                  .when(ax >= F.lit(_LONG_LIMIT), F.format_string(f"%.{decimals}f", v))
+                  .when(ax >= F.lit(_EXACT_LIMIT), F.concat(sign, large))
+                  .otherwise(F.concat(sign, body)))
         return [(n, pad_left(digits, width))]
 
     out = step(out, render)

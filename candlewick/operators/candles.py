@@ -63,7 +63,7 @@ def in_window(candles: DataFrame, as_of_ms: int, lookback_s: int) -> DataFrame:
     out = candles.where(F.col("close_time_ms") >= F.lit(lo))
     if "close_date" in candles.columns:
         # Partition pruning on stored tables; the close-time test stays exact.
-        out = out.where(F.col("close_date") >= F.to_date(F.timestamp_seconds(F.lit(lo // 1000))))
+        out = out.where(F.col("close_date") >= F.date_from_unix_date(F.lit(lo // 86_400_000)))
     return out
 
 
@@ -144,19 +144,26 @@ def volume_sum(candles: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("volume").alias("sum_volume")))
 
 
-def latest_close_agg() -> list[Column]:
-    """Aggregates giving the close of the row with the greatest close time.
+def per_close_time(candles: DataFrame) -> DataFrame:
+    """``name, close_time_ms, volume, close, n``: one row per name and close time.
 
-    Ties on close time take the greatest non-null close: struct ordering
-    compares close time first and ranks a NULL close below any number.
+    Volumes are summed, rows counted, and of several closes the greatest
+    non-null one is kept. With one close per close time, a name's newest close
+    is a plain ``max_by``, which aggregates by hash, and the copies of a
+    symbol stored many times are gone before its rows meet in one task.
     """
-    newest = F.max(F.struct(F.col("close_time_ms").alias("t"), F.col("close").alias("c")))
-    return [newest.getField("t").alias("close_time_ms"), newest.getField("c").alias("close")]
+    return candles.groupBy("name", "close_time_ms").agg(
+        F.sum("volume").alias("volume"), F.max("close").alias("close"), F.count(F.lit(1)).alias("n"))
 
 
 def latest_close(candles: DataFrame) -> DataFrame:
-    """``(name, close_time_ms, close)``: arg-max of close time per name."""
-    return candles.groupBy("name").agg(*latest_close_agg())
+    """``(name, close_time_ms, close)``: the close of the row with the greatest close time per name.
+
+    Ties on close time take the greatest non-null close.
+    """
+    return per_close_time(candles).groupBy("name").agg(
+        F.max_by("close", "close_time_ms").alias("close"), F.max("close_time_ms").alias("close_time_ms")).select(
+        "name", "close_time_ms", "close")
 
 
 def rank_rows(df: DataFrame, order: list[Column], n: int | None,
@@ -180,16 +187,14 @@ def rank_rows(df: DataFrame, order: list[Column], n: int | None,
 def candle_dedup(candles: DataFrame) -> DataFrame:
     """One row per (name, open_time_ms): the copy with the smallest id.
 
-    Candles stored twice carry identical values under a new id; keeping the
-    arg-min id is a plain aggregate (partial aggregation per task, so a
-    heavily repeated symbol never gathers its copies in one place).
+    Candles stored twice carry identical values under a new id. Ids are
+    unique, so all columns come from the same copy. Partial aggregation per
+    task keeps a heavily repeated symbol from gathering its copies in one place.
     """
     cols = [c for c in candles.columns if c not in ("id", "name", "open_time_ms")]
-    first = F.min(F.struct(F.col("id"), *[F.col(c) for c in cols])).alias("_first")
     return (candles.where(F.col("open_time_ms").isNotNull())
-            .groupBy("name", "open_time_ms").agg(first)
-            .select(F.col("_first.id").alias("id"), "name", "open_time_ms",
-                    *[F.col(f"_first.{c}").alias(c) for c in cols]))
+            .groupBy("name", "open_time_ms").agg(F.min("id").alias("id"), *[F.min_by(c, "id").alias(c) for c in cols])
+            .select("id", "name", "open_time_ms", *cols))
 
 
 RESAMPLED_MS = (900_000, 3_600_000, 86_400_000)

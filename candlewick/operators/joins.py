@@ -6,65 +6,53 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from candlewick.session import reliable
 
-# Largest key set that is shipped to every task. Key sets here have one row
-# per symbol (or per report time), so this holds far more than any venue
-# lists; a larger side falls back to a shuffle join planned by AQE.
+# Most rows that are shipped to every task. The sides joined here have one row
+# per symbol, so this holds far more than any venue lists; the planner chooses
+# the join for a larger side.
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
-    """Collect ``df`` if it has at most ``max_rows`` rows, else return None."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
 def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A broadcast copy of ``df`` when its row count is within ``max_rows``.
+    """``df``, computed once, and marked for broadcast when it has at most ``max_rows`` rows.
 
-    At most ``max_rows + 1`` rows are materialised once (checkpointed in the
-    shared folder, so the join neither recomputes them nor loses them with an
-    executor) and counted. Within the bound the join that uses them needs no
-    shuffle of the large side; beyond it the original ``df`` is returned and
-    the planner (with AQE) chooses a shuffle join.
+    The rows are checkpointed in the shared folder, so the join neither
+    recomputes them nor loses them with an executor.
     """
-    head = reliable(df.limit(max_rows + 1))
-    if head.count() > max_rows:
-        return df
+    rows = reliable(df)
     # Fresh column identities: the caller usually joins this back to the
     # frame it was derived from.
-    return F.broadcast(head.select([F.col(c).alias(c) for c in head.columns]))
+    side = rows.select([F.col(c).alias(c) for c in rows.columns])
+    return F.broadcast(side) if rows.count() <= max_rows else side
 
 
 @dataclass
 class KeySet:
-    """A set of values of one column, resolved once and reused by filters.
-
-    ``values`` is set when the set was small enough to collect; otherwise
-    ``frame`` holds the distinct keys (column ``_key``) for a join.
-    """
+    """The distinct values of one column, computed once and reused by filters."""
 
-    values: list | None
-    frame: DataFrame
+    frame: DataFrame  # column ``_key``
+    lowest: int | None
+    highest: int | None
 
     @classmethod
-    def of(cls, keys: DataFrame, column: str, max_keys: int = MAX_BROADCAST_ROWS) -> "KeySet":
-        distinct = keys.select(F.col(column).alias("_key")).distinct()
-        rows = bounded_rows(distinct, max_keys)
-        if rows is None:
-            return cls(None, distinct)
-        values = [r["_key"] for r in rows if r["_key"] is not None]
-        return cls(values, distinct)
+    def of(cls, keys: DataFrame, column: str) -> "KeySet":
+        distinct = keys.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+        frame = broadcast_if_bounded(distinct)
+        span = frame.agg(F.min("_key"), F.max("_key")).first()
+        return cls(frame, span[0], span[1])
 
     def filter(self, df: DataFrame, column: str, keep: bool) -> DataFrame:
-        """Semi (``keep``) or anti join of ``df`` on ``column``.
+        """Rows whose ``column`` is in the set (``keep``) or is another value; NULL is neither.
 
-        A collected set becomes an IN list, which Parquet uses to skip row
-        groups; a large one is joined.
+        The set's range is also a plain filter, with which the Parquet scan
+        skips row groups.
         """
-        if self.values is not None:
-            test = F.col(column).isin(self.values) if self.values else F.lit(False)
-            return df.where(test if keep else ~test)
-        how = "left_semi" if keep else "left_anti"
-        return df.join(self.frame, df[column] == self.frame["_key"], how)
+        same = F.col(column) == F.col("_key")
+        if not keep:
+            return df.where(F.col(column).isNotNull()).join(self.frame, same, "left_anti")
+        if self.lowest is None:
+            return df.where(F.lit(False))
+        inside = (F.col(column) >= F.lit(self.lowest)) & (F.col(column) <= F.lit(self.highest))
+        return df.where(inside).join(self.frame, same, "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.operators.candles import rank_rows
-from candlewick.sources.payloads import perpetual_elements, snapshot_responses
+from candlewick.sources.payloads import newest_readable, perpetual_elements, snapshot_responses
 
 HOUR_MS = 3_600_000
 
@@ -75,8 +75,7 @@ def hourly_snapshots(futures_snapshots: DataFrame) -> DataFrame:
 
 def newest_snapshot_hour(futures_snapshots: DataFrame) -> int | None:
     """Start of the newest hour that has a decodable response."""
-    row = snapshot_responses(futures_snapshots).agg(F.max("fetched_ms").alias("m")).collect()[0]
-    return None if row["m"] is None else int(row["m"]) // HOUR_MS * HOUR_MS
+    return newest_readable(futures_snapshots, snapshot_responses, HOUR_MS)
 
 
 def current_snapshot(futures_snapshots: DataFrame) -> tuple[int | None, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions.columns import int_pow
-from candlewick.sources.payloads import decode_symbols, listing_responses
+from candlewick.sources.payloads import decode_symbols, listing_responses, newest_readable
 
 # Quote asset of the symbols the kline jobs fetch; the test is a plain,
 # case-sensitive suffix match with no check of status or contract type.
@@ -39,8 +39,7 @@ def symbol_count(exchange_info: DataFrame, quote: str = QUOTE) -> DataFrame:
 
 def newest_listing_day(exchange_info: DataFrame) -> int | None:
     """Start (epoch ms) of the UTC day of the newest decodable listing."""
-    row = listing_responses(exchange_info).agg(F.max("fetched_ms").alias("m")).collect()[0]
-    return None if row["m"] is None else int(row["m"]) // DAY_MS * DAY_MS
+    return newest_readable(exchange_info, listing_responses, DAY_MS)
 
 
 def symbol_universe(exchange_info: DataFrame, quote: str = QUOTE) -> DataFrame:

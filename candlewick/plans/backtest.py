@@ -64,12 +64,11 @@ def leaderboard_at(candles: DataFrame, report_times: DataFrame,
         # reaches the Parquet scan.
         rows = rows.where((F.col("close_time_ms") >= F.lit(ops.window_start_ms(int(span["lo"]), lookback_s)))
                           & (F.col("close_time_ms") < F.lit(int(span["hi"]))))
-    rows = rows.select(
-        "name", "close_time_ms", "close", "volume",
-        F.floor(F.col("close_time_ms") / F.lit(HOUR_MS)).cast("long").alias("h"))
-    hourly = rows.groupBy("name", "h").agg(
-        F.sum("volume").alias("v"), F.count(F.lit(1)).alias("cnt"),
-        F.max(F.struct(F.col("close_time_ms").alias("t"), F.col("close").alias("c"))).alias("last"))
+    moments = ops.per_close_time(rows).withColumn(
+        "h", F.floor(F.col("close_time_ms") / F.lit(HOUR_MS)).cast("long"))
+    summed = [F.sum("volume").alias("volume"), F.max_by("close", "close_time_ms").alias("close"),
+              F.max("close_time_ms").alias("close_time_ms")]
+    hourly = moments.groupBy("name", "h").agg(*summed)
 
     # Hour h covers [h * HOUR, (h + 1) * HOUR); the hours from first_full to
     # last_full lie wholly inside [lo, as_of_ms).
@@ -79,7 +78,8 @@ def leaderboard_at(candles: DataFrame, report_times: DataFrame,
              .withColumn("last_full", (F.floor(F.col("as_of_ms") / F.lit(HOUR_MS)) - 1).cast("long")))
     interior_hours = times.where(F.col("first_full") <= F.col("last_full")).select(
         "as_of_ms", F.explode(F.sequence("first_full", "last_full")).alias("h"))
-    interior = interior_hours.join(hourly, "h").select("as_of_ms", "name", "v", "cnt", "last")
+    interior = interior_hours.join(hourly, "h").select(
+        "as_of_ms", "name", "volume", "close", "close_time_ms")
 
     # Hours cut by either window edge: the hour holding lo (when lo is not
     # on an hour boundary) and the hour holding as_of_ms - 1.
@@ -88,17 +88,12 @@ def leaderboard_at(candles: DataFrame, report_times: DataFrame,
     edges = (times.select("as_of_ms", "lo", "first_full", "last_full",
                           F.explode(F.array_distinct(F.array(edge_lo, edge_hi))).alias("h"))
              .where((F.col("h") < F.col("first_full")) | (F.col("h") > F.col("last_full"))))
-    partial = (edges.join(rows, "h")
+    partial = (edges.join(moments, "h")
                .where((F.col("close_time_ms") >= F.col("lo")) & (F.col("close_time_ms") < F.col("as_of_ms")))
-               .groupBy("as_of_ms", "name")
-               .agg(F.sum("volume").alias("v"), F.count(F.lit(1)).alias("cnt"),
-                    F.max(F.struct(F.col("close_time_ms").alias("t"), F.col("close").alias("c"))).alias("last")))
-
-    totals = (interior.unionByName(partial)
-              .groupBy("as_of_ms", "name")
-              .agg(F.sum("v").alias("sum_volume"), F.sum("cnt").alias("cnt"), F.max("last").alias("last"))
-              .where(F.col("cnt") > 0)
-              .select("as_of_ms", "name", "sum_volume", F.col("last.c").alias("close")))
+               .groupBy("as_of_ms", "name").agg(*summed))
+
+    totals = interior.unionByName(partial).groupBy("as_of_ms", "name").agg(*summed).select(
+        "as_of_ms", "name", F.col("volume").alias("sum_volume"), "close")
     ranked = ops.rank_rows(totals, [F.col("sum_volume").desc(), F.col("name").asc()], n, ["as_of_ms"])
     return ranked.select("as_of_ms", "rank", "name", "sum_volume", "close")
 
@@ -145,19 +140,18 @@ def candidate_pairs(distinct: DataFrame, intervals: DataFrame, report_times: Dat
     """``(as_of_ms, name, open_time_ms, volume, copies)``: candidates at each time.
 
     A row is a candidate at t when it closed before t and its open time is
-    latest at t. Report times are bucketed by day so the interval join is an
-    equi-join on the bucket plus a range test.
+    latest at t. Report times first meet the intervals of open times, hour by
+    hour; that is one row per open time and not per candle. The candles then
+    join on their open time.
     """
-    rows = distinct.join(intervals, "open_time_ms")
-    lower = F.greatest(F.col("a"), F.col("close_time_ms"))
     upper = F.least(F.col("b"), F.lit(int(last_time)))
-    spans = rows.where(lower < upper).select(
-        "name", "open_time_ms", "volume", "copies", lower.alias("lower"), upper.alias("upper"),
-        F.explode(F.sequence(F.floor((lower + 1) / F.lit(DAY_MS)).cast("long"),
-                             F.floor(upper / F.lit(DAY_MS)).cast("long"))).alias("day"))
-    times = report_times.select("as_of_ms", F.floor(F.col("as_of_ms") / F.lit(DAY_MS)).cast("long").alias("day"))
-    return (spans.join(times, "day")
-            .where((F.col("as_of_ms") > F.col("lower")) & (F.col("as_of_ms") <= F.col("upper")))
+    hours = intervals.where(F.col("a") < upper).select(
+        "open_time_ms", "a", "b", F.explode(F.sequence(F.floor((F.col("a") + 1) / F.lit(HOUR_MS)).cast("long"),
+                                                       F.floor(upper / F.lit(HOUR_MS)).cast("long"))).alias("hour"))
+    times = report_times.select("as_of_ms", F.floor(F.col("as_of_ms") / F.lit(HOUR_MS)).cast("long").alias("hour"))
+    latest = hours.join(times, "hour").where(
+        (F.col("as_of_ms") > F.col("a")) & (F.col("as_of_ms") <= F.col("b"))).select("open_time_ms", "as_of_ms")
+    return (distinct.join(latest, "open_time_ms").where(F.col("close_time_ms") < F.col("as_of_ms"))
             .select("as_of_ms", "name", "open_time_ms", "volume", "copies"))
 
 
@@ -239,9 +233,8 @@ def baselines_at(distinct: DataFrame, intervals: DataFrame, wanted: DataFrame,
     """Baselines ``(as_of_ms, name, n, avg_vol, stddev_vol)`` for ``wanted`` pairs.
 
     ``wanted`` lists ``(as_of_ms, name)``. A row belongs to the chunk of its
-    close time and, when its close lies within one lookback of the next
-    chunk, to that chunk too, so every report time finds its whole window in
-    its own chunk.
+    close time and to all chunks that begin within one lookback after it, so
+    every report time finds its whole window in its own chunk.
     """
     reach_ms = int(lookback_s) * 1000 + 1000
     marked = distinct.join(intervals, "open_time_ms", "left").groupBy(
@@ -250,19 +243,16 @@ def baselines_at(distinct: DataFrame, intervals: DataFrame, wanted: DataFrame,
         .withColumn("excl_n", F.size("excl_a"))
     day = F.floor(F.col("close_time_ms") / F.lit(CHUNK_MS)).cast("long")
     next_day = F.floor((F.col("close_time_ms") + F.lit(reach_ms)) / F.lit(CHUNK_MS)).cast("long")
-    chunked = marked.withColumn("chunk", F.explode(F.array_distinct(F.array(day, next_day))))
+    chunked = marked.withColumn("chunk", F.explode(F.sequence(day, next_day)))
     # Fresh aliases: ``wanted`` usually derives from the same rows, and the
     # two cogrouped sides must not share column identities.
     need = wanted.select(F.col("as_of_ms").alias("as_of_ms"), F.col("name").alias("name"),
                          F.floor(F.col("as_of_ms") / F.lit(CHUNK_MS)).cast("long").alias("chunk"))
     # The pandas stage is CPU-heavy for its few bytes, so both sides are hash
     # partitioned explicitly: adaptive coalescing (sized by bytes) would
-    # otherwise squeeze the whole stage into one task. The count follows the
-    # configured shuffle partitions, capped at four tasks per core. The
-    # cogroup reuses this partitioning without another exchange.
-    spark = distinct.sparkSession
-    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                4 * spark.sparkContext.defaultParallelism)
+    # otherwise squeeze the whole stage into one task. The cogroup reuses this
+    # partitioning without another exchange.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (chunked.repartition(parts, "name", "chunk").groupBy("name", "chunk")
             .cogroup(need.repartition(parts, "name", "chunk").groupBy("name", "chunk"))
             .applyInPandas(_chunk_baselines(int(lookback_s)), BASELINE_SCHEMA))
@@ -323,7 +313,7 @@ def rows_for_times_after(candles: DataFrame, first_time: int,
     which may stay in the shared latest set: those values are collected (one
     per name) and the old rows at them kept. Each name's running maximum is
     then exact for every time after B, so every later report is unchanged.
-    The close-time range and the IN list of old open times both reach the
+    The close-time range and the range of the old open times both reach the
     Parquet scan.
     """
     bound = ops.window_start_ms(first_time, lookback_s)

@@ -29,7 +29,7 @@ def typed_closed_elements(kline_payloads: DataFrame, candle_limit: int | None =
     wanted = kline_payloads
     if candle_limit is not None:
         wanted = wanted.where(F.col("candle_limit") == F.lit(int(candle_limit)))
-    elements = klines.closed_elements(payloads.decode_klines(payloads.spread(wanted)), candle_limit)
+    elements = klines.closed_elements(payloads.decode_klines(wanted), candle_limit)
     if keep_last is not None:
         elements = klines.keep_last_closed(elements, keep_last)
     typed = klines.project_candle(elements, keep=["response_id", "pos", "fetched_ms"])

@@ -18,6 +18,7 @@ from candlewick.functions import columns as fn
 from candlewick.functions.text import fence
 from candlewick.operators import candles as ops
 from candlewick.operators import klines, snapshot, symbols
+from candlewick.operators.joins import broadcast_if_bounded
 from candlewick.plans import backtest, digest, ingest, render, reports, times
 from candlewick.session import new_run_dir, reliable
 from candlewick.sources import payloads, tables
@@ -102,8 +103,7 @@ def join_latest_close(spark: SparkSession, base_dir: str) -> DataFrame:
     as_of = _leaderboard_time(candles)
     window = ops.trailing_window(candles, as_of, ops.LEADERBOARD_LOOKBACK_S)
     # As in the leaderboard, a name's newest row before as_of lies in its window.
-    closes = window.groupBy("name").agg(*ops.latest_close_agg()).select(
-        "name", F.col("close").alias("latest_close"))
+    closes = broadcast_if_bounded(ops.latest_close(window).select("name", F.col("close").alias("latest_close")))
     return (window.join(closes, "name", "inner")
             .select("id", "name", "open_time_ms", "volume", "latest_close"))
 
@@ -492,6 +492,14 @@ def report_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_outbox(spark, root)
 
 
+def outbox_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the outbox log to the last message of each report and report time; return the compacted outbox."""
+    root = new_run_dir(spark, "outbox_compaction") + "/outbox"
+    log = tables.read_outbox_log(spark, base_dir)
+    tables.compact_outbox(log, root)
+    return tables.outbox_messages(log, root)
+
+
 # --------------------------------------------------------------- backtests
 
 def spike_backtest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,11 +70,8 @@ def volume_by_name(candles: DataFrame, as_of_ms: int,
     Output: ``(name, sum_volume, close, n)``.
     """
     window = ops.trailing_window(candles, as_of_ms, lookback_s)
-    return (window.groupBy("name")
-            .agg(F.sum("volume").alias("sum_volume"),
-                 *ops.latest_close_agg(),
-                 F.count(F.lit(1)).alias("n"))
-            .select("name", "sum_volume", "close", "n"))
+    return ops.per_close_time(window).groupBy("name").agg(
+        F.sum("volume").alias("sum_volume"), F.max_by("close", "close_time_ms").alias("close"), F.sum("n").alias("n"))
 
 
 def top_volume(candles: DataFrame, as_of_ms: int, lookback_s: int = ops.LEADERBOARD_LOOKBACK_S,

@@ -111,6 +111,16 @@ OUTBOX = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+# The append-only outbox as landed: one row per write.
+OUTBOX_WRITES = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("report", T.StringType()),
+    T.StructField("as_of_ms", T.LongType()),
+    T.StructField("written_ms", T.LongType()),
+    T.StructField("markdown", T.BooleanType()),
+    T.StructField("text", T.StringType()),
+])
+
 
 def empty_frame(spark, schema: T.StructType | str):
     """A DataFrame with no rows under ``schema``, planned on the JVM alone."""

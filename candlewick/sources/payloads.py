@@ -7,26 +7,38 @@ rows; decoding never raises. JSON keys match exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick import schemas
 
 KLINE_COLUMNS = ["response_id", "symbol", "fetched_ms", "candle_limit"]
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Spread landed responses over the cores before JSON decoding.
+def whole_json(schema: T.DataType) -> Column:
+    """The ``payload`` under ``schema``, NULL unless all of its text is one JSON value of that kind.
 
-    Decoding is CPU-bound per byte, and a small landing (one file of one
-    row group) reads as a single partition. Only then is it repartitioned
-    to the default parallelism; a large landing already has a split per
-    core and is left alone, adding no shuffle.
+    The parser stops after the first value; as a field of an object around
+    it, a payload with more text behind the value is broken JSON.
     """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores)
+    around = F.concat(F.lit('{"body":'), F.col("payload"), F.lit("}"))
+    return F.from_json(around, T.StructType([T.StructField("body", schema)])).getField("body")
+
+
+def newest_readable(responses: DataFrame, readable, span_ms: int) -> int | None:
+    """Start of the newest hour or day (``span_ms``) with a response that ``readable`` keeps.
+
+    Only the newest span is decoded; older ones follow while none of its
+    responses can be read.
+    """
+    older = responses
+    while (newest := older.agg(F.max("fetched_ms")).first()[0]) is not None:
+        start = newest // span_ms * span_ms
+        if not readable(older.where(F.col("fetched_ms") >= F.lit(start))).isEmpty():
+            return start
+        older = responses.where(F.col("fetched_ms") < F.lit(start))
+    return None
 
 
 def decode_klines(payloads: DataFrame) -> DataFrame:
@@ -37,15 +49,15 @@ def decode_klines(payloads: DataFrame) -> DataFrame:
     text), ``pos`` is 0-based and ``size`` counts the response's elements. The
     symbol is the one requested, never read from the payload.
     """
-    body = F.from_json(F.col("payload"), schemas.KLINE_BODY)
-    decoded = payloads.select(*KLINE_COLUMNS, body.alias("_body")).where(F.col("_body").isNotNull())
+    decoded = payloads.select(*KLINE_COLUMNS, whole_json(schemas.KLINE_BODY).alias("_body")) \
+        .where(F.forall("_body", lambda element: element.isNotNull()))
     return decoded.select(*KLINE_COLUMNS, F.size("_body").alias("size"),
                           F.posexplode("_body").alias("pos", "slots")) \
         .select(*KLINE_COLUMNS, "pos", "size", "slots")
 
 
 def symbols_array() -> F.Column:
-    return F.from_json(F.col("payload"), schemas.SYMBOLS_BODY).getField("symbols")
+    return whole_json(schemas.SYMBOLS_BODY).getField("symbols")
 
 
 def listing_responses(exchange_info: DataFrame) -> DataFrame:
@@ -67,9 +79,13 @@ def decode_symbols(exchange_info: DataFrame) -> DataFrame:
 def snapshot_responses(futures_snapshots: DataFrame) -> DataFrame:
     """Futures-list responses with a ``result`` array (``success`` unchecked).
 
-    Output: ``response_id, fetched_ms, result``.
+    Output: ``response_id, fetched_ms, result``. An element that is no object
+    has only NULL fields; the response is then decoded element by element.
     """
-    result = F.from_json(F.col("payload"), schemas.SNAPSHOT_BODY).getField("result")
+    element = schemas.SNAPSHOT_BODY["result"].dataType.elementType
+    texts = whole_json(T.StructType([T.StructField("result", T.ArrayType(T.StringType()))])).getField("result")
+    result = F.coalesce(whole_json(schemas.SNAPSHOT_BODY).getField("result"),
+                        F.transform(texts, lambda text: F.from_json(text, element)))
     return (futures_snapshots.select("response_id", "fetched_ms", result.alias("result"))
             .where(F.col("result").isNotNull()))
 

@@ -27,6 +27,7 @@ LANDED_SCHEMAS = {
     "kline_payloads": schemas.KLINE_PAYLOADS,
     "exchange_info": schemas.EXCHANGE_INFO,
     "futures_snapshots": schemas.FUTURES_SNAPSHOTS,
+    "outbox_log": schemas.OUTBOX_WRITES,
 }
 
 GENERATION_PREFIX = "generation="
@@ -71,6 +72,10 @@ def read_futures_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_landed(spark, base_dir, "futures_snapshots")
 
 
+def read_outbox_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_landed(spark, base_dir, "outbox_log")
+
+
 # ---------------------------------------------------------------- generations
 
 def _fs(spark: SparkSession, path: str):
@@ -165,8 +170,7 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
 def with_close_date(candles: DataFrame) -> DataFrame:
     """Add the ``close_date`` partition column (UTC date of the close time)."""
     return candles.withColumn(
-        "close_date",
-        F.to_date(F.timestamp_seconds(F.floor(F.col("close_time_ms") / 1000))))
+        "close_date", F.date_from_unix_date(F.floor(F.col("close_time_ms") / 86_400_000).cast("int")))
 
 
 STORED_CANDLE_TABLE = T.StructType(schemas.CANDLE_FIELDS + [
@@ -210,13 +214,21 @@ OUTBOX_LOG = T.StructType(schemas.OUTBOX.fields + [
     T.StructField("delivery_seq", T.LongType())])
 
 
+def next_number(*logs: DataFrame) -> int:
+    """A number above all in the one column of each log, even where the clock went back."""
+    stored = [log.agg(F.max(log.columns[0])).first()[0] for log in logs]
+    return max([time.time_ns(), *[n + 1 for n in stored if n is not None]])
+
+
 def deliver(messages: DataFrame, root: str) -> None:
     """Append messages ``(report, as_of_ms, markdown, text)`` to the outbox log.
 
     Every delivery carries a sequence number that grows with each call, so a
     retried report time supersedes its earlier message in ``read_outbox``.
     """
-    seq = time.time_ns()
+    spark = messages.sparkSession
+    fs, hroot = _fs(spark, root)
+    seq = next_number(*[spark.read.schema(OUTBOX_LOG).parquet(root).select("delivery_seq")] if fs.exists(hroot) else [])
     log = _conform(messages, schemas.OUTBOX).withColumn("delivery_seq", F.lit(seq))
     log.write.mode("append").partitionBy("report").parquet(root)
 
@@ -231,3 +243,26 @@ def read_outbox(spark: SparkSession, root: str) -> DataFrame:
     return (log.withColumn("_rank", F.row_number().over(latest))
             .where(F.col("_rank") == 1)
             .select(*schemas.OUTBOX.fieldNames()))
+
+
+def outbox_messages(log: DataFrame, root: str) -> DataFrame:
+    """The last message of each report and report time: those compacted under ``root`` and later ones of ``log``.
+
+    The newest message of all is always kept, so the greatest ``message_id``
+    of the compacted ones tells which part of the log they cover. A message
+    written while a compaction runs, or after it, is still read from the log.
+    """
+    compacted = read_table(log.sparkSession, root, schemas.OUTBOX_WRITES)
+    covered = compacted.agg(F.max("message_id")).first()[0]
+    every = log if covered is None else compacted.unionByName(log.where(F.col("message_id") > F.lit(covered)))
+    last = every.groupBy("report", "as_of_ms").agg(F.max("message_id").alias("last")).select("last")
+    return every.join(last, F.col("message_id") == F.col("last"), "left_semi")
+
+
+def compact_outbox(log: DataFrame, root: str) -> str:
+    """Store the outbox's current messages as a new generation of ``root``.
+
+    Readers switch to it once it is complete, so an interrupted run changes
+    nothing. Files of the log that it covers may then be expired.
+    """
+    return replace_table(outbox_messages(log, root), root, schemas.OUTBOX_WRITES)

@@ -21,7 +21,6 @@ old and the reports it affects are recomputed.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,7 @@ from candlewick import schemas
 from candlewick.functions.text import fence
 from candlewick.operators import candles as ops
 from candlewick.operators import klines
-from candlewick.plans import backtest, ingest, render, reports, times
+from candlewick.plans import backtest, ingest, render, times
 from candlewick.sources import tables
 from candlewick.streaming import store
 from candlewick.session import reliable
@@ -45,11 +44,6 @@ ALERTS = T.StructType([
     T.StructField("volume", T.DoubleType()),
     T.StructField("avg_vol", T.DoubleType()),
 ])
-# Up to this many report times in one micro-batch are evaluated one by one
-# with the single-time plans (pushed-down scans, broadcast key sets); more,
-# as after a late candle or a catch-up, go through the multi-time plans.
-FEW_TIMES = 4
-
 BOARD = T.StructType([
     T.StructField("as_of_ms", T.LongType()),
     T.StructField("rank", T.IntegerType()),
@@ -153,7 +147,7 @@ class TickJob:
                         .distinct().where(F.col("as_of_ms") > F.lit(int(oldest))))
         report_times = reliable(report_times)
         every = self.store(spark)
-        alerts = reliable(_spikes(every, report_times, self.daily(spark)))
+        alerts = reliable(backtest.spikes_at(every, report_times, daily=self.daily(spark)))
         store.append_versions(alerts, f"{self.root}/alerts", ALERTS, seq)
         lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
         texts = render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
@@ -191,7 +185,7 @@ class TickJob:
         first = targets.agg(F.min("as_of_ms")).collect()[0][0]
         floor = backtest.open_floor(self.daily(spark), ops.window_start_ms(int(first), ops.LEADERBOARD_LOOKBACK_S))
         window_rows = self.store(spark).where(F.col("open_time_ms") >= F.lit(floor))
-        board = reliable(_leaderboard(window_rows, targets))
+        board = reliable(backtest.leaderboard_at(window_rows, targets))
         store.append_versions(board, f"{self.root}/board", BOARD, seq)
         lines = render.with_top_volume_line(board).select("as_of_ms", "rank", "line")
         texts = render.assemble(lines, targets, ["as_of_ms"], ["rank"],
@@ -206,7 +200,9 @@ class TickJob:
         new_rows = self.ingest(batch.where(F.col("candle_limit") == F.lit(klines.TICK_LIMIT)), batch_id)
         if new_rows is None:
             return
-        seq = time.time_ns()
+        spark = new_rows.sparkSession
+        seq = tables.next_number(*[store.read_evaluations(spark, f"{self.root}/{runs}").select("seq")
+                                   for runs in ("alert_runs", "board_runs")])
         if self.alerts:
             self.deliver_spikes(new_rows, seq)
         if self.leaderboard:
@@ -223,40 +219,6 @@ class TickJob:
         return store.latest_versions(spark, f"{self.root}/board", BOARD, runs)
 
 
-def _few(report_times: DataFrame) -> list[int] | None:
-    rows = report_times.limit(FEW_TIMES + 1).collect()
-    return [int(r["as_of_ms"]) for r in rows] if len(rows) <= FEW_TIMES else None
-
-
-def _spikes(candles: DataFrame, report_times: DataFrame, daily: DataFrame) -> DataFrame:
-    few = _few(report_times)
-    if few is None:
-        return backtest.spikes_at(candles, report_times, daily=daily)
-    spark = candles.sparkSession
-    out = schemas.empty_frame(spark, ALERTS)
-    if not few:
-        return out
-    # The rows these report times can see: the recent window plus the old
-    # rows at each name's newest open time before it (from the daily summary).
-    visible = reliable(backtest.rows_for_times_after(candles, min(few), daily=daily))
-    for t in few:
-        out = out.unionByName(reports.volume_spikes(visible, t).select(
-            F.lit(t).cast("long").alias("as_of_ms"), "name", "open_time_ms", "volume", "avg_vol"))
-    return out
-
-
-def _leaderboard(candles: DataFrame, report_times: DataFrame) -> DataFrame:
-    few = _few(report_times)
-    if few is None:
-        return backtest.leaderboard_at(candles, report_times)
-    spark = candles.sparkSession
-    out = schemas.empty_frame(spark, BOARD)
-    for t in few:
-        out = out.unionByName(reports.top_volume(candles, t).select(
-            F.lit(t).cast("long").alias("as_of_ms"), "rank", "name", "sum_volume", "close"))
-    return out
-
-
 def start(job: TickJob, spark: SparkSession, landing_dir: str, checkpoint_dir: str,
           file_glob: str = "*.parquet", available_now: bool = True,
           max_files_per_trigger: int | None = None) -> StreamingQuery:

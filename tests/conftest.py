@@ -17,7 +17,7 @@ import pytest
 
 from candlewick.session import build_session
 
-LANDED = ["candles", "kline_payloads", "exchange_info", "futures_snapshots"]
+LANDED = ["candles", "kline_payloads", "exchange_info", "futures_snapshots", "outbox_log"]
 
 
 def data_root() -> str:

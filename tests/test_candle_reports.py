@@ -146,3 +146,14 @@ def test_candle_dedup_keeps_smallest_id(spark):
             (4, "AUSDT", None, 1.0, 1.0, 1.0, 1.0, 5.0, 2), (9, "ausdt", 1, 1.0, 1.0, 1.0, 1.0, 6.0, 2)]
     got = sorted((r.id, r.name) for r in ops.candle_dedup(candles_df(spark, rows)).collect())
     assert got == [(3, "AUSDT"), (9, "ausdt")]
+
+
+def test_baselines_longer_than_two_days_see_all_their_rows(spark):
+    rows = candles_df(spark, [candle("AUSDT", age, 100.0 + age % 7) for age in range(1, 5 * 480, 16)]
+                      + [candle("AUSDT", 0, 1e6)])
+    as_of, lookback = T0 + 5000, 5 * 86_400
+    times = spark.createDataFrame([(as_of,)], "as_of_ms long")
+    one = reports.volume_spikes(rows, as_of, lookback).collect()
+    many = backtest.spikes_at(rows, times, lookback).collect()
+    assert len(one) == len(many) == 1
+    assert many[0].avg_vol == pytest.approx(one[0].avg_vol)

@@ -72,3 +72,10 @@ def test_rand63_is_repeatable_and_in_range(spark):
 def test_scaling(spark):
     got = spark.range(1).select(fn.millions(F.lit(2_500_000.0)).alias("m"), fn.percent(F.lit(0.0125)).alias("p")).first()
     assert (got.m, got.p) == (2.5, 1.25)
+
+
+def test_fixed_is_exact_for_large_numbers(spark):
+    values = [100000000000000.015625, 562949953421311.96875, 4503599627370497.5, 2.0 ** 62, -1e15 - 0.125]
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    rows = with_fixed(frame, {"four": ("v", 1, 4), "one": ("v", 1, 1), "none": ("v", 1, 0)}).orderBy("i").collect()
+    assert [(r.four, r.one, r.none) for r in rows] == [("%.4f" % v, "%.1f" % v, "%.0f" % v) for v in values]

@@ -131,3 +131,27 @@ def test_absent_perpetual_and_name(spark):
     elements = [{"perpetual": True, "last": 1.0}, {"name": "X-PERP", "last": 2.0}, {"name": "Y-PERP", "perpetual": None}]
     rows = snapshot.scan_snapshot(futures(spark, elements)).collect()
     assert [(r.name, r.last) for r in rows] == [("", 1.0)]
+
+
+def test_text_after_a_response_or_a_null_element_makes_it_broken(spark):
+    # Made-up bodies: only the last is an array of arrays and nothing else.
+    rows = [(i, "AUSDT", 0, 1, body) for i, body in enumerate(["[[1],[2]]xyz", "[null,[1],[2]]", "[[1],4]", " [[1],[2]] "])]
+    got = payloads.decode_klines(klines_df(spark, rows)).collect()
+    assert [(r.response_id, r.pos, r.size, r.slots) for r in got] == [(3, 0, 2, ["1"]), (3, 1, 2, ["2"])]
+
+
+def test_an_odd_snapshot_element_keeps_the_rest_of_its_response(spark):
+    # Made-up bodies: an element that is a number, one that is null, and text after the object.
+    good = '{"name": "A-PERP", "perpetual": true, "last": 1.5}'
+    rows = [(1, 0, '{"result": [%s, 4, null]}' % good), (2, 0, '{"result": [%s]} x' % good)]
+    frame = spark.createDataFrame(rows, schemas.FUTURES_SNAPSHOTS)
+    got = sorted((r.response_id, r.pos, r.name, r.last) for r in payloads.decode_snapshot(frame).collect())
+    assert got == [(1, 0, "A-PERP", 1.5), (1, 1, None, None), (1, 2, None, None)]
+
+
+def test_newest_hour_steps_back_over_unreadable_responses(spark):
+    hour = snapshot.HOUR_MS
+    rows = [(1, hour - 1, '{"result": []}'), (2, 2 * hour - 1, '{"result": []}'), (3, 4 * hour - 1, '{"success": false}')]
+    frame = spark.createDataFrame(rows, schemas.FUTURES_SNAPSHOTS)
+    assert snapshot.newest_snapshot_hour(frame) == hour
+    assert snapshot.newest_snapshot_hour(frame.where("response_id = 3")) is None

@@ -5,7 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
+from candlewick.operators import candles as ops
+from candlewick.operators import snapshot
 from candlewick.plans import jobs
+from candlewick.sources import tables
 from conftest import table_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas",
@@ -31,12 +36,29 @@ def test_leaderboard_window_reaches_the_scan(spark):
 
 def test_spike_candidates_use_the_latest_set_in_the_scan(spark):
     text = plan_text(jobs.volume_spikes(spark, table_dir("sf0.001")))
-    assert "In(open_time_ms" in text
+    assert "GreaterThanOrEqual(open_time_ms" in text and "LessThanOrEqual(open_time_ms" in text
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
     assert not any(node in text for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("job", [jobs.latest_close, jobs.top_volume_24h, jobs.leaderboard_backtest])
+def test_newest_closes_aggregate_by_hash(spark, job):
+    text = plan_text(job(spark, table_dir("sf0.001")))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_deduplication_aggregates_by_hash(spark):
+    text = plan_text(ops.candle_dedup(tables.read_candles(spark, table_dir("sf0.001"))))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_only_the_newest_hour_of_snapshots_is_decoded(spark):
+    _, current = snapshot.current_snapshot(tables.read_futures_snapshots(spark, table_dir("sf0.001")))
+    text = plan_text(current)
+    assert "GreaterThanOrEqual(fetched_ms" in text and "LessThan(fetched_ms" in text
+
+
 def test_symbol_count_needs_no_shuffle(spark):
     text = plan_text(jobs.symbol_count(spark, table_dir("sf0.001")))
     assert "Exchange" not in text

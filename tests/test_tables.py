@@ -8,8 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from candlewick import schemas
+from candlewick.operators import candles as ops
 from candlewick.sources import tables
-from helpers import candle, candles_df
+from helpers import T0, candle, candles_df
 
 
 def fresh_root() -> str:
@@ -55,3 +56,42 @@ def test_outbox_retry_leaves_one_message(spark):
     tables.deliver(retry, root)
     got = sorted((r.report, r.as_of_ms, r.text) for r in tables.read_outbox(spark, root).collect())
     assert got == [("board", 10, "b"), ("spikes", 10, "new")]
+
+
+def test_a_table_written_in_another_time_zone_keeps_its_rows(spark):
+    root = fresh_root()
+    rows = candles_df(spark, [candle("AUSDT", age, 1.0) for age in range(20)]).drop("id")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        tables.replace_candles(rows, root)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert ops.trailing_window(tables.read_stored_candles(spark, root), T0 + 5000, 86_400).count() == 20
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_compacted_outbox_takes_in_later_messages(spark):
+    root = fresh_root()
+    # Made-up messages; the writer's clock runs behind at the third.
+    rows = [(1, "a", 10, 100, True, "old"), (2, "b", 10, 110, True, None), (3, "a", 10, 50, True, "new"),
+            (4, "a", 10, 120, False, "newest")]
+    log = spark.createDataFrame(rows, schemas.OUTBOX_WRITES)
+
+    def ids(frame):
+        return sorted(r.message_id for r in frame.collect())
+
+    tables.compact_outbox(log.where("message_id < 4"), root)
+    assert ids(tables.read_table(spark, root, schemas.OUTBOX_WRITES)) == [2, 3]
+    assert ids(tables.outbox_messages(log, root)) == [2, 4]
+    for _ in range(2):
+        tables.compact_outbox(log, root)
+        assert ids(tables.read_table(spark, root, schemas.OUTBOX_WRITES)) == [2, 4]
+
+
+def test_a_later_message_wins_even_where_the_clock_went_back(spark, monkeypatch):
+    root = fresh_root()
+    for now, text in [(2_000, "first"), (1_000, "second")]:
+        monkeypatch.setattr(tables.time, "time_ns", lambda now=now: now)
+        tables.deliver(spark.createDataFrame([("a", 1, True, text)], schemas.OUTBOX), root)
+    assert [r.text for r in tables.read_outbox(spark, root).collect()] == ["second"]
