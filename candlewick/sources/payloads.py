@@ -49,11 +49,13 @@ def decode_klines(payloads: DataFrame) -> DataFrame:
     text), ``pos`` is 0-based and ``size`` counts the response's elements. The
     symbol is the one requested, never read from the payload.
     """
-    decoded = payloads.select(*KLINE_COLUMNS, whole_json(schemas.KLINE_BODY).alias("_body")) \
-        .where(F.forall("_body", lambda element: element.isNotNull()))
-    return decoded.select(*KLINE_COLUMNS, F.size("_body").alias("size"),
-                          F.posexplode("_body").alias("pos", "slots")) \
-        .select(*KLINE_COLUMNS, "pos", "size", "slots")
+    # A filter on the decoded body, also one that the planner infers for a plain
+    # explode, would parse each body again; here it is parsed once.
+    body = F.get(F.filter(F.array(whole_json(schemas.KLINE_BODY)),
+                          lambda elements: F.forall(elements, lambda element: element.isNotNull())), F.lit(0))
+    return (payloads.select(*KLINE_COLUMNS, body.alias("_body"))
+            .select(*KLINE_COLUMNS, F.size("_body").alias("size"), F.posexplode_outer("_body").alias("pos", "slots"))
+            .where(F.col("pos").isNotNull()).select(*KLINE_COLUMNS, "pos", "size", "slots"))
 
 
 def symbols_array() -> F.Column:
