@@ -310,8 +310,8 @@ def rows_for_times_after(candles: DataFrame, first_time: int,
 
     Baselines only reach back one lookback before ``first_time`` (bound B).
     Older rows matter only through each name's newest open time before B,
-    which may stay in the shared latest set: those values are collected (one
-    per name) and the old rows at them kept. Each name's running maximum is
+    which may stay in the shared latest set; the old rows at those times, one
+    per name, are kept. Each name's running maximum is
     then exact for every time after B, so every later report is unchanged.
     The close-time range and the range of the old open times both reach the
     Parquet scan.
