@@ -4,8 +4,10 @@ A table of labelled documents trains a classifier, which gives every document
 a probability for each domain. Projected-gradient least squares then finds a
 nonnegative rate for every document (how often to read it, on average) such
 that the expected tokens of each domain match the target shares. Membership is
-soft: a document between two domains counts towards both. Everything runs as
-DataFrame expressions and Spark ML.
+soft: a document between two domains counts towards both. A domain with a
+target of 0 is unwanted: documents that most likely belong to it get rate 0,
+since soft shares alone can leave them a small positive one. Everything runs
+as DataFrame expressions and Spark ML.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from candlewick.session import reliable
 
 DOMAINS = ["clean", "poor", "toxic"]
 # Shares of the tokens that training should read from each domain.
-TARGETS = {"clean": 0.95, "poor": 0.04, "toxic": 0.01}
+TARGETS = {"clean": 0.96, "poor": 0.04, "toxic": 0.0}
 
 FEATURES = 1 << 14
 # Bound of the labelled sample that the classifier learns from.
@@ -81,15 +83,22 @@ def memberships(docs: DataFrame, model: PipelineModel | None, domains: list[str]
             .drop("tokens", "present", "weighted", "features", "rawPrediction", "probability", "prediction"))
 
 
-def rate(share: Column, steps: list[list[float]]) -> Column:
-    """A document's rate after these gradient steps from 1, never below 0."""
+def unwanted(share: Column, targets: list[float]) -> Column:
+    """Whether a domain with target 0 is likelier than every other. Equal shares, as of empty texts, are not."""
+    def most(ks: list[int]) -> Column:
+        return F.array_max(F.array(F.lit(0.0), *[F.get(share, F.lit(k)) for k in ks]))
+    return most([k for k, t in enumerate(targets) if not t]) > most([k for k, t in enumerate(targets) if t])
+
+
+def rate(share: Column, steps: list[list[float]], targets: list[float]) -> Column:
+    """A document's rate after these gradient steps from 1, never below 0, and 0 for unwanted documents."""
     value = F.lit(1.0)
     for step in steps:
         pull = F.lit(0.0)
         for k, size in enumerate(step):
             pull = pull + F.get(share, F.lit(k)) * F.lit(size)
         value = F.greatest(F.lit(0.0), value - pull)
-    return value
+    return F.when(unwanted(share, targets), 0.0).otherwise(value)
 
 
 def fit_rates(members: DataFrame, targets: list[float]) -> list[list[float]]:
@@ -99,14 +108,17 @@ def fit_rates(members: DataFrame, targets: list[float]) -> list[list[float]]:
     only one sum for each domain comes back. A document's rate follows from the
     steps and its own shares, so nothing is stored between steps. Domains
     without any tokens cannot be raised and are left out of the match.
+    Unwanted documents count towards the size of the corpus only, so the others
+    are read more often in their place.
     """
     def totals(steps: list[list[float]]) -> list[float]:
-        weighted = members.select("share", (F.col("n_tokens") * rate(F.col("share"), steps)).alias("weight"))
-        row = weighted.agg(*[F.sum(F.col("weight") * F.get("share", F.lit(k))) for k in range(len(targets))]).first()
+        weighted = members.select("n_tokens", "share", (
+            F.col("n_tokens") * rate(F.col("share"), steps, targets)).alias("weight"))
+        row = weighted.agg(*[F.sum(F.col("weight") * F.get("share", F.lit(k))) for k in range(len(targets))],
+                           F.sum("n_tokens")).first()
         return [float(v or 0) for v in row]
 
-    start = totals([])
-    everything = sum(start)
+    *start, everything = totals([])
     if not everything:
         return []
     steps: list[list[float]] = []
@@ -117,7 +129,7 @@ def fit_rates(members: DataFrame, targets: list[float]) -> list[list[float]]:
             break
         # Scaled by the domain's own size, a full step is never too long.
         steps.append([g / s if s else 0.0 for g, s in zip(gaps, start, strict=True)])
-        now = totals(steps)
+        *now, _ = totals(steps)
     return steps
 
 
@@ -131,8 +143,9 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = N
     domains = list(targets)
     rows = docs.select("doc_id", "text")
     members = reliable(memberships(rows, train(rows, labels, domains), domains).drop("text"))
-    steps = fit_rates(members, list(targets.values()))
-    return members.select("doc_id", "n_tokens", "share", rate(F.col("share"), steps).alias("rate"))
+    shares = list(targets.values())
+    steps = fit_rates(members, shares)
+    return members.select("doc_id", "n_tokens", "share", rate(F.col("share"), steps, shares).alias("rate"))
 
 
 def with_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
@@ -145,8 +158,9 @@ def with_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | N
     rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "rate"]).alias("row"))
     model = train(rows.select("doc_id", "text"), labels, domains)
     members = reliable(memberships(rows, model, domains).select("row", "n_tokens", "share"))
-    steps = fit_rates(members, list(targets.values()))
-    return members.select("row.*", rate(F.col("share"), steps).alias("rate")).where("rate > 0")
+    shares = list(targets.values())
+    steps = fit_rates(members, shares)
+    return members.select("row.*", rate(F.col("share"), steps, shares).alias("rate")).where("rate > 0")
 
 
 def document_rates(spark: SparkSession, base_dir: str) -> DataFrame:
