@@ -109,3 +109,12 @@ def test_licence_notices(spark):
         (3, plain), (4, None), (5, ""), *[(k, f"{plain} It is day {k}.") for k in range(10, 60)]], "doc_id long, text string")
     found = licences.train(docs).scan(docs)
     assert {(r["doc_id"], r["family"]) for r in found.collect()} == {(1, "MIT"), (2, "Apache")}
+
+
+def test_licence_notices_of_ordinary_words(spark):
+    usual = ["She reserved a table for all of us.", "They know their rights.", "The film was released in May.",
+             "He lost his driving license.", "Er kam mit dem Zug under the bridge."]
+    docs = spark.createDataFrame([(1, "All rights reserved."), (2, "Released under the MIT License."), *[
+        (k, f"{usual[k % 5]} It is day {k}.") for k in range(10, 110)]], "doc_id long, text string")
+    found = licences.train(docs).scan(docs)
+    assert {(r["doc_id"], r["family"]) for r in found.collect()} == {(1, "proprietary"), (2, "MIT")}
