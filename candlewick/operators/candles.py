@@ -67,6 +67,28 @@ def in_window(candles: DataFrame, as_of_ms: int, lookback_s: int) -> DataFrame:
     return out
 
 
+# Ranges that one filter compares with; further ones are joined across the narrowest gaps.
+MAX_RANGES = 64
+
+
+def in_periods(column: str, periods: list[int], width_ms: int) -> Column:
+    """Whether an epoch-millisecond column lies in one of the numbered periods, as plain ranges that reach the scan.
+
+    Period n covers ``[n * width_ms, (n + 1) * width_ms)``. With many scattered
+    periods the ranges may also cover some between them.
+    """
+    numbers = sorted(set(periods))
+    gaps = sorted((b - a for a, b in zip(numbers, numbers[1:], strict=False) if b - a > 1), reverse=True)
+    widest = gaps[MAX_RANGES - 1] if len(gaps) >= MAX_RANGES else 1
+    inside, first = F.lit(False), None
+    for number, following in zip(numbers, [*numbers[1:], None], strict=False):
+        first = number if first is None else first
+        if following is None or following - number > widest:
+            inside = inside | ((F.col(column) >= F.lit(first * width_ms)) & (F.col(column) < F.lit((number + 1) * width_ms)))
+            first = None
+    return inside
+
+
 def trailing_window(candles: DataFrame, as_of_ms: int, lookback_s: int) -> DataFrame:
     """Usable candles closed before ``as_of_ms`` and within the lookback."""
     return in_window(closed_before(candles, as_of_ms), as_of_ms, lookback_s)

@@ -71,9 +71,10 @@ def valid_candles(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejects(classified: DataFrame) -> DataFrame:
+def rejects(classified: DataFrame, *more: Column) -> DataFrame:
+    """Elements that cannot be stored, each with its reason and the further columns asked for."""
     return classified.where(F.col("reason").isNotNull()) \
-        .select("response_id", "pos", F.col("name").alias("symbol"), "reason")
+        .select("response_id", "pos", F.col("name").alias("symbol"), "reason", *more)
 
 
 def closed_elements(decoded: DataFrame, candle_limit: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions.columns import int_pow
-from candlewick.sources.payloads import decode_symbols, listing_responses, newest_readable
+from candlewick.sources.payloads import decode_symbols, listing_responses, newest_readable, whole_json
 
 # Quote asset of the symbols the kline jobs fetch; the test is a plain,
 # case-sensitive suffix match with no check of status or contract type.
@@ -60,7 +60,7 @@ def price_scales(exchange_info: DataFrame) -> DataFrame:
     precision gives NULL. Output: ``response_id, pos, symbol,
     price_precision, price_scale, quantity_scale``.
     """
-    body = F.from_json(F.col("payload"), schemas.SYMBOL_PRECISION_BODY).getField("symbols")
+    body = whole_json(schemas.SYMBOL_PRECISION_BODY).getField("symbols")
     listed = exchange_info.select("response_id", body.alias("symbols")).where(F.col("symbols").isNotNull())
     rows = listed.select("response_id", F.posexplode("symbols").alias("pos", "s"))
     return rows.select(

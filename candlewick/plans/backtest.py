@@ -50,12 +50,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # -------------------------------------------------------------- leaderboard
 
+def _totals() -> list[F.Column]:
+    return [F.sum("volume").alias("volume"), F.max_by("close", "close_time_ms").alias("close"),
+            F.max("close_time_ms").alias("close_time_ms")]
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """Usable candles by name and close time, with the hour ``h`` of the close."""
+    return ops.per_close_time(rows).withColumn("h", F.floor(F.col("close_time_ms") / F.lit(HOUR_MS)).cast("long"))
+
+
+def hourly_sums(candles: DataFrame) -> DataFrame:
+    """``name, h, volume, close, close_time_ms``: volume and newest close of every name and hour of close."""
+    return _moments(ops.usable(candles)).groupBy("name", "h").agg(*_totals())
+
+
 def leaderboard_at(candles: DataFrame, report_times: DataFrame,
-                   lookback_s: int = ops.LEADERBOARD_LOOKBACK_S, n: int = ops.LEADERBOARD_N) -> DataFrame:
+                   lookback_s: int = ops.LEADERBOARD_LOOKBACK_S, n: int = ops.LEADERBOARD_N,
+                   hourly: DataFrame | None = None) -> DataFrame:
     """Top-``n`` trailing volume at every ``as_of_ms`` of ``report_times``.
 
     Output: ``as_of_ms, rank, name, sum_volume, close``; equal to
-    ``reports.top_volume`` evaluated at each report time.
+    ``reports.top_volume`` evaluated at each report time. With stored
+    ``hourly`` sums only the hours that a window's edges cut are read from
+    ``candles``.
     """
     span = report_times.agg(F.min("as_of_ms").alias("lo"), F.max("as_of_ms").alias("hi")).collect()[0]
     rows = ops.usable(candles)
@@ -64,11 +82,6 @@ def leaderboard_at(candles: DataFrame, report_times: DataFrame,
         # reaches the Parquet scan.
         rows = rows.where((F.col("close_time_ms") >= F.lit(ops.window_start_ms(int(span["lo"]), lookback_s)))
                           & (F.col("close_time_ms") < F.lit(int(span["hi"]))))
-    moments = ops.per_close_time(rows).withColumn(
-        "h", F.floor(F.col("close_time_ms") / F.lit(HOUR_MS)).cast("long"))
-    summed = [F.sum("volume").alias("volume"), F.max_by("close", "close_time_ms").alias("close"),
-              F.max("close_time_ms").alias("close_time_ms")]
-    hourly = moments.groupBy("name", "h").agg(*summed)
 
     # Hour h covers [h * HOUR, (h + 1) * HOUR); the hours from first_full to
     # last_full lie wholly inside [lo, as_of_ms).
@@ -76,11 +89,6 @@ def leaderboard_at(candles: DataFrame, report_times: DataFrame,
              .withColumn("lo", ops.window_start_col(F.col("as_of_ms"), lookback_s).cast("long"))
              .withColumn("first_full", F.ceil(F.col("lo") / F.lit(HOUR_MS)).cast("long"))
              .withColumn("last_full", (F.floor(F.col("as_of_ms") / F.lit(HOUR_MS)) - 1).cast("long")))
-    interior_hours = times.where(F.col("first_full") <= F.col("last_full")).select(
-        "as_of_ms", F.explode(F.sequence("first_full", "last_full")).alias("h"))
-    interior = interior_hours.join(hourly, "h").select(
-        "as_of_ms", "name", "volume", "close", "close_time_ms")
-
     # Hours cut by either window edge: the hour holding lo (when lo is not
     # on an hour boundary) and the hour holding as_of_ms - 1.
     edge_lo = F.floor(F.col("lo") / F.lit(HOUR_MS)).cast("long")
@@ -88,11 +96,22 @@ def leaderboard_at(candles: DataFrame, report_times: DataFrame,
     edges = (times.select("as_of_ms", "lo", "first_full", "last_full",
                           F.explode(F.array_distinct(F.array(edge_lo, edge_hi))).alias("h"))
              .where((F.col("h") < F.col("first_full")) | (F.col("h") > F.col("last_full"))))
+    if hourly is not None:
+        cut = [r[0] for r in edges.select("h").distinct().collect()]
+        rows = rows.where(ops.in_periods("close_time_ms", cut, HOUR_MS))
+    moments = _moments(rows)
+    hourly = moments.groupBy("name", "h").agg(*_totals()) if hourly is None else hourly
+
+    interior_hours = times.where(F.col("first_full") <= F.col("last_full")).select(
+        "as_of_ms", F.explode(F.sequence("first_full", "last_full")).alias("h"))
+    interior = interior_hours.join(hourly, "h").select(
+        "as_of_ms", "name", "volume", "close", "close_time_ms")
+
     partial = (edges.join(moments, "h")
                .where((F.col("close_time_ms") >= F.col("lo")) & (F.col("close_time_ms") < F.col("as_of_ms")))
-               .groupBy("as_of_ms", "name").agg(*summed))
+               .groupBy("as_of_ms", "name").agg(*_totals()))
 
-    totals = interior.unionByName(partial).groupBy("as_of_ms", "name").agg(*summed).select(
+    totals = interior.unionByName(partial).groupBy("as_of_ms", "name").agg(*_totals()).select(
         "as_of_ms", "name", F.col("volume").alias("sum_volume"), "close")
     ranked = ops.rank_rows(totals, [F.col("sum_volume").desc(), F.col("name").asc()], n, ["as_of_ms"])
     return ranked.select("as_of_ms", "rank", "name", "sum_volume", "close")
@@ -326,27 +345,37 @@ def rows_for_times_after(candles: DataFrame, first_time: int,
     return recent.unionByName(prefix.filter(older, "open_time_ms", keep=True))
 
 
-def spikes_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops.SPIKE_LOOKBACK_S,
-              k: float = ops.SPIKE_K, daily: DataFrame | None = None) -> DataFrame:
-    """Volume spikes (shared latest set) at every ``as_of_ms`` of ``report_times``.
+def candidates_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops.SPIKE_LOOKBACK_S,
+                  daily: DataFrame | None = None) -> DataFrame:
+    """The candles judged at every ``as_of_ms`` of ``report_times``, each with its name's baseline then.
 
-    Output: ``as_of_ms, name, open_time_ms, volume, avg_vol``, equal to
-    ``reports.volume_spikes`` evaluated at each report time.
+    Output: ``as_of_ms, name, open_time_ms, volume, copies, avg_vol, stddev_vol``,
+    one row for equal copies of a candle.
     """
     times = report_times.select(F.col("as_of_ms").cast("long").alias("as_of_ms")).distinct()
     span = times.agg(F.min("as_of_ms").alias("lo"), F.max("as_of_ms").alias("hi")).collect()[0]
     last = span["hi"]
     spark = candles.sparkSession
     if last is None:
-        return empty_frame(spark, "as_of_ms bigint, name string, open_time_ms bigint, "
-                                  "volume double, avg_vol double")
-    visible = rows_for_times_after(candles, int(span["lo"]), lookback_s, daily)
+        return empty_frame(spark, "as_of_ms bigint, name string, open_time_ms bigint, volume double, copies bigint, "
+                                  "avg_vol double, stddev_vol double")
+    visible = rows_for_times_after(candles, int(span["lo"]), lookback_s, daily).where(F.col("close_time_ms") < F.lit(int(last)))
     distinct = reliable(distinct_candles(visible))
     intervals = reliable(latest_intervals(distinct))
     pairs = candidate_pairs(distinct, intervals, times, int(last))
     baselines = baselines_at(distinct, intervals, pairs.select("as_of_ms", "name").distinct(), lookback_s)
-    alerts = (pairs.join(baselines, ["as_of_ms", "name"])
-              .where(F.col("volume") > F.col("avg_vol") + F.lit(float(k)) * F.col("stddev_vol")))
+    return pairs.join(baselines, ["as_of_ms", "name"]).select(
+        "as_of_ms", "name", "open_time_ms", "volume", "copies", "avg_vol", "stddev_vol")
+
+
+def spikes_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops.SPIKE_LOOKBACK_S,
+              k: float = ops.SPIKE_K, daily: DataFrame | None = None) -> DataFrame:
+    """Volume spikes (shared latest set) at every ``as_of_ms`` of ``report_times``.
+
+    Output: ``as_of_ms, name, open_time_ms, volume, avg_vol``, equal to
+    ``reports.volume_spikes`` evaluated at each report time.
+    """
+    alerts = ops.sigma_threshold(candidates_at(candles, report_times, lookback_s, daily), k)
     return alerts.select("as_of_ms", "name", "open_time_ms", "volume", "avg_vol",
                          F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy")) \
         .drop("_copy")

@@ -19,7 +19,7 @@ from candlewick.functions.text import fence
 from candlewick.operators import candles as ops
 from candlewick.operators import klines, snapshot, symbols
 from candlewick.operators.joins import broadcast_if_bounded
-from candlewick.plans import backtest, digest, ingest, render, reports, times
+from candlewick.plans import backtest, digest, ingest, prices, render, reports, times
 from candlewick.session import new_run_dir, reliable
 from candlewick.sources import payloads, tables
 from candlewick.streaming import digest as digest_stream
@@ -514,6 +514,17 @@ def leaderboard_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest.leaderboard_at(candles, times.leaderboard_times(candles))
 
 
+def _judged(candles: DataFrame) -> DataFrame:
+    """Past alerts on just-closed candles, with the price changes that followed."""
+    alerts = reliable(prices.fresh_alerts(backtest.spikes_at(candles, times.spike_times(candles))))
+    return prices.outcomes(candles, alerts, _spike_time(candles))
+
+
+def spike_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past spike alert with its symbol's price and the change one hour and 24 hours later."""
+    return _judged(tables.read_candles(spark, base_dir))
+
+
 # --------------------------------------------------------------- streaming
 
 def _run_tick_stream(spark: SparkSession, base_dir: str, name: str, alerts: bool, leaderboard: bool):
@@ -543,6 +554,20 @@ def hourly_volume_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.board_view(spark)
 
 
+def stream_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the tick responses with all reports, rewrite the small files it left, and count rows and files by day."""
+    job = _run_tick_stream(spark, base_dir, "stream_store_compaction", alerts=True, leaderboard=True)
+    job.compact(spark)
+    return job.stored_files(spark)
+
+
+def candle_gap_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the tick responses, then fill the store's gaps from the backfill responses; returns the gaps."""
+    job = _run_tick_stream(spark, base_dir, "candle_gap_repair", alerts=False, leaderboard=False)
+    landed = ingest.typed_closed_elements(tables.read_kline_payloads(spark, base_dir), klines.BACKFILL_LIMIT)
+    return job.repair(reliable(klines.valid_candles(landed)))
+
+
 def hourly_snapshot_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed futures responses; return every hour's digest sections."""
     root = new_run_dir(spark, "hourly_snapshot_digest")

@@ -16,14 +16,27 @@ from candlewick import schemas
 KLINE_COLUMNS = ["response_id", "symbol", "fetched_ms", "candle_limit"]
 
 
-def whole_json(schema: T.DataType) -> Column:
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A string, or a number outside of strings. Possessive, so that long bodies need no deep stack.
+_STRING_OR_NUMBER = (r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+                     r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)")
+
+
+def whole_json(schema: T.DataType, numbers_as_sent: bool = False) -> Column:
     """The ``payload`` under ``schema``, NULL unless all of its text is one JSON value of that kind.
 
-    The parser stops after the first value; as a field of an object around
-    it, a payload with more text behind the value is broken JSON.
+    The parser stops after the first value, so the payload is made a field of
+    an object. It also has to be the only element of an array: a text that
+    closes or extends the one does not fit the other. ``numbers_as_sent`` is
+    for bodies read as text: it puts numbers into quotes first, because the
+    parser would rewrite ``1.50`` and ``1e3``.
     """
-    around = F.concat(F.lit('{"body":'), F.col("payload"), F.lit("}"))
-    return F.from_json(around, T.StructType([T.StructField("body", schema)])).getField("body")
+    payload = F.col("payload")
+    text = F.regexp_replace(payload, F.lit(_STRING_OR_NUMBER), F.lit('"$1$2"')) if numbers_as_sent else payload
+    around = F.concat(F.lit('{"body":'), text, F.lit("}"))
+    body = F.from_json(around, T.StructType([T.StructField("body", schema)]), STRICT).getField("body")
+    return F.when(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, body)
 
 
 def newest_readable(responses: DataFrame, readable, span_ms: int) -> int | None:
@@ -51,7 +64,7 @@ def decode_klines(payloads: DataFrame) -> DataFrame:
     """
     # A filter on the decoded body, also one that the planner infers for a plain
     # explode, would parse each body again; here it is parsed once.
-    body = F.get(F.filter(F.array(whole_json(schemas.KLINE_BODY)),
+    body = F.get(F.filter(F.array(whole_json(schemas.KLINE_BODY, numbers_as_sent=True)),
                           lambda elements: F.forall(elements, lambda element: element.isNotNull())), F.lit(0))
     return (payloads.select(*KLINE_COLUMNS, body.alias("_body"))
             .select(*KLINE_COLUMNS, F.size("_body").alias("size"), F.posexplode_outer("_body").alias("pos", "slots"))

@@ -6,8 +6,8 @@ Tables that jobs write are kept as *generations*: a replace writes a new
 generation folder next to the old ones and readers take the newest committed
 one, so a full refresh never deletes files and a crash half-way through a
 write leaves the previous generation current. Appends add files to the
-current generation. The outbox is an append-only log whose current view keeps
-the last delivery of each (report, as_of_ms).
+current generation. The outbox is a table of segments (see ``segments``) whose
+current view keeps the last delivery of each (report, as_of_ms).
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick import schemas
+from candlewick.sources import segments
+from candlewick.sources.segments import conform, file_system, rebalanced
 
 LANDED_SCHEMAS = {
     "candles": schemas.STORED_CANDLES,
@@ -45,15 +47,15 @@ def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def landing(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
-    """The folder to stream a landed table from, and the names of its files.
+def landing(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a landed table from, and the name of its file if it is a single one.
 
-    A table is a folder of part files or one file; a stream reads folders, so
-    for a single file it watches the folder around it for that name.
+    A table is a folder of part files, whatever their names, or one file. A
+    stream reads folders, so for a single file it watches the folder around it.
     """
     path = table_path(base_dir, name)
-    fs, hpath = _fs(spark, path)
-    return (path, "*.parquet") if fs.getFileStatus(hpath).isDirectory() else (base_dir, f"{name}.parquet")
+    fs, hpath = file_system(spark, path)
+    return (path, None) if fs.getFileStatus(hpath).isDirectory() else (base_dir, f"{name}.parquet")
 
 
 def read_candles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,14 +80,8 @@ def read_outbox_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- generations
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def _committed_generations(spark: SparkSession, root: str) -> list[str]:
-    fs, hroot = _fs(spark, root)
+    fs, hroot = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     found = []
@@ -112,20 +108,6 @@ def _new_generation(spark: SparkSession, root: str) -> str:
     return os.path.join(root, f"{GENERATION_PREFIX}{number:020d}-{uuid.uuid4().hex[:8]}")
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
-    """Group rows by their output partition before a partitioned write.
-
-    The rebalance hint lets AQE size the write tasks and split a partition
-    that holds far more rows than the others, so each output folder gets a
-    few right-sized files instead of one file per task.
-    """
-    return df.hint("rebalance", *partition_by) if partition_by else df
-
-
 def replace_table(df: DataFrame, root: str, schema: T.StructType,
                   partition_by: list[str] | None = None) -> str:
     """Full refresh: write ``df`` under ``schema`` as a new generation of ``root``.
@@ -135,7 +117,7 @@ def replace_table(df: DataFrame, root: str, schema: T.StructType,
     generation with the fixed schema.
     """
     target = _new_generation(df.sparkSession, root)
-    writer = _rebalanced(_conform(df, schema), partition_by).write.mode("errorifexists")
+    writer = rebalanced(conform(df, schema), partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -149,7 +131,7 @@ def append_table(df: DataFrame, root: str, schema: T.StructType,
     target = current_generation(spark, root)
     if target is None:
         return replace_table(df, root, schema, partition_by)
-    writer = _rebalanced(_conform(df, schema), partition_by).write.mode("append")
+    writer = rebalanced(conform(df, schema), partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -214,55 +196,47 @@ OUTBOX_LOG = T.StructType(schemas.OUTBOX.fields + [
     T.StructField("delivery_seq", T.LongType())])
 
 
-def next_number(*logs: DataFrame) -> int:
-    """A number above all in the one column of each log, even where the clock went back."""
-    stored = [log.agg(F.max(log.columns[0])).first()[0] for log in logs]
-    return max([time.time_ns(), *[n + 1 for n in stored if n is not None]])
-
-
 def deliver(messages: DataFrame, root: str) -> None:
-    """Append messages ``(report, as_of_ms, markdown, text)`` to the outbox log.
+    """Append messages ``(report, as_of_ms, markdown, text)`` to the outbox.
 
-    Every delivery carries a sequence number that grows with each call, so a
-    retried report time supersedes its earlier message in ``read_outbox``.
+    Every delivery carries a number that grows with each call, so a retried
+    report time supersedes its earlier message in ``read_outbox``.
     """
-    spark = messages.sparkSession
-    fs, hroot = _fs(spark, root)
-    seq = next_number(*[spark.read.schema(OUTBOX_LOG).parquet(root).select("delivery_seq")] if fs.exists(hroot) else [])
-    log = _conform(messages, schemas.OUTBOX).withColumn("delivery_seq", F.lit(seq))
-    log.write.mode("append").partitionBy("report").parquet(root)
+    number = segments.next_number(messages.sparkSession, root)
+    segments.append(messages.withColumn("delivery_seq", F.lit(number)), root, OUTBOX_LOG, "report", number)
+
+
+def _last_deliveries(log: DataFrame) -> DataFrame:
+    values = ["markdown", "text", "delivery_seq"]
+    return log.groupBy("report", "as_of_ms").agg(F.max_by(F.struct(*values), "delivery_seq").alias("_m")).select(
+        "report", "as_of_ms", *[F.col(f"_m.{c}").alias(c) for c in values])
 
 
 def read_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Current outbox: the last delivered message per (report, as_of_ms)."""
-    fs, hroot = _fs(spark, root)
-    if not fs.exists(hroot):
-        return schemas.empty_frame(spark, schemas.OUTBOX)
-    log = spark.read.schema(OUTBOX_LOG).parquet(root)
-    latest = Window.partitionBy("report", "as_of_ms").orderBy(F.col("delivery_seq").desc())
-    return (log.withColumn("_rank", F.row_number().over(latest))
-            .where(F.col("_rank") == 1)
-            .select(*schemas.OUTBOX.fieldNames()))
+    return _last_deliveries(segments.read(spark, root, OUTBOX_LOG)).select(*schemas.OUTBOX.fieldNames())
+
+
+def compact_deliveries(spark: SparkSession, root: str) -> None:
+    """Drop the messages that later ones have replaced. Messages delivered meanwhile stay."""
+    segments.rewrite(spark, root, OUTBOX_LOG, "report", merge=_last_deliveries)
 
 
 def outbox_messages(log: DataFrame, root: str) -> DataFrame:
-    """The last message of each report and report time: those compacted under ``root`` and later ones of ``log``.
+    """The last message of each report and report time: of those compacted under ``root`` and all that ``log`` still holds.
 
-    The newest message of all is always kept, so the greatest ``message_id``
-    of the compacted ones tells which part of the log they cover. A message
-    written while a compaction runs, or after it, is still read from the log.
+    A message counts whenever it lands, also behind later ones, so compacting
+    early never changes what a later compaction gives.
     """
-    compacted = read_table(log.sparkSession, root, schemas.OUTBOX_WRITES)
-    covered = compacted.agg(F.max("message_id")).first()[0]
-    every = log if covered is None else compacted.unionByName(log.where(F.col("message_id") > F.lit(covered)))
+    every = read_table(log.sparkSession, root, schemas.OUTBOX_WRITES).unionByName(log)
     last = every.groupBy("report", "as_of_ms").agg(F.max("message_id").alias("last")).select("last")
-    return every.join(last, F.col("message_id") == F.col("last"), "left_semi")
+    return every.join(last, F.col("message_id") == F.col("last"), "left_semi").dropDuplicates(["message_id"])
 
 
 def compact_outbox(log: DataFrame, root: str) -> str:
     """Store the outbox's current messages as a new generation of ``root``.
 
     Readers switch to it once it is complete, so an interrupted run changes
-    nothing. Files of the log that it covers may then be expired.
+    nothing. Files of the log that were there before it began may then be expired.
     """
     return replace_table(outbox_messages(log, root), root, schemas.OUTBOX_WRITES)

@@ -22,8 +22,9 @@ from candlewick import schemas
 from candlewick.functions.text import fence
 from candlewick.operators import snapshot
 from candlewick.plans import digest, render
-from candlewick.sources import payloads, tables
 from candlewick.session import reliable
+from candlewick.sources import payloads, segments, tables
+from candlewick.streaming import landing
 
 ELEMENTS = T.StructType([
     T.StructField("response_id", T.LongType()),
@@ -56,7 +57,7 @@ class DigestJob:
         The store is partitioned by snapshot day; ``days`` limits the read to
         those partitions (all rows of an hour share its day).
         """
-        rows = tables.read_table(spark, f"{self.root}/elements", ELEMENTS)
+        rows = segments.read(spark, f"{self.root}/elements", ELEMENTS)
         if days is not None:
             rows = rows.where(F.col("snapshot_day").isin(days))
         return rows.dropDuplicates(["response_id", "pos"])
@@ -76,7 +77,7 @@ class DigestJob:
                         *[F.col(f"_p.{c}").alias(c) for c in ("last", "change_1h", "change_24h", "volume", "oi")]))
 
     def newest_hour(self, spark: SparkSession) -> int | None:
-        seen = tables.read_table(spark, f"{self.root}/responses", RESPONSES)
+        seen = segments.read(spark, f"{self.root}/responses", RESPONSES)
         return seen.agg(F.max("snapshot_hour")).collect()[0][0]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -85,8 +86,8 @@ class DigestJob:
             "response_id", snapshot.snapshot_hour(F.col("fetched_ms")).alias("snapshot_hour")))
         if counted.isEmpty():
             return
-        tables.append_table(self._element_rows(batch), f"{self.root}/elements", ELEMENTS, ["snapshot_day"])
-        tables.append_table(counted, f"{self.root}/responses", RESPONSES)
+        segments.append(self._element_rows(batch), f"{self.root}/elements", ELEMENTS, "snapshot_day")
+        segments.append(counted, f"{self.root}/responses", RESPONSES)
         touched = counted.select("snapshot_hour").distinct()
         hourly = reliable(self.hourly(spark, touched))
         texts = digest.digest_texts(hourly, touched, self.venue)
@@ -107,6 +108,13 @@ class DigestJob:
             "pos", "id", *snapshot.stored_columns(),
             F.floor(F.col("snapshot_ms") / F.lit(DAY_MS)).cast("long").alias("snapshot_day"))
 
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite the small files of the stored tables into few; elements and responses stored twice become one."""
+        segments.rewrite(spark, f"{self.root}/elements", ELEMENTS, "snapshot_day",
+                         merge=lambda rows: rows.dropDuplicates(["response_id", "pos"]))
+        segments.rewrite(spark, f"{self.root}/responses", RESPONSES, merge=DataFrame.distinct)
+        tables.compact_deliveries(spark, self.outbox)
+
     def sections(self, spark: SparkSession) -> DataFrame:
         return digest.digest_sections(self.hourly(spark))
 
@@ -114,13 +122,6 @@ class DigestJob:
         return tables.read_table(spark, f"{self.root}/snapshot", schemas.SNAPSHOT)
 
 
-def start(job: DigestJob, spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-          file_glob: str = "*.parquet", available_now: bool = True,
-          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    reader = spark.readStream.schema(schemas.FUTURES_SNAPSHOTS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    writer = reader.parquet(landing_dir).writeStream.foreachBatch(job.process) \
-        .option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+def start(job: DigestJob, spark: SparkSession, landing_dir: str, checkpoint_dir: str, **options) -> StreamingQuery:
+    """Start the digest stream over ``landing_dir``; the options are those of :func:`landing.start`."""
+    return landing.start(job.process, schemas.FUTURES_SNAPSHOTS, spark, landing_dir, checkpoint_dir, **options)

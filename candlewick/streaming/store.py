@@ -1,10 +1,14 @@
-"""The stored candle table seen by the recurring jobs.
+"""The tables that the tick stream keeps, and their upkeep.
 
-The store is the landed candle table plus the tick table that streaming
-ingest appends to. Tick rows keep the ``response_id`` and position they came
-from; the tick view keeps, per (name, open_time_ms), the row from the
-smallest response, so rows written twice by a replayed micro-batch, or the
-same candle landed in a later response, never count twice.
+Candles are stored as they come: landed rows, once a rewrite has taken them
+in, and tick rows, which keep the ``response_id`` and position they came from.
+Of tick rows with the same (name, open_time_ms) the one from the smallest
+response counts, so a candle that lands again never counts twice.
+
+Two summaries spare the recurring reports most of the history: one row per
+symbol and day, and volume and close per symbol and hour. A batch merges its
+changes into the newest part of a summary, so their size follows the symbols
+and days, and not the number of batches.
 """
 
 from __future__ import annotations
@@ -14,109 +18,178 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick import schemas
-from candlewick.sources import tables
+from candlewick.plans import backtest
+from candlewick.sources import segments, tables
+
+
+def _longs(*names: str) -> list[T.StructField]:
+    return [T.StructField(name, T.LongType()) for name in names]
+
 
-TICK_TABLE = T.StructType(
-    [T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType())]
-    + schemas.CANDLE_FIELDS + [T.StructField("close_date", T.DateType())])
+# seq is the number of the write that added the row; landed rows have only an id.
+CANDLE_LOG = T.StructType([*_longs("id", "response_id"), T.StructField("pos", T.IntegerType()), *_longs("seq"),
+                           *schemas.CANDLE_FIELDS, T.StructField("close_date", T.DateType())])
+REJECT_LOG = T.StructType([*schemas.REJECTS.fields, T.StructField("day", T.DateType())])
+# One row per evaluation of a report at a time: upto is the newest candle write that it took into account.
+RUNS = T.StructType(_longs("as_of_ms", "version", "upto"))
+HOURS_DUE = T.StructType(_longs("as_of_ms"))
+DAILY = T.StructType([T.StructField("name", T.StringType()), *_longs("close_day", "newest_open", "newest_close", "oldest_open")])
+HOURLY = T.StructType([T.StructField("name", T.StringType()), *_longs("h"), T.StructField("volume", T.DoubleType()),
+                       T.StructField("close", T.DoubleType()), *_longs("close_time_ms", "version")])
 
-REJECT_LOG = T.StructType(schemas.REJECTS.fields + [T.StructField("batch_id", T.LongType())])
+LANDED = "landed"
+# Summaries are merged with every batch, so what one merge rewrites is kept small.
+SUMMARY_BYTES = 64 << 20
 
 
-def read_tick_log(spark: SparkSession, root: str) -> DataFrame:
-    """Every tick row written, replays included."""
-    return tables.read_table(spark, f"{root}/ticks", TICK_TABLE)
+# ----------------------------------------------------------------- candles
 
+def candle_log(spark: SparkSession, root: str, after: int | None = None) -> DataFrame:
+    """Every candle row written, or those written after a number."""
+    rows = segments.read(spark, f"{root}/candles", CANDLE_LOG, after)
+    return rows if after is None else rows.where(F.col("seq") > F.lit(after))
 
-def tick_view(spark: SparkSession, root: str) -> DataFrame:
+
+def tick_view(log: DataFrame) -> DataFrame:
     """One tick row per (name, open_time_ms): the one from the smallest response."""
-    log = read_tick_log(spark, root)
-    first = F.min(F.struct("response_id", "pos", *schemas.CANDLE_COLUMNS[2:], "close_date")).alias("_f")
-    return (log.groupBy("name", "open_time_ms").agg(first)
-            .select(F.col("_f.response_id").alias("response_id"), F.col("_f.pos").alias("pos"),
-                    "name", "open_time_ms",
-                    *[F.col(f"_f.{c}").alias(c) for c in schemas.CANDLE_COLUMNS[2:]],
-                    F.col("_f.close_date").alias("close_date")))
+    values = [*schemas.CANDLE_COLUMNS[2:], "seq", "close_date"]
+    first = F.min(F.struct("response_id", "pos", *values)).alias("_f")
+    return (log.where(F.col("response_id").isNotNull()).groupBy("name", "open_time_ms").agg(first)
+            .select("name", "open_time_ms", *[F.col(f"_f.{c}").alias(c) for c in ("response_id", "pos", *values)]))
+
+
+def landed_candles(spark: SparkSession, root: str, base_candles: DataFrame) -> DataFrame:
+    """The landed candles: in their own table, or in the stored one since a rewrite took them in."""
+    if LANDED in segments.segments(spark, f"{root}/candles").replaced:
+        rows = candle_log(spark, root).where(F.col("response_id").isNull())
+        return rows.select(*schemas.STORED_CANDLE_COLUMNS)
+    return base_candles.select(*schemas.STORED_CANDLE_COLUMNS)
+
+
+def store_view(landed: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Landed and tick candles, as candle rows with an ``id``, which tick rows do not have."""
+    return landed.unionByName(ticks.select(F.lit(None).cast("long").alias("id"), *schemas.CANDLE_COLUMNS))
 
 
 def append_ticks(rows: DataFrame, root: str) -> None:
-    tables.append_table(tables.with_close_date(rows), f"{root}/ticks", TICK_TABLE, ["close_date"])
+    spark = rows.sparkSession
+    number = segments.next_number(spark, f"{root}/candles")
+    rows = tables.with_close_date(rows.withColumns({"id": F.lit(None), "seq": F.lit(number)}))
+    segments.append(rows, f"{root}/candles", CANDLE_LOG, "close_date", number)
 
 
-def store_view(base_candles: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Landed candles plus the tick view, as candle rows with an ``id``.
+def compact_candles(spark: SparkSession, root: str, base_candles: DataFrame) -> None:
+    """Put small writes together, day by day; the first time also take in the landed candles."""
+    landed = None
+    if LANDED not in segments.segments(spark, f"{root}/candles").replaced:
+        absent = {c: F.lit(None) for c in ("response_id", "pos", "seq")}
+        landed = tables.with_close_date(base_candles.select(*schemas.STORED_CANDLE_COLUMNS)).withColumns(absent)
+    segments.rewrite(spark, f"{root}/candles", CANDLE_LOG, "close_date", added=landed, absorbed=[LANDED])
 
-    Tick rows have no landed id; they get NULL, which no report reads.
-    """
-    base = base_candles.select(*schemas.STORED_CANDLE_COLUMNS)
-    added = ticks.select(F.lit(None).cast("long").alias("id"), *schemas.CANDLE_COLUMNS)
-    return base.unionByName(added)
 
+# ----------------------------------------------------------------- rejects
 
-def append_rejects(rejects: DataFrame, root: str, batch_id: int) -> None:
-    tables.append_table(rejects.withColumn("batch_id", F.lit(int(batch_id)).cast("long")),
-                        f"{root}/rejects", REJECT_LOG)
+def append_rejects(rejects: DataFrame, root: str) -> None:
+    """Store rejected elements, with their ``day``, that are not stored yet."""
+    days = [r[0] for r in rejects.select("day").distinct().collect()]
+    if days:
+        known = reject_view(rejects.sparkSession, root).where(F.col("day").isin(days)).select("response_id", "pos")
+        new = rejects.dropDuplicates(["response_id", "pos"]).join(known, ["response_id", "pos"], "left_anti")
+        segments.append(new, f"{root}/rejects", REJECT_LOG, "day")
 
 
 def reject_view(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined elements, once each even if a batch was replayed."""
-    log = tables.read_table(spark, f"{root}/rejects", REJECT_LOG)
-    return log.select(*schemas.REJECTS.fieldNames()).distinct()
+    return segments.read(spark, f"{root}/rejects", REJECT_LOG)
+
+
+# ------------------------------------------------------------------ results
+
+def versioned(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, *_longs("version")])
 
 
-# Versioned result logs: each re-evaluation of a report time writes all its
-# rows under a new sequence number; the view keeps the newest version.
-def append_versions(rows: DataFrame, root: str, schema: T.StructType, seq: int) -> None:
-    versioned = T.StructType(schema.fields + [T.StructField("seq", T.LongType())])
-    tables.append_table(rows.withColumn("seq", F.lit(int(seq)).cast("long")), root, versioned)
+def read_runs(spark: SparkSession, root: str) -> DataFrame:
+    return segments.read(spark, f"{root}-runs", RUNS)
 
 
-def latest_versions(spark: SparkSession, root: str, schema: T.StructType,
-                    versions: DataFrame) -> DataFrame:
-    """Rows of the newest version of each ``as_of_ms`` listed in ``versions``.
+def record_results(rows: DataFrame | None, times: DataFrame, root: str, schema: T.StructType, upto: int) -> None:
+    """Store the rows of a report at all of ``times``; they replace earlier ones for these times.
 
-    ``versions`` holds ``(as_of_ms, seq)`` of every evaluation, with or
-    without rows, so a report time whose newest evaluation had no rows
-    contributes none.
+    The times are noted last, with one NULL that keeps ``upto`` where there are
+    none. Until then the earlier rows count, and so they do if the job is
+    interrupted.
     """
-    versioned = T.StructType(schema.fields + [T.StructField("seq", T.LongType())])
-    log = tables.read_table(spark, root, versioned)
-    newest = versions.groupBy("as_of_ms").agg(F.max("seq").alias("seq"))
-    return log.join(newest, ["as_of_ms", "seq"], "left_semi").select(*schema.fieldNames())
+    spark = times.sparkSession
+    number = segments.next_number(spark, f"{root}-runs")
+    if rows is not None:
+        segments.append(rows.withColumn("version", F.lit(number)), root, versioned(schema))
+    noted = times.select("as_of_ms").unionByName(spark.range(1).select(F.lit(None).cast("long").alias("as_of_ms")))
+    segments.append(noted.withColumns({"version": F.lit(number), "upto": F.lit(upto)}), f"{root}-runs", RUNS, number=number)
 
 
-EVALUATIONS = T.StructType([T.StructField("as_of_ms", T.LongType()), T.StructField("seq", T.LongType())])
+def newest_runs(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("as_of_ms").agg(F.max("version").alias("version"), F.max("upto").alias("upto"))
 
 
-def record_evaluations(times: DataFrame, root: str, seq: int) -> None:
-    tables.append_table(times.select("as_of_ms").withColumn("seq", F.lit(int(seq)).cast("long")),
-                        root, EVALUATIONS)
+def latest_results(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of each report time's newest version, which may have none."""
+    return rows.join(newest_runs(runs), ["as_of_ms", "version"], "left_semi").select(rows.columns)
 
 
-def read_evaluations(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_table(spark, root, EVALUATIONS)
+def read_results(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    rows = segments.read(spark, root, versioned(schema))
+    return latest_results(rows, read_runs(spark, root)).select(schema.fieldNames())
 
 
+def compact_results(spark: SparkSession, root: str, schema: T.StructType) -> None:
+    """Drop replaced rows. Those of a run that is still going on are newer than the noted ones and stay."""
+    runs = read_runs(spark, root)
+    noted = newest_runs(runs).select("as_of_ms", F.col("version").alias("newest"))
 
-DAILY = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("close_day", T.LongType()),
-    T.StructField("newest_open", T.LongType()),
-    T.StructField("newest_close", T.LongType()),
-    T.StructField("oldest_open", T.LongType()),
-])
+    def current(rows: DataFrame) -> DataFrame:
+        return rows.join(noted, "as_of_ms", "left").where("newest is null or version >= newest").drop("newest")
 
+    segments.rewrite(spark, root, versioned(schema), merge=current)
+    segments.rewrite(spark, f"{root}-runs", RUNS, merge=newest_runs)
 
-def daily_view(spark: SparkSession, root: str) -> DataFrame | None:
-    """Per (name, close day) newest open and close over the whole store, or
-    None before the summary of the landed candles has been written."""
-    if tables.current_generation(spark, f"{root}/daily") is None:
-        return None
-    log = tables.read_table(spark, f"{root}/daily", DAILY)
-    return log.groupBy("name", "close_day").agg(
+
+# ---------------------------------------------------------------- summaries
+
+def merge_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("name", "close_day").agg(
         F.max("newest_open").alias("newest_open"), F.max("newest_close").alias("newest_close"),
         F.min("oldest_open").alias("oldest_open"))
 
 
-def append_daily(summary: DataFrame, root: str) -> None:
-    tables.append_table(summary, f"{root}/daily", DAILY)
+def merge_hours(rows: DataFrame) -> DataFrame:
+    values = ["volume", "close", "close_time_ms", "version"]
+    return rows.groupBy("name", "h").agg(F.max_by(F.struct(*values), "version").alias("_v")).select(
+        "name", "h", *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _summary(spark: SparkSession, root: str, schema: T.StructType, merge, first) -> DataFrame:
+    """The merged summary; ``first`` gives its rows for the landed candles, which are read once."""
+    if not segments.segments(spark, root).live:
+        segments.append(first(), root, schema, number=1)
+    return merge(segments.read(spark, root, schema))
+
+
+def daily_view(spark: SparkSession, root: str, landed: DataFrame) -> DataFrame:
+    """Newest open and close and oldest open per name and UTC close day of the whole store."""
+    return _summary(spark, f"{root}/daily", DAILY, merge_days, lambda: backtest.daily_newest(landed))
+
+
+def hourly_view(spark: SparkSession, root: str, landed: DataFrame) -> DataFrame:
+    """Volume and newest close per name and UTC hour of close."""
+    rows = _summary(spark, f"{root}/hourly", HOURLY, merge_hours,
+                    lambda: backtest.hourly_sums(landed).withColumn("version", F.lit(0)))
+    return rows.where(F.col("close_time_ms").isNotNull())
+
+
+def merge_daily(changes: DataFrame, root: str) -> None:
+    segments.rewrite(changes.sparkSession, f"{root}/daily", DAILY, merge=merge_days, added=changes, small_bytes=SUMMARY_BYTES)
+
+
+def merge_hourly(changes: DataFrame, root: str, version: int) -> None:
+    segments.rewrite(changes.sparkSession, f"{root}/hourly", HOURLY, merge=merge_hours,
+                     added=changes.withColumn("version", F.lit(version)), small_bytes=SUMMARY_BYTES)

@@ -6,17 +6,17 @@ micro-batch:
 1. decodes the tick responses (``candle_limit`` 1), quarantines elements
    that cannot be stored and appends the just-closed candles whose
    (name, open_time_ms) is not stored yet;
-2. re-evaluates the spike report at every tick report time after the oldest
-   new candle (late candles included) and delivers one message per report
-   time, title and header only when nothing alerts;
-3. re-evaluates the trailing-day leaderboard at every HH:59:59 that the new
+2. evaluates the spike report at the report times that the new candles can
+   change and delivers one message per report time, title and header only
+   when nothing alerts;
+3. evaluates the trailing-day leaderboard at every HH:59:59 that the new
    candles reach or that became due, and delivers it.
 
-All writes are appends whose read views are idempotent (first response per
-candle, newest evaluation per report time), so a micro-batch replayed after
-a failure, a restart from the checkpoint, or a response landed twice leaves
-the results unchanged. No watermark is used: a late candle is stored however
-old and the reports it affects are recomputed.
+Every stored candle carries the number of the write that added it, and every
+evaluation notes the newest one it took into account. So each report finds for
+itself what is new to it: a micro-batch replayed after a failure evaluates what
+the failed one left open, and a response that lands twice evaluates nothing. No
+watermark is used: a late candle is stored however old.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ from candlewick import schemas
 from candlewick.functions.text import fence
 from candlewick.operators import candles as ops
 from candlewick.operators import klines
-from candlewick.plans import backtest, ingest, render, times
-from candlewick.sources import tables
-from candlewick.streaming import store
+from candlewick.plans import affected, backtest, gaps, ingest, render, times
 from candlewick.session import reliable
+from candlewick.sources import segments, tables
+from candlewick.streaming import landing, store
 
 ALERTS = T.StructType([
     T.StructField("as_of_ms", T.LongType()),
@@ -72,161 +72,197 @@ class TickJob:
         return f"{self.root}/outbox"
 
     def ticks(self, spark: SparkSession) -> DataFrame:
-        return store.tick_view(spark, self.root)
+        return store.tick_view(store.candle_log(spark, self.root))
+
+    def landed(self, spark: SparkSession) -> DataFrame:
+        return store.landed_candles(spark, self.root, self.base_candles)
 
     def store(self, spark: SparkSession) -> DataFrame:
-        return store.store_view(self.base_candles, self.ticks(spark))
+        return store.store_view(self.landed(spark), self.ticks(spark))
 
     def daily(self, spark: SparkSession) -> DataFrame:
-        """Newest open and close per (name, close day) of the whole store.
-
-        Made once from the landed candles (one scan of four columns) and
-        extended by each micro-batch's new rows, so later batches never rescan
-        history for a name's newest open time or the store's newest close.
-        """
-        view = store.daily_view(spark, self.root)
-        if view is None:
-            store.append_daily(backtest.daily_newest(self.base_candles), self.root)
-            view = store.daily_view(spark, self.root)
-        return view
+        return store.daily_view(spark, self.root, self.landed(spark))
 
     # ------------------------------------------------------------- ingest
 
-    def ingest(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Store the batch's new tick candles.
-
-        Returns the batch's valid tick candles that are not landed candles
-        (None when there are none). Report times are derived from these, not
-        from what this attempt appended, so a batch replayed after a crash
-        between the append and the delivery still delivers its reports.
-        """
-        spark = batch.sparkSession
+    def ingest(self, batch: DataFrame) -> None:
+        """Store the new candles and rejects of a batch of tick responses."""
         typed = ingest.tick_candles(batch).persist()
         try:
-            store.append_rejects(klines.rejects(typed), self.root, batch_id)
-            valid = klines.valid_candles(typed)
-            best = (valid.groupBy("name", "open_time_ms")
-                    .agg(F.min(F.struct("response_id", "pos", *schemas.CANDLE_COLUMNS[2:])).alias("_b"))
-                    .select(F.col("_b.response_id").alias("response_id"), F.col("_b.pos").alias("pos"),
-                            "name", "open_time_ms",
-                            *[F.col(f"_b.{c}").alias(c) for c in schemas.CANDLE_COLUMNS[2:]]))
-            span = best.agg(F.min("open_time_ms").alias("lo"), F.max("open_time_ms").alias("hi")).collect()[0]
-            if span["lo"] is None:
-                return None
-            # Only stored rows in the batch's open-time span can share a key;
-            # the bare range reaches the Parquet scan of both tables.
-            in_span = ((F.col("open_time_ms") >= F.lit(int(span["lo"])))
-                       & (F.col("open_time_ms") <= F.lit(int(span["hi"]))))
-            landed = self.base_candles.where(in_span).select("name", "open_time_ms")
-            candidates = reliable(best.join(landed, ["name", "open_time_ms"], "left_anti"))
-            if candidates.isEmpty():
-                return None
-            stored = (store.read_tick_log(spark, self.root).where(in_span)
-                      .groupBy("name", "open_time_ms").agg(F.min("response_id").alias("_stored")))
-            fresh = (candidates.join(stored, ["name", "open_time_ms"], "left")
-                     .where(F.col("_stored").isNull() | (F.col("response_id") < F.col("_stored")))
-                     .select("response_id", "pos", *schemas.CANDLE_COLUMNS))
-            self.daily(spark)
-            store.append_ticks(fresh, self.root)
-            store.append_daily(backtest.daily_newest(fresh), self.root)
-            return candidates
+            day = F.date_from_unix_date(F.floor(F.col("fetched_ms") / backtest.DAY_MS).cast("int")).alias("day")
+            store.append_rejects(klines.rejects(typed, day), self.root)
+            self.append(klines.valid_candles(typed))
         finally:
             typed.unpersist()
 
+    def append(self, candles: DataFrame) -> None:
+        """Store candles (with response_id and pos) whose name and open time are not stored yet.
+
+        Of the same candle in several responses the smallest response counts,
+        also where it arrives after the others.
+        """
+        spark, values = candles.sparkSession, ["response_id", "pos", *schemas.CANDLE_COLUMNS[2:]]
+        best = candles.groupBy("name", "open_time_ms").agg(F.min(F.struct(*values)).alias("_b")).select(
+            "name", "open_time_ms", *[F.col(f"_b.{c}").alias(c) for c in values])
+        span = best.agg(F.min("open_time_ms").alias("lo"), F.max("open_time_ms").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        # Only stored rows in the batch's open-time span can share a key;
+        # the bare range reaches the Parquet scan of both tables.
+        in_span = (F.col("open_time_ms") >= F.lit(int(span["lo"]))) & (F.col("open_time_ms") <= F.lit(int(span["hi"])))
+        landed = self.landed(spark).where(in_span).select("name", "open_time_ms")
+        stored = store.candle_log(spark, self.root).where(in_span & F.col("response_id").isNotNull()).groupBy(
+            "name", "open_time_ms").agg(F.min("response_id").alias("_stored"))
+        fresh = reliable(best.join(landed, ["name", "open_time_ms"], "left_anti")
+                         .join(stored, ["name", "open_time_ms"], "left")
+                         .where(F.col("_stored").isNull() | (F.col("response_id") < F.col("_stored"))).drop("_stored"))
+        if fresh.isEmpty():
+            return
+        self.daily(spark)
+        store.merge_daily(backtest.daily_newest(fresh), self.root)
+        store.append_ticks(fresh, self.root)
+
+    def changes(self, spark: SparkSession, results: str) -> tuple[DataFrame, int] | None:
+        """The tick candles that a report has not taken into account yet, and the number of the newest."""
+        done = store.read_runs(spark, results).agg(F.max("upto")).first()[0]
+        rows = reliable(store.candle_log(spark, self.root, done or 0).select("seq", *schemas.CANDLE_COLUMNS))
+        newest = rows.agg(F.max("seq")).first()[0]
+        return None if newest is None else (rows, newest)
+
     # ------------------------------------------------------------- reports
 
-    def deliver_spikes(self, new_rows: DataFrame, seq: int) -> None:
-        spark = new_rows.sparkSession
-        oldest = new_rows.agg(F.min("close_time_ms")).collect()[0][0]
-        # Tick rows closing after oldest - 5001 open at or after this floor;
-        # the filter is on the candle key, so it runs below the tick view's
-        # per-candle aggregate and prunes the tick log by file statistics.
-        floor = backtest.open_floor(self.daily(spark), int(oldest) - times.TICK_DELAY_MS)
-        report_times = (self.ticks(spark).where(F.col("open_time_ms") >= F.lit(floor))
-                        .select(times.spike_time_of(F.col("close_time_ms")).alias("as_of_ms"))
-                        .distinct().where(F.col("as_of_ms") > F.lit(int(oldest))))
-        report_times = reliable(report_times)
-        every = self.store(spark)
-        alerts = reliable(backtest.spikes_at(every, report_times, daily=self.daily(spark)))
-        store.append_versions(alerts, f"{self.root}/alerts", ALERTS, seq)
+    def _deliver(self, report: str, texts: DataFrame) -> None:
+        tables.deliver(texts.select(F.lit(report).alias("report"), "as_of_ms", F.lit(True).alias("markdown"),
+                                    fence(F.col("text"), True).alias("text")), self.outbox)
+
+    def deliver_spikes(self, spark: SparkSession) -> None:
+        """Evaluate the spike report at all times that new candles can change."""
+        results = f"{self.root}/alerts"
+        found = self.changes(spark, results)
+        if found is None:
+            return
+        changed, upto = found
+        candles, daily = self.store(spark), reliable(self.daily(spark))
+        known = store.read_runs(spark, results).where("as_of_ms is not null").select("as_of_ms").unionByName(
+            changed.select(times.spike_time_of(F.col("close_time_ms")).alias("as_of_ms")))
+        spans = affected.window_spans(changed, ops.SPIKE_LOOKBACK_S).unionByName(
+            affected.latest_spans(changed, candles, daily))
+        report_times = reliable(affected.times_in(known, reliable(spans)))
+        alerts = reliable(backtest.spikes_at(candles, report_times, daily=daily))
         lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
-        texts = render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
-                                render.spike_title(self.venue) + render.SPIKE_HEADER)
-        tables.deliver(texts.select(F.lit("volume_spikes").alias("report"), "as_of_ms",
-                                    F.lit(True).alias("markdown"), fence(F.col("text"), True).alias("text")),
-                       self.outbox)
-        store.record_evaluations(report_times, f"{self.root}/alert_runs", seq)
-
-    def leaderboard_times(self, new_rows: DataFrame, seq: int) -> DataFrame:
+        self._deliver("volume_spikes", render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
+                                                       render.spike_title(self.venue) + render.SPIKE_HEADER))
+        store.record_results(alerts, report_times, results, ALERTS, upto)
+
+    def hours_due(self, changed: DataFrame) -> DataFrame:
         """HH:59:59 times of all hours that ever held a tick close, once the store reaches them.
 
-        Each micro-batch notes the hours of its rows, so an hour that was not
+        Hours are noted when their first tick arrives, so one that was not
         complete at the time is still known when a later batch, after any
-        outage, makes it due. Old tick rows need not be read for that.
+        outage, makes it due.
         """
-        spark, notes = new_rows.sparkSession, f"{self.root}/board_hours"
-        store.record_evaluations(new_rows.select(
-            ((F.floor(F.col("close_time_ms") / F.lit(times.HOUR_MS)) + 1) * F.lit(times.HOUR_MS)
-             - F.lit(times.LEADERBOARD_OFFSET_MS)).cast("long").alias("as_of_ms")).distinct(), notes, seq)
-        newest = self.daily(spark).agg(F.max("newest_close")).collect()[0][0]
-        return store.read_evaluations(spark, notes).select("as_of_ms").distinct().where(
-            F.col("as_of_ms") <= F.lit(int(newest)))
-
-    def deliver_leaderboard(self, new_rows: DataFrame, seq: int) -> None:
-        spark = new_rows.sparkSession
-        span = new_rows.agg(F.min("close_time_ms").alias("lo"), F.max("close_time_ms").alias("hi")).collect()[0]
-        reach = int(span["hi"]) + ops.LEADERBOARD_LOOKBACK_S * 1000 + 1000
-        done = store.read_evaluations(spark, f"{self.root}/board_runs").select("as_of_ms").distinct()
-        due = self.leaderboard_times(new_rows, seq)
-        affected = due.where((F.col("as_of_ms") > F.lit(int(span["lo"]))) & (F.col("as_of_ms") <= F.lit(reach)))
-        targets = reliable(affected.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct())
+        spark, notes = changed.sparkSession, f"{self.root}/board-hours"
+        end = (F.floor(F.col("close_time_ms") / times.HOUR_MS) + 1) * times.HOUR_MS - times.LEADERBOARD_OFFSET_MS
+        known = segments.read(spark, notes, store.HOURS_DUE)
+        new = reliable(changed.select(end.cast("long").alias("as_of_ms")).distinct().join(known, "as_of_ms", "left_anti"))
+        if not new.isEmpty():
+            segments.append(new, notes, store.HOURS_DUE)
+        newest = self.daily(spark).agg(F.max("newest_close")).first()[0]
+        return segments.read(spark, notes, store.HOURS_DUE).distinct().where(F.col("as_of_ms") <= F.lit(int(newest)))
+
+    def update_hours(self, changed: DataFrame, upto: int) -> DataFrame:
+        """Sum up the hours of changed candles again; returns the sums of all hours."""
+        spark = changed.sparkSession
+        store.hourly_view(spark, self.root, self.landed(spark))
+        cells = changed.select("name", F.floor(F.col("close_time_ms") / times.HOUR_MS).alias("h")).distinct()
+        hours = [r[0] for r in cells.select("h").distinct().collect()]
+        floor = backtest.open_floor(self.daily(spark), min(hours) * times.HOUR_MS)
+        rows = self.store(spark).where(ops.in_periods("close_time_ms", hours, times.HOUR_MS)
+                                       & (F.col("open_time_ms") >= F.lit(floor)))
+        store.merge_hourly(cells.join(backtest.hourly_sums(rows), ["name", "h"], "left"), self.root, upto)
+        return store.hourly_view(spark, self.root, self.landed(spark))
+
+    def deliver_leaderboard(self, spark: SparkSession) -> None:
+        """Rank the symbols at every hour that has become due or whose day holds new candles."""
+        results = f"{self.root}/board"
+        found = self.changes(spark, results)
+        if found is None:
+            return
+        changed, upto = found
+        hourly = self.update_hours(changed, upto)
+        due = reliable(self.hours_due(changed))
+        done = store.read_runs(spark, results).select("as_of_ms")
+        within = affected.times_in(due, affected.window_spans(changed, ops.LEADERBOARD_LOOKBACK_S))
+        targets = reliable(within.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct())
         if targets.isEmpty():
+            store.record_results(None, targets, results, BOARD, upto)
             return
-        first = targets.agg(F.min("as_of_ms")).collect()[0][0]
+        first = targets.agg(F.min("as_of_ms")).first()[0]
         floor = backtest.open_floor(self.daily(spark), ops.window_start_ms(int(first), ops.LEADERBOARD_LOOKBACK_S))
         window_rows = self.store(spark).where(F.col("open_time_ms") >= F.lit(floor))
-        board = reliable(backtest.leaderboard_at(window_rows, targets))
-        store.append_versions(board, f"{self.root}/board", BOARD, seq)
+        board = reliable(backtest.leaderboard_at(window_rows, targets, hourly=hourly))
         lines = render.with_top_volume_line(board).select("as_of_ms", "rank", "line")
-        texts = render.assemble(lines, targets, ["as_of_ms"], ["rank"],
-                                render.top_volume_title(self.venue) + render.TOP_VOLUME_HEADER)
-        tables.deliver(texts.select(F.lit("top_volume_24h").alias("report"), "as_of_ms",
-                                    F.lit(True).alias("markdown"), fence(F.col("text"), True).alias("text")),
-                       self.outbox)
-        store.record_evaluations(targets, f"{self.root}/board_runs", seq)
+        self._deliver("top_volume_24h", render.assemble(lines, targets, ["as_of_ms"], ["rank"],
+                                                        render.top_volume_title(self.venue) + render.TOP_VOLUME_HEADER))
+        store.record_results(board, targets, results, BOARD, upto)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body: ingest, then re-evaluate what the new rows touch."""
-        new_rows = self.ingest(batch.where(F.col("candle_limit") == F.lit(klines.TICK_LIMIT)), batch_id)
-        if new_rows is None:
-            return
-        spark = new_rows.sparkSession
-        seq = tables.next_number(*[store.read_evaluations(spark, f"{self.root}/{runs}").select("seq")
-                                   for runs in ("alert_runs", "board_runs")])
+        """``foreachBatch`` body: ingest, then evaluate what the new rows can change."""
+        self.ingest(batch.where(F.col("candle_limit") == F.lit(klines.TICK_LIMIT)))
         if self.alerts:
-            self.deliver_spikes(new_rows, seq)
+            self.deliver_spikes(batch.sparkSession)
         if self.leaderboard:
-            self.deliver_leaderboard(new_rows, seq)
+            self.deliver_leaderboard(batch.sparkSession)
 
     # -------------------------------------------------------------- views
 
     def alert_view(self, spark: SparkSession) -> DataFrame:
-        runs = store.read_evaluations(spark, f"{self.root}/alert_runs")
-        return store.latest_versions(spark, f"{self.root}/alerts", ALERTS, runs)
+        return store.read_results(spark, f"{self.root}/alerts", ALERTS)
 
     def board_view(self, spark: SparkSession) -> DataFrame:
-        runs = store.read_evaluations(spark, f"{self.root}/board_runs")
-        return store.latest_versions(spark, f"{self.root}/board", BOARD, runs)
-
-
-def start(job: TickJob, spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-          file_glob: str = "*.parquet", available_now: bool = True,
-          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the tick stream over ``landing_dir``; one file holds landed responses."""
-    reader = spark.readStream.schema(schemas.KLINE_PAYLOADS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    writer = reader.parquet(landing_dir).writeStream.foreachBatch(job.process) \
-        .option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+        return store.read_results(spark, f"{self.root}/board", BOARD)
+
+    # -------------------------------------------------------------- upkeep
+
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite the many small files of all stored tables into few, while the stream runs or stands still.
+
+        Readers and the stream switch to the new files in one step. No candle
+        or reject is added, lost or changed; of reports and messages only
+        replaced versions go. The first time the landed candles are taken into
+        the stored table, and their own table is not read any more.
+        """
+        store.compact_candles(spark, self.root, self.base_candles)
+        segments.rewrite(spark, f"{self.root}/rejects", store.REJECT_LOG, "day")
+        store.compact_results(spark, f"{self.root}/alerts", ALERTS)
+        store.compact_results(spark, f"{self.root}/board", BOARD)
+        segments.rewrite(spark, f"{self.root}/board-hours", store.HOURS_DUE, merge=DataFrame.distinct)
+        tables.compact_deliveries(spark, self.outbox)
+
+    def repair(self, landed: DataFrame) -> DataFrame:
+        """Fill gaps of the store from landed candles (with response_id and pos); returns the gaps as they were.
+
+        Reports that the added candles can change are evaluated with the next
+        batch. A second run finds nothing to add.
+        """
+        stored = self.store(landed.sparkSession)
+        found = reliable(gaps.candle_gaps(stored, landed))
+        self.append(gaps.fillers(stored, landed))
+        return found
+
+    def stored_files(self, spark: SparkSession) -> DataFrame:
+        """``table_name, day, n_rows, n_files`` of the stored candles (by close) and rejects (by response)."""
+        log = store.candle_log(spark, self.root)
+        candles = tables.with_close_date(self.store(spark)).groupBy(F.col("close_date").alias("day")).agg(
+            F.count("*").alias("n_rows"))
+        files = log.groupBy(F.col("close_date").alias("file_day")).agg(F.count_distinct(F.input_file_name()).alias("n_files"))
+        rejects = store.reject_view(spark, self.root).groupBy("day").agg(
+            F.count("*").alias("n_rows"), F.count_distinct(F.input_file_name()).alias("n_files"))
+        both = candles.join(files, F.col("day").eqNullSafe(F.col("file_day"))).drop("file_day")
+        return both.select(F.lit("candles").alias("table_name"), "day", "n_rows", "n_files").unionByName(
+            rejects.select(F.lit("rejects").alias("table_name"), "day", "n_rows", "n_files"))
+
+
+def start(job: TickJob, spark: SparkSession, landing_dir: str, checkpoint_dir: str, **options) -> StreamingQuery:
+    """Start the tick stream over ``landing_dir``; the options are those of :func:`landing.start`."""
+    return landing.start(job.process, schemas.KLINE_PAYLOADS, spark, landing_dir, checkpoint_dir, **options)

@@ -84,7 +84,7 @@ def test_tick_view_floor_reaches_the_tick_log_scan(spark):
         F.col("id").alias("response_id"), F.lit(0).alias("pos"),
         "name", "open_time_ms", "open", "high", "low", "close", "volume", "close_time_ms")
     store.append_ticks(rows, root)
-    view = store.tick_view(spark, root).where(F.col("open_time_ms") >= F.lit(1706745000000))
+    view = store.tick_view(store.candle_log(spark, root)).where(F.col("open_time_ms") >= F.lit(1706745000000))
     text = plan_text(view)
     scan = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert any("GreaterThanOrEqual(open_time_ms,1706745000000)" in line for line in scan)
