@@ -8,12 +8,13 @@ time is judged. Only reports in one of these spans need another evaluation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as ops
 from candlewick.operators.joins import KeySet
 from candlewick.plans.backtest import DAY_MS, HOUR_MS, latest_intervals
+from candlewick.session import reliable
 
 
 def window_spans(changed: DataFrame, lookback_s: int) -> DataFrame:
@@ -34,21 +35,31 @@ def latest_spans(changed: DataFrame, candles: DataFrame, daily: DataFrame) -> Da
     found = opens.filter(rows, "open_time_ms", keep=True).groupBy("name", "open_time_ms").agg(
         F.min("close_time_ms").alias("close_time_ms"))
     asked = found.select("name", F.col("open_time_ms").alias("asked"))
-    later = daily.where(F.col("newest_open") > F.lit(opens.lowest)).join(asked, "name").where("newest_open > asked")
-    first_days = later.groupBy("name", "asked").agg(F.min("close_day").alias("close_day"))
+    first_days = reliable(_first_newer_days(asked, daily))
     days = [r[0] for r in first_days.select("close_day").distinct().collect()]
     day = F.floor(F.col("close_time_ms") / DAY_MS).alias("close_day")
     # The bound on the open time is known already; it passes below aggregates by candle.
     newer = rows.where(ops.in_periods("close_time_ms", days, DAY_MS) & (F.col("open_time_ms") > F.lit(opens.lowest)))
-    successors = (newer.select("name", day, "open_time_ms", "close_time_ms")
-                  .join(first_days, ["name", "close_day"]).where("open_time_ms > asked").groupBy("name", "asked")
-                  .agg(F.min(F.struct("close_time_ms", "open_time_ms")).alias("s"))
-                  .select("name", F.col("s.open_time_ms").alias("open_time_ms"), F.col("s.close_time_ms").alias("close_time_ms")))
+    successors = newer.select("name", day, "open_time_ms", "close_time_ms").join(
+        first_days.select("name", "close_day").distinct(), ["name", "close_day"], "left_semi").drop("close_day")
     since = changed.groupBy("open_time_ms").agg(F.min("close_time_ms").alias("since"))
     return (latest_intervals(found.unionByName(successors)).join(since, "open_time_ms")
             .select(F.greatest("a", "since").alias("a"), "b").where("a < b").distinct())
 
 
+def _first_newer_days(asked: DataFrame, daily: DataFrame) -> DataFrame:
+    """``name, asked, close_day``: the first day on which the name has a candle that opened after ``asked``."""
+    past = Window.partitionBy("name").orderBy("close_day").rowsBetween(Window.unboundedPreceding, -1)
+    rising = daily.withColumn("top", F.max("newest_open").over(past)).where("top is null or newest_open > top")
+    rows = rising.select("name", F.col("newest_open").alias("asked"), "close_day").unionByName(
+        asked.withColumn("close_day", F.lit(None).cast("long")))
+    # From the newest down, the last day passed has the next greater open time.
+    newer = Window.partitionBy("name").orderBy(F.col("asked").desc(), F.col("close_day").asc_nulls_first())
+    return rows.select("name", "asked", F.col("close_day").isNull().alias("is_asked"),
+                       F.last("close_day", ignorenulls=True).over(newer).alias("close_day")).where(
+        "is_asked and close_day is not null").drop("is_asked")
+
+
 def times_in(times: DataFrame, spans: DataFrame) -> DataFrame:
     """The distinct ``as_of_ms`` of ``times`` that lie in one of the spans."""
     bounds = times.agg(F.min("as_of_ms"), F.max("as_of_ms")).first()

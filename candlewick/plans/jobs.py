@@ -19,7 +19,7 @@ from candlewick.functions.text import fence
 from candlewick.operators import candles as ops
 from candlewick.operators import klines, snapshot, symbols
 from candlewick.operators.joins import broadcast_if_bounded
-from candlewick.plans import backtest, digest, ingest, prices, render, reports, times
+from candlewick.plans import audits, backtest, digest, ingest, prices, render, reports, times
 from candlewick.session import new_run_dir, reliable
 from candlewick.sources import payloads, tables
 from candlewick.streaming import digest as digest_stream
@@ -500,6 +500,17 @@ def outbox_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.outbox_messages(log, root)
 
 
+def delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per report and day, the scheduled messages that never went out, and those sent again, changed or lost."""
+    return audits.delivery_audit(tables.read_outbox_log(spark, base_dir))
+
+
+def response_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source and day, how many responses brought data, were empty, were errors or were broken."""
+    return audits.response_audit(tables.read_kline_payloads(spark, base_dir), tables.read_exchange_info(spark, base_dir),
+                                 tables.read_futures_snapshots(spark, base_dir))
+
+
 # --------------------------------------------------------------- backtests
 
 def spike_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -525,6 +536,12 @@ def spike_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _judged(tables.read_candles(spark, base_dir))
 
 
+def alert_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each lookback and threshold would have alerted, and how far prices moved afterwards."""
+    candles = tables.read_candles(spark, base_dir)
+    return prices.tuning(candles, times.spike_times(candles), _spike_time(candles))
+
+
 # --------------------------------------------------------------- streaming
 
 def _run_tick_stream(spark: SparkSession, base_dir: str, name: str, alerts: bool, leaderboard: bool):
@@ -568,6 +585,13 @@ def candle_gap_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.repair(reliable(klines.valid_candles(landed)))
 
 
+def venue_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hour's perpetual contracts against the last candle of the same coin on the other venue."""
+    job = _run_tick_stream(spark, base_dir, "venue_price_gap", alerts=False, leaderboard=False)
+    contracts = snapshot.hourly_snapshots(tables.read_futures_snapshots(spark, base_dir))
+    return prices.venue_gaps(reliable(contracts.select("snapshot_hour", "snapshot_ms", "name", "last")), job.store(spark))
+
+
 def hourly_snapshot_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed futures responses; return every hour's digest sections."""
     root = new_run_dir(spark, "hourly_snapshot_digest")

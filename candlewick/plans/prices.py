@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as ops
-from candlewick.plans.backtest import DAY_MS, HOUR_MS
+from candlewick.plans.backtest import DAY_MS, HOUR_MS, candidates_at
+from candlewick.session import reliable
 
 # The spike report looks at a candle 5 s after it closes, 185 s after it opens.
 ALERT_DELAY_MS = 185_000
+# Settings of the spike report that are compared.
+LOOKBACKS_S, THRESHOLDS = (3600, 9000, 86_400), (0, 1, 2, 3, 4, 5, 6)
 
 
 def prices_at(candles: DataFrame, moments: DataFrame) -> DataFrame:
@@ -64,3 +67,45 @@ def outcomes(candles: DataFrame, alerts: DataFrame, last_ms: int) -> DataFrame:
     base = F.when(F.col("price") != 0, F.col("price"))
     return wide.select("as_of_ms", "name", "open_time_ms", "price", (F.col("after_1h") / base - 1).alias("change_1h"),
                        (F.col("after_24h") / base - 1).alias("change_24h"))
+
+
+def tuning(candles: DataFrame, report_times: DataFrame, last_ms: int) -> DataFrame:
+    """One row per lookback and threshold: number of alerts on just-closed candles and the mean changes that followed.
+
+    The candles that are judged do not depend on the threshold, so each
+    lookback is evaluated once, and prices are looked up once for all settings.
+    """
+    times = reliable(report_times)
+    judged = None
+    for lookback_s in LOOKBACKS_S:
+        rows = candidates_at(candles, times, lookback_s).where(F.col("as_of_ms") == F.col("open_time_ms") + ALERT_DELAY_MS)
+        passed = F.filter(F.lit(list(THRESHOLDS)), lambda k: F.col("volume") > F.col("avg_vol") + k.cast("double") * F.col("stddev_vol"))
+        rows = rows.select(F.lit(lookback_s).cast("long").alias("lookback_s"), "as_of_ms", "name", "open_time_ms",
+                           F.explode(passed).alias("k")).distinct()
+        judged = rows if judged is None else judged.unionByName(rows)
+    alerts = reliable(judged)
+    found = outcomes(candles, alerts.select("as_of_ms", "name", "open_time_ms").distinct(), last_ms)
+    columns = {"1h": F.col("change_1h"), "24h": F.col("change_24h")}
+    sums = alerts.join(found, ["as_of_ms", "name", "open_time_ms"]).groupBy("lookback_s", "k").agg(
+        F.count("*").alias("n_alerts"), *[total for label, change in columns.items() for total in (
+            F.count(change).alias(f"n_{label}"), F.avg(change).alias(f"mean_change_{label}"),
+            F.avg(F.abs(change)).alias(f"mean_abs_change_{label}"))])
+    settings = candles.sparkSession.range(1).select(F.explode(F.lit(list(LOOKBACKS_S)).cast("array<bigint>")).alias("lookback_s")).select(
+        "lookback_s", F.explode(F.lit(list(THRESHOLDS))).alias("k"))
+    return settings.join(sums, ["lookback_s", "k"], "left").fillna(0, ["n_alerts", "n_1h", "n_24h"])
+
+
+def venue_gaps(contracts: DataFrame, candles: DataFrame, suffix: str = "-PERP", quote: str = "USDT") -> DataFrame:
+    """Contracts (snapshot_hour, snapshot_ms, name, last) against the newest close of the same coin's candles.
+
+    ``gap`` is a fraction of that close, NULL where either price is 0;
+    ``age_ms`` tells how old the close was. Contracts without candles are left out.
+    """
+    coin = F.col("name").substr(F.lit(1), F.length("name") - len(suffix))
+    matched = contracts.where(F.col("name").endswith(suffix)).withColumn("symbol", F.concat(coin, F.lit(quote)))
+    known = prices_at(candles, matched.select(F.col("symbol").alias("name"), F.col("snapshot_ms").alias("at_ms"))).where(
+        "close is not null").select(F.col("name").alias("symbol"), F.col("at_ms").alias("snapshot_ms"),
+                                    F.col("close").alias("candle_close"), "close_time_ms")
+    gap = F.when((F.col("last") != 0) & (F.col("candle_close") != 0), F.col("last") / F.col("candle_close") - 1)
+    return matched.join(known, ["symbol", "snapshot_ms"]).select(
+        "snapshot_hour", "name", "last", "candle_close", (F.col("snapshot_ms") - F.col("close_time_ms")).alias("age_ms"), gap.alias("gap"))

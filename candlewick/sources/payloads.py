@@ -54,6 +54,14 @@ def newest_readable(responses: DataFrame, readable, span_ms: int) -> int | None:
     return None
 
 
+def kline_elements() -> Column:
+    """The candles of a kline response; NULL unless it is an array of arrays."""
+    # A filter on the decoded body, also one that the planner infers for a plain
+    # explode, would parse each body again; here it is parsed once.
+    return F.get(F.filter(F.array(whole_json(schemas.KLINE_BODY, numbers_as_sent=True)),
+                          lambda elements: F.forall(elements, lambda element: element.isNotNull())), F.lit(0))
+
+
 def decode_klines(payloads: DataFrame) -> DataFrame:
     """One row per element of each kline response.
 
@@ -62,15 +70,16 @@ def decode_klines(payloads: DataFrame) -> DataFrame:
     text), ``pos`` is 0-based and ``size`` counts the response's elements. The
     symbol is the one requested, never read from the payload.
     """
-    # A filter on the decoded body, also one that the planner infers for a plain
-    # explode, would parse each body again; here it is parsed once.
-    body = F.get(F.filter(F.array(whole_json(schemas.KLINE_BODY, numbers_as_sent=True)),
-                          lambda elements: F.forall(elements, lambda element: element.isNotNull())), F.lit(0))
-    return (payloads.select(*KLINE_COLUMNS, body.alias("_body"))
+    return (payloads.select(*KLINE_COLUMNS, kline_elements().alias("_body"))
             .select(*KLINE_COLUMNS, F.size("_body").alias("size"), F.posexplode_outer("_body").alias("pos", "slots"))
             .where(F.col("pos").isNotNull()).select(*KLINE_COLUMNS, "pos", "size", "slots"))
 
 
+def is_object() -> Column:
+    """Whether the whole payload is one JSON object, whatever its fields."""
+    return whole_json(T.MapType(T.StringType(), T.StringType())).isNotNull()
+
+
 def symbols_array() -> F.Column:
     return whole_json(schemas.SYMBOLS_BODY).getField("symbols")
 
@@ -91,17 +100,21 @@ def decode_symbols(exchange_info: DataFrame) -> DataFrame:
             .select("response_id", "fetched_ms", "pos", F.col("s.symbol").alias("symbol")))
 
 
-def snapshot_responses(futures_snapshots: DataFrame) -> DataFrame:
-    """Futures-list responses with a ``result`` array (``success`` unchecked).
+def snapshot_elements() -> Column:
+    """The contracts of a futures-list response; NULL unless it has a ``result`` array (``success`` unchecked).
 
-    Output: ``response_id, fetched_ms, result``. An element that is no object
-    has only NULL fields; the response is then decoded element by element.
+    An element that is no object has only NULL fields; the response is then
+    decoded element by element.
     """
     element = schemas.SNAPSHOT_BODY["result"].dataType.elementType
     texts = whole_json(T.StructType([T.StructField("result", T.ArrayType(T.StringType()))])).getField("result")
-    result = F.coalesce(whole_json(schemas.SNAPSHOT_BODY).getField("result"),
-                        F.transform(texts, lambda text: F.from_json(text, element)))
-    return (futures_snapshots.select("response_id", "fetched_ms", result.alias("result"))
+    return F.coalesce(whole_json(schemas.SNAPSHOT_BODY).getField("result"),
+                      F.transform(texts, lambda text: F.from_json(text, element)))
+
+
+def snapshot_responses(futures_snapshots: DataFrame) -> DataFrame:
+    """Futures-list responses that can be read: ``response_id, fetched_ms, result``."""
+    return (futures_snapshots.select("response_id", "fetched_ms", snapshot_elements().alias("result"))
             .where(F.col("result").isNotNull()))
 
 

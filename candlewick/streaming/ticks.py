@@ -143,11 +143,14 @@ class TickJob:
             return
         changed, upto = found
         candles, daily = self.store(spark), reliable(self.daily(spark))
-        known = store.read_runs(spark, results).where("as_of_ms is not null").select("as_of_ms").unionByName(
-            changed.select(times.spike_time_of(F.col("close_time_ms")).alias("as_of_ms")))
-        spans = affected.window_spans(changed, ops.SPIKE_LOOKBACK_S).unionByName(
-            affected.latest_spans(changed, candles, daily))
-        report_times = reliable(affected.times_in(known, reliable(spans)))
+        oldest = changed.agg(F.min("close_time_ms")).first()[0]
+        report_times = changed.select(times.spike_time_of(F.col("close_time_ms")).alias("as_of_ms"))
+        evaluated = store.read_runs(spark, results).where(F.col("as_of_ms") > F.lit(oldest)).select("as_of_ms")
+        if not evaluated.isEmpty():  # only late candles have reports after them
+            spans = affected.window_spans(changed, ops.SPIKE_LOOKBACK_S).unionByName(
+                affected.latest_spans(changed, candles, daily))
+            report_times = report_times.unionByName(affected.times_in(evaluated, reliable(spans)))
+        report_times = reliable(report_times.distinct())
         alerts = reliable(backtest.spikes_at(candles, report_times, daily=daily))
         lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
         self._deliver("volume_spikes", render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
@@ -252,15 +255,19 @@ class TickJob:
 
     def stored_files(self, spark: SparkSession) -> DataFrame:
         """``table_name, day, n_rows, n_files`` of the stored candles (by close) and rejects (by response)."""
-        log = store.candle_log(spark, self.root)
-        candles = tables.with_close_date(self.store(spark)).groupBy(F.col("close_date").alias("day")).agg(
-            F.count("*").alias("n_rows"))
-        files = log.groupBy(F.col("close_date").alias("file_day")).agg(F.count_distinct(F.input_file_name()).alias("n_files"))
-        rejects = store.reject_view(spark, self.root).groupBy("day").agg(
-            F.count("*").alias("n_rows"), F.count_distinct(F.input_file_name()).alias("n_files"))
-        both = candles.join(files, F.col("day").eqNullSafe(F.col("file_day"))).drop("file_day")
-        return both.select(F.lit("candles").alias("table_name"), "day", "n_rows", "n_files").unionByName(
-            rejects.select(F.lit("rejects").alias("table_name"), "day", "n_rows", "n_files"))
+        def files(rows: DataFrame, day: str) -> DataFrame:
+            parts = rows.select(F.col(day).alias("file_day"), F.input_file_name().alias("file"))
+            return parts.groupBy("file_day").agg(F.count_distinct("file").alias("n_files"))
+
+        def counted(name: str, rows: DataFrame, written: DataFrame) -> DataFrame:
+            days = rows.groupBy("day").agg(F.count("*").alias("n_rows"))
+            return days.join(written, F.col("day").eqNullSafe(F.col("file_day"))).select(
+                F.lit(name).alias("table_name"), "day", "n_rows", "n_files")
+
+        candles = tables.with_close_date(self.store(spark)).withColumnRenamed("close_date", "day")
+        rejects = store.reject_view(spark, self.root)
+        return counted("candles", candles, files(store.candle_log(spark, self.root), "close_date")).unionByName(
+            counted("rejects", rejects, files(rejects, "day")))
 
 
 def start(job: TickJob, spark: SparkSession, landing_dir: str, checkpoint_dir: str, **options) -> StreamingQuery:

@@ -155,3 +155,31 @@ def test_newest_hour_steps_back_over_unreadable_responses(spark):
     frame = spark.createDataFrame(rows, schemas.FUTURES_SNAPSHOTS)
     assert snapshot.newest_snapshot_hour(frame) == hour
     assert snapshot.newest_snapshot_hour(frame.where("response_id = 3")) is None
+
+
+# Made-up bodies. The last ones close or extend whatever is put around them.
+WHOLE = ['{}', ' {} ', '\n{}\t']
+BROKEN = ['{}} trailing', '{},"x":1', '{}],"x":[1', '{}]', '{} {}', '{}x', '{}}}', '{},{}', "'{}'", '[{}', '{}],[{}']
+
+
+@pytest.mark.parametrize("decode, schema, before, body", [
+    (payloads.decode_klines, schemas.KLINE_PAYLOADS, ("AUSDT", 0, 1), "[[1],[2]]"),
+    (payloads.decode_symbols, schemas.EXCHANGE_INFO, (0,), '{"symbols":[{"symbol":"A"}]}'),
+    (payloads.decode_snapshot, schemas.FUTURES_SNAPSHOTS, (0,), '{"result":[{"name":"A"}]}'),
+    (symbols.price_scales, schemas.EXCHANGE_INFO, (0,), '{"symbols":[{"symbol":"A","pricePrecision":2}]}'),
+])
+def test_only_whole_bodies_count(spark, decode, schema, before, body):
+    rows = [(k, *before, form.replace("{}", body)) for k, form in enumerate(WHOLE + BROKEN)]
+    found = decode(spark.createDataFrame(rows, schema)).select("response_id").distinct().collect()
+    assert sorted(r["response_id"] for r in found) == list(range(len(WHOLE)))
+
+
+def test_numbers_stay_as_sent(spark):
+    texts = ["1.50", "1e3", "-0.10E-05", "12345678901234567890123", '"a \\" 1.50, 2"', '"1.0"', "0", "null", "true", '"\\u00e9\\\\"']
+    body = "[[" + ", ".join(texts) + "], [1.0]]"
+    bad = ["[[01]]", "[[1.]]", "[[.5]]", "[[+1]]", "[[1e]]", "[[1 2]]", "[[NaN]]", "[[-]]"]
+    rows = [(k, "AUSDT", 0, 1, b) for k, b in enumerate([body, *bad, "[[" + '"x",' * 200_000 + "1.50]]"])]
+    found = payloads.decode_klines(klines_df(spark, rows)).where("response_id < 9").collect()
+    assert [r["slots"] for r in sorted(found, key=lambda r: r["pos"])] == [
+        ["1.50", "1e3", "-0.10E-05", "12345678901234567890123", 'a " 1.50, 2', "1.0", "0", None, "true", "é\\"], ["1.0"]]
+    assert payloads.decode_klines(klines_df(spark, rows)).where("response_id = 9").first()["slots"][-1] == "1.50"

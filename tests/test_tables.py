@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.operators import candles as ops
-from candlewick.sources import tables
+from candlewick.sources import segments, tables
 from helpers import T0, candle, candles_df
 
 
@@ -89,6 +89,25 @@ def test_compacted_outbox_takes_in_later_messages(spark):
         assert ids(tables.read_table(spark, root, schemas.OUTBOX_WRITES)) == [2, 4]
 
 
+def test_a_message_that_lands_late_is_not_lost(spark):
+    root = fresh_root()
+    log = spark.createDataFrame([(k, "a", k, 0, True, str(k)) for k in (1, 2, 3)], schemas.OUTBOX_WRITES)
+    tables.compact_outbox(log.where("message_id != 2"), root)
+    assert sorted(r.message_id for r in tables.outbox_messages(log, root).collect()) == [1, 2, 3]
+    tables.compact_outbox(log.where("message_id = 2"), root)  # the covered files are gone by now
+    assert sorted(r.message_id for r in tables.read_table(spark, root, schemas.OUTBOX_WRITES).collect()) == [1, 2, 3]
+
+
+def test_delivered_messages_shrink(spark):
+    root = fresh_root()
+    for text in ("old", "new"):
+        tables.deliver(spark.createDataFrame([("a", t, True, text) for t in range(5)], schemas.OUTBOX), root)
+    tables.compact_deliveries(spark, root)
+    assert segments.read(spark, root, tables.OUTBOX_LOG).count() == 5
+    tables.deliver(spark.createDataFrame([("a", 0, True, "last")], schemas.OUTBOX), root)
+    assert sorted(r.text for r in tables.read_outbox(spark, root).collect()) == ["last"] + ["new"] * 4
+
+
 def test_a_later_message_wins_even_where_the_clock_went_back(spark, monkeypatch):
     root = fresh_root()
     for now, text in [(2_000, "first"), (1_000, "second")]:
