@@ -578,6 +578,13 @@ def stream_store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.stored_files(spark)
 
 
+def candle_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Move old candles that no report needs to an archive; returns the stored candle table afterwards."""
+    job = ticks.TickJob(tables.read_candles(spark, base_dir), new_run_dir(spark, "candle_retention"))
+    job.retire(spark)
+    return job.landed(spark)
+
+
 def candle_gap_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the tick responses, then fill the store's gaps from the backfill responses; returns the gaps."""
     job = _run_tick_stream(spark, base_dir, "candle_gap_repair", alerts=False, leaderboard=False)

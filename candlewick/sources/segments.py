@@ -94,13 +94,19 @@ def _write(df: DataFrame, target: str, schema: T.StructType, by: str | None) ->
     (writer.partitionBy(by) if by else writer).parquet(target)
 
 
-def append(df: DataFrame, root: str, schema: T.StructType, by: str | None = None, number: int | None = None) -> None:
-    """Add rows as a segment, in one folder per value of ``by``. ``number`` comes from :func:`next_number`."""
+def append(df: DataFrame, root: str, schema: T.StructType, by: str | None = None, number: int | None = None) -> str:
+    """Add rows as a segment, in one folder per value of ``by``; returns its name.
+
+    ``number`` comes from :func:`next_number`.
+    """
     number = next_number(df.sparkSession, root) if number is None else number
-    _write(df, os.path.join(root, f"{PREFIX}{number:020d}-{uuid.uuid4().hex[:8]}"), schema, by)
+    name = f"{PREFIX}{number:020d}-{uuid.uuid4().hex[:8]}"
+    _write(df, os.path.join(root, name), schema, by)
+    return name
 
 
-def _read(spark: SparkSession, root: str, schema: T.StructType, names: list[str]) -> DataFrame:
+def read_segments(spark: SparkSession, root: str, schema: T.StructType, names: list[str]) -> DataFrame:
+    """The rows of some segments."""
     if not names:
         return schemas.empty_frame(spark, schema)
     rows = spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{n}" for n in names])
@@ -110,13 +116,13 @@ def _read(spark: SparkSession, root: str, schema: T.StructType, names: list[str]
 def read(spark: SparkSession, root: str, schema: T.StructType, after: int | None = None) -> DataFrame:
     """All rows, or those of segments numbered above ``after``; none where the table does not exist."""
     live = segments(spark, root).live
-    return _read(spark, root, schema, [n for n in live if after is None or _number(n) > after])
+    return read_segments(spark, root, schema, [n for n in live if after is None or _number(n) > after])
 
 
 def rewrite(spark: SparkSession, root: str, schema: T.StructType, by: str | None = None,
             merge: Callable[[DataFrame], DataFrame] | None = None, added: DataFrame | None = None,
-            absorbed: Iterable[str] = (), small_bytes: int = SMALL_BYTES) -> None:
-    """Put the rows of all small segments, and of ``added``, into one new segment.
+            absorbed: Iterable[str] = (), small_bytes: int = SMALL_BYTES, names: list[str] | None = None) -> None:
+    """Put the rows of all small segments, or of those in ``names``, and of ``added`` into one new segment.
 
     ``merge`` may reduce these rows, for instance to the newest version of
     each; it must give the same when its result is merged again with others.
@@ -125,11 +131,11 @@ def rewrite(spark: SparkSession, root: str, schema: T.StructType, by: str | None
     """
     found = segments(spark, root)
     fs, _ = file_system(spark, root)
-    small = [n for n in found.live
-             if fs.getContentSummary(file_system(spark, f"{root}/{n}")[1]).getLength() < small_bytes]
-    if len(small) < 2 and added is None:
+    small = names if names is not None else [
+        n for n in found.live if fs.getContentSummary(file_system(spark, f"{root}/{n}")[1]).getLength() < small_bytes]
+    if len(small) < 2 and added is None and names is None:
         return
-    rows = _read(spark, root, schema, small)
+    rows = read_segments(spark, root, schema, small)
     if added is not None:
         rows = rows.unionByName(conform(added, schema)) if small else conform(added, schema)
     target = f"{root}/{PREFIX}{next_number(spark, root):020d}-{uuid.uuid4().hex[:8]}{REWRITTEN}"

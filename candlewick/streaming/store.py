@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick import schemas
-from candlewick.plans import backtest
+from candlewick.plans import backtest, retention
 from candlewick.sources import segments, tables
 
 
@@ -37,7 +37,8 @@ DAILY = T.StructType([T.StructField("name", T.StringType()), *_longs("close_day"
 HOURLY = T.StructType([T.StructField("name", T.StringType()), *_longs("h"), T.StructField("volume", T.DoubleType()),
                        T.StructField("close", T.DoubleType()), *_longs("close_time_ms", "version")])
 
-LANDED = "landed"
+# What the candle table's rewrites note besides its own segments.
+LANDED, ARCHIVED, CUTOFF = "landed", "archived/", "cutoff="
 # Summaries are merged with every batch, so what one merge rewrites is kept small.
 SUMMARY_BYTES = 64 << 20
 
@@ -78,15 +79,49 @@ def append_ticks(rows: DataFrame, root: str) -> None:
     segments.append(rows, f"{root}/candles", CANDLE_LOG, "close_date", number)
 
 
+def _as_log(landed: DataFrame) -> DataFrame:
+    absent = {c: F.lit(None) for c in ("response_id", "pos", "seq")}
+    return tables.with_close_date(landed.select(*schemas.STORED_CANDLE_COLUMNS)).withColumns(absent)
+
+
 def compact_candles(spark: SparkSession, root: str, base_candles: DataFrame) -> None:
     """Put small writes together, day by day; the first time also take in the landed candles."""
-    landed = None
-    if LANDED not in segments.segments(spark, f"{root}/candles").replaced:
-        absent = {c: F.lit(None) for c in ("response_id", "pos", "seq")}
-        landed = tables.with_close_date(base_candles.select(*schemas.STORED_CANDLE_COLUMNS)).withColumns(absent)
+    landed = None if LANDED in segments.segments(spark, f"{root}/candles").replaced else _as_log(base_candles)
     segments.rewrite(spark, f"{root}/candles", CANDLE_LOG, "close_date", added=landed, absorbed=[LANDED])
 
 
+def archive_candles(spark: SparkSession, root: str, base_candles: DataFrame) -> None:
+    """Move the candles that no later report reads to an archive table.
+
+    The archive's new segment counts once the rewritten candle table names it,
+    so candles change tables in one step, and those written meanwhile stay.
+    """
+    found = segments.segments(spark, f"{root}/candles")
+    rows = segments.read_segments(spark, f"{root}/candles", CANDLE_LOG, found.live)
+    landed = None if LANDED in found.replaced else _as_log(base_candles)
+    every = rows if landed is None else rows.unionByName(segments.conform(landed, CANDLE_LOG))
+    needed = retention.Retention.of(every)
+    if needed is None:
+        return
+    name = segments.append(needed.marked(every).where("not kept"), f"{root}/archive", CANDLE_LOG, "close_date")
+    segments.rewrite(spark, f"{root}/candles", CANDLE_LOG, "close_date", merge=lambda r: needed.marked(r).where("kept"), added=landed,
+                     absorbed=[LANDED, f"{ARCHIVED}{name}", f"{CUTOFF}{needed.cutoff}"], names=found.live)
+
+
+def _noted(spark: SparkSession, root: str, kind: str) -> list[str]:
+    return [n.removeprefix(kind) for n in segments.segments(spark, f"{root}/candles").replaced if n.startswith(kind)]
+
+
+def archive(spark: SparkSession, root: str) -> DataFrame:
+    """All archived candles, as they were stored."""
+    return segments.read_segments(spark, f"{root}/archive", CANDLE_LOG, _noted(spark, root, ARCHIVED))
+
+
+def first_open_report(spark: SparkSession, root: str) -> int:
+    """The earliest report time whose candles are all in the store; earlier reports are final."""
+    return max([int(n) + backtest.DAY_MS for n in _noted(spark, root, CUTOFF)], default=0)
+
+
 # ----------------------------------------------------------------- rejects
 
 def append_rejects(rejects: DataFrame, root: str) -> None:

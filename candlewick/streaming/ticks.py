@@ -110,7 +110,8 @@ class TickJob:
         # Only stored rows in the batch's open-time span can share a key;
         # the bare range reaches the Parquet scan of both tables.
         in_span = (F.col("open_time_ms") >= F.lit(int(span["lo"]))) & (F.col("open_time_ms") <= F.lit(int(span["hi"])))
-        landed = self.landed(spark).where(in_span).select("name", "open_time_ms")
+        landed = self.landed(spark).unionByName(
+            store.archive(spark, self.root).select(*schemas.STORED_CANDLE_COLUMNS)).where(in_span).select("name", "open_time_ms")
         stored = store.candle_log(spark, self.root).where(in_span & F.col("response_id").isNotNull()).groupBy(
             "name", "open_time_ms").agg(F.min("response_id").alias("_stored"))
         fresh = reliable(best.join(landed, ["name", "open_time_ms"], "left_anti")
@@ -150,7 +151,7 @@ class TickJob:
             spans = affected.window_spans(changed, ops.SPIKE_LOOKBACK_S).unionByName(
                 affected.latest_spans(changed, candles, daily))
             report_times = report_times.unionByName(affected.times_in(evaluated, reliable(spans)))
-        report_times = reliable(report_times.distinct())
+        report_times = reliable(report_times.distinct().where(F.col("as_of_ms") >= F.lit(store.first_open_report(spark, self.root))))
         alerts = reliable(backtest.spikes_at(candles, report_times, daily=daily))
         lines = render.with_spike_line(alerts).select("as_of_ms", "name", "open_time_ms", "line")
         self._deliver("volume_spikes", render.assemble(lines, report_times, ["as_of_ms"], ["name", "open_time_ms"],
@@ -196,7 +197,8 @@ class TickJob:
         due = reliable(self.hours_due(changed))
         done = store.read_runs(spark, results).select("as_of_ms")
         within = affected.times_in(due, affected.window_spans(changed, ops.LEADERBOARD_LOOKBACK_S))
-        targets = reliable(within.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct())
+        targets = reliable(within.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct().where(
+            F.col("as_of_ms") >= F.lit(store.first_open_report(spark, self.root))))
         if targets.isEmpty():
             store.record_results(None, targets, results, BOARD, upto)
             return
@@ -253,6 +255,14 @@ class TickJob:
         self.append(gaps.fillers(stored, landed))
         return found
 
+    def retire(self, spark: SparkSession) -> None:
+        """Move candles that no report of the last day or later reads to the archive.
+
+        Earlier reports are final from then on: a candle that lands later is
+        stored, but changes only reports whose candles are all still there.
+        """
+        store.archive_candles(spark, self.root, self.base_candles)
+
     def stored_files(self, spark: SparkSession) -> DataFrame:
         """``table_name, day, n_rows, n_files`` of the stored candles (by close) and rejects (by response)."""
         def files(rows: DataFrame, day: str) -> DataFrame:

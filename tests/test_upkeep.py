@@ -200,3 +200,36 @@ def test_last_known_price(spark):
              ("A", T0 + 9, 4.0), ("A", T0 + 40 * day, 4.0), ("B", T0, None), ("B", T0 + 1, 9.0), ("C", T0, None), ("B", T0 + 1, 9.0)]
     got = prices.prices_at(candles, spark.createDataFrame([a[:2] for a in asked], "name string, at_ms long"))
     assert sorted((r["name"], r["at_ms"], str(r["close"])) for r in got.collect()) == sorted({(n, t, str(c)) for n, t, c in asked})
+
+
+def test_old_candles_move_to_the_archive_in_one_step(spark, tmp_path, monkeypatch):
+    """BUSDT stopped three days ago; reports of the last day read two days of candles and its last one."""
+    rows = [candle("AUSDT", a, (5 + a % 3) * MILLION) for a in range(0, 1500)] + [candle("BUSDT", a, MILLION) for a in range(1400, 1420)]
+    rows += rows[-1:] + [(None, "AUSDT", None, 1.0, 1.0, 1.0, 1.0, 1.0, None)]
+    candles = candles_df(spark, rows)
+    job, write = ticks.TickJob(candles, str(tmp_path), leaderboard=False), segments._write
+
+    def broken(df, target, schema, by):
+        if target.endswith(segments.REWRITTEN):
+            raise RuntimeError("stopped by the test")
+        write(df, target, schema, by)
+
+    monkeypatch.setattr(segments, "_write", broken)
+    with pytest.raises(RuntimeError):
+        job.retire(spark)
+    assert job.store(spark).count() == len(rows) and store.archive(spark, job.root).isEmpty()
+    monkeypatch.setattr(segments, "_write", write)
+    for _ in range(2):
+        job.retire(spark)
+        kept = {(r["name"], r["open_time_ms"]) for r in job.store(spark).collect()}
+        # At BUSDT's last open time AUSDT's candle is judged too.
+        assert kept == {("AUSDT", open_ms(a)) for a in [*range(961), 1400]} | {("BUSDT", open_ms(1400))}
+        assert store.archive(spark, job.root).count() == len(rows) - 963
+
+    # A candle that lands again is not stored anew; one that was missing is, but old reports stay.
+    job.process(responses(spark, [(1, "AUSDT", 1450, MILLION), (2, "BUSDT", 1390, MILLION), (3, "AUSDT", -1, 90 * MILLION)]), 0)
+    assert sorted(r["open_time_ms"] for r in job.ticks(spark).collect()) == [open_ms(1390), open_ms(-1)]
+    assert [r["as_of_ms"] for r in job.alert_view(spark).collect()] == [close_ms(-1) + 5001]
+    times = spark.createDataFrame([(close_ms(a) + 5001,) for a in (0, 100, 479)], "as_of_ms long")
+    assert sorted(map(tuple, backtest.candidates_at(job.landed(spark), times).collect())) == sorted(
+        map(tuple, backtest.candidates_at(candles, times).collect()))
