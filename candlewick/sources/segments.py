@@ -75,15 +75,25 @@ def segments(spark: SparkSession, root: str) -> Segments:
         return fs.exists(file_system(spark, f"{root}/{name}/_SUCCESS")[1])
 
     # Each list takes in the one before it, so the newest complete one is enough.
-    newest = next((n for n in reversed(names) if n.endswith(REWRITTEN) and complete(n)), None)
+    rewritten = next((n for n in reversed(names) if n.endswith(REWRITTEN) and complete(n)), None)
     replaced: set[str] = set()
-    if newest:
-        stream = fs.open(file_system(spark, f"{root}/{newest}/{REPLACED_LIST}")[1])
+    if rewritten:
+        stream = fs.open(file_system(spark, f"{root}/{rewritten}/{REPLACED_LIST}")[1])
         replaced = set(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")) - {""}
         stream.close()
     return Segments([n for n in names if n not in replaced and complete(n)], replaced, names)
 
 
+def note(found: Segments, kind: str) -> int | None:
+    """The number that the last rewrite noted under a kind."""
+    return next((int(n.split(":")[1]) for n in found.replaced if n.startswith(f"{kind}:")), None)
+
+
+def newest(spark: SparkSession, root: str) -> int:
+    """The number of the newest segment that counts; 0 where there is none."""
+    return max([_number(n) for n in segments(spark, root).live], default=0)
+
+
 def next_number(spark: SparkSession, root: str) -> int:
     """A number above those of all segments so far, even where the clock went back."""
     return max([time.time_ns(), *[_number(n) + 1 for n in segments(spark, root).every[-1:]]])
@@ -127,7 +137,8 @@ def rewrite(spark: SparkSession, root: str, schema: T.StructType, by: str | None
     ``merge`` may reduce these rows, for instance to the newest version of
     each; it must give the same when its result is merged again with others.
     ``absorbed`` names sources outside the table whose rows are in ``added``;
-    they show up in ``Segments.replaced`` from then on.
+    they show up in ``Segments.replaced`` from then on. A name of the form
+    ``kind:value`` takes the place of an earlier one of its kind.
     """
     found = segments(spark, root)
     fs, _ = file_system(spark, root)
@@ -140,7 +151,8 @@ def rewrite(spark: SparkSession, root: str, schema: T.StructType, by: str | None
         rows = rows.unionByName(conform(added, schema)) if small else conform(added, schema)
     target = f"{root}/{PREFIX}{next_number(spark, root):020d}-{uuid.uuid4().hex[:8]}{REWRITTEN}"
     # Names of folders that have been expired meanwhile are forgotten.
-    kept = {n for n in found.replaced if n in found.every or not n.startswith(PREFIX)}
+    kinds = {name.split(":")[0] for name in absorbed if ":" in name}
+    kept = {n for n in found.replaced if n in found.every or not (n.startswith(PREFIX) or n.split(":")[0] in kinds)}
     stream = fs.create(file_system(spark, f"{target}/{REPLACED_LIST}")[1])
     stream.write("\n".join(sorted(kept | set(small) | set(absorbed))).encode("utf-8"))
     stream.close()

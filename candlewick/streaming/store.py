@@ -6,9 +6,9 @@ Of tick rows with the same (name, open_time_ms) the one from the smallest
 response counts, so a candle that lands again never counts twice.
 
 Two summaries spare the recurring reports most of the history: one row per
-symbol and day, and volume and close per symbol and hour. A batch merges its
-changes into the newest part of a summary, so their size follows the symbols
-and days, and not the number of batches.
+symbol and day, and volume and close per symbol and hour. New candles are
+merged into the newest part of a summary when it is next read, so its size
+follows the symbols and days, and not the number of batches.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick import schemas
+from candlewick.operators import candles as ops
 from candlewick.plans import backtest, retention
+from candlewick.session import reliable
 from candlewick.sources import segments, tables
 
 
@@ -38,9 +40,11 @@ HOURLY = T.StructType([T.StructField("name", T.StringType()), *_longs("h"), T.St
                        T.StructField("close", T.DoubleType()), *_longs("close_time_ms", "version")])
 
 # What the candle table's rewrites note besides its own segments.
-LANDED, ARCHIVED, CUTOFF = "landed", "archived/", "cutoff="
+LANDED, ARCHIVED, CUTOFF = "landed", "archived/", "cutoff"
 # Summaries are merged with every batch, so what one merge rewrites is kept small.
 SUMMARY_BYTES = 64 << 20
+# What a summary notes: the newest candle write that it holds.
+UPTO = "upto"
 
 
 # ----------------------------------------------------------------- candles
@@ -105,21 +109,20 @@ def archive_candles(spark: SparkSession, root: str, base_candles: DataFrame) ->
         return
     name = segments.append(needed.marked(every).where("not kept"), f"{root}/archive", CANDLE_LOG, "close_date")
     segments.rewrite(spark, f"{root}/candles", CANDLE_LOG, "close_date", merge=lambda r: needed.marked(r).where("kept"), added=landed,
-                     absorbed=[LANDED, f"{ARCHIVED}{name}", f"{CUTOFF}{needed.cutoff}"], names=found.live)
-
-
-def _noted(spark: SparkSession, root: str, kind: str) -> list[str]:
-    return [n.removeprefix(kind) for n in segments.segments(spark, f"{root}/candles").replaced if n.startswith(kind)]
+                     absorbed=[LANDED, f"{ARCHIVED}{name}", f"{CUTOFF}:{needed.cutoff}"], names=found.live)
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
     """All archived candles, as they were stored."""
-    return segments.read_segments(spark, f"{root}/archive", CANDLE_LOG, _noted(spark, root, ARCHIVED))
+    noted = segments.segments(spark, f"{root}/candles").replaced
+    names = [n.removeprefix(ARCHIVED) for n in noted if n.startswith(ARCHIVED)]
+    return segments.read_segments(spark, f"{root}/archive", CANDLE_LOG, names)
 
 
 def first_open_report(spark: SparkSession, root: str) -> int:
     """The earliest report time whose candles are all in the store; earlier reports are final."""
-    return max([int(n) + backtest.DAY_MS for n in _noted(spark, root, CUTOFF)], default=0)
+    cutoff = segments.note(segments.segments(spark, f"{root}/candles"), CUTOFF)
+    return 0 if cutoff is None else cutoff + backtest.DAY_MS
 
 
 # ----------------------------------------------------------------- rejects
@@ -202,29 +205,42 @@ def merge_hours(rows: DataFrame) -> DataFrame:
         "name", "h", *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _summary(spark: SparkSession, root: str, schema: T.StructType, merge, first) -> DataFrame:
-    """The merged summary; ``first`` gives its rows for the landed candles, which are read once."""
-    if not segments.segments(spark, root).live:
-        segments.append(first(), root, schema, number=1)
-    return merge(segments.read(spark, root, schema))
+def _summary(spark: SparkSession, folder: str, upto: int, schema: T.StructType, merge, rows_since) -> DataFrame:
+    """A summary, brought up to date with the candle writes up to a number.
+
+    ``rows_since`` gives the summary's rows for the candles written after a
+    number, or for the whole store where there is no summary yet.
+    """
+    done = segments.note(segments.segments(spark, folder), UPTO)
+    if done is None or done < upto:
+        segments.rewrite(spark, folder, schema, merge=merge, added=rows_since(done), absorbed=[f"{UPTO}:{upto}"],
+                         small_bytes=SUMMARY_BYTES)
+    return merge(segments.read(spark, folder, schema))
 
 
-def daily_view(spark: SparkSession, root: str, landed: DataFrame) -> DataFrame:
-    """Newest open and close and oldest open per name and UTC close day of the whole store."""
-    return _summary(spark, f"{root}/daily", DAILY, merge_days, lambda: backtest.daily_newest(landed))
+def newest_write(spark: SparkSession, root: str) -> int:
+    """The number of the last candle write. Candles read afterwards hold at least all up to it."""
+    return segments.newest(spark, f"{root}/candles")
 
 
-def hourly_view(spark: SparkSession, root: str, landed: DataFrame) -> DataFrame:
-    """Volume and newest close per name and UTC hour of close."""
-    rows = _summary(spark, f"{root}/hourly", HOURLY, merge_hours,
-                    lambda: backtest.hourly_sums(landed).withColumn("version", F.lit(0)))
-    return rows.where(F.col("close_time_ms").isNotNull())
+def daily_view(spark: SparkSession, root: str, candles: DataFrame, upto: int) -> DataFrame:
+    """Newest open and close and oldest open per name and UTC close day of the whole store ``candles``."""
+    return _summary(spark, f"{root}/daily", upto, DAILY, merge_days, lambda done: backtest.daily_newest(
+        candles if done is None else candle_log(spark, root, done)))
 
 
-def merge_daily(changes: DataFrame, root: str) -> None:
-    segments.rewrite(changes.sparkSession, f"{root}/daily", DAILY, merge=merge_days, added=changes, small_bytes=SUMMARY_BYTES)
+def hourly_view(spark: SparkSession, root: str, candles: DataFrame, upto: int, daily: DataFrame) -> DataFrame:
+    """Volume and newest close per name and UTC hour of close; hours with new candles are summed up again."""
+    number = segments.next_number(spark, f"{root}/hourly")
 
+    def sums(done: int | None) -> DataFrame:
+        if done is None:
+            return backtest.hourly_sums(candles).withColumn("version", F.lit(number))
+        cells = reliable(candle_log(spark, root, done).select(
+            "name", F.floor(F.col("close_time_ms") / backtest.HOUR_MS).alias("h")).distinct())
+        hours = [r[0] for r in cells.select("h").distinct().collect()]
+        floor = backtest.open_floor(daily, min(hours, default=0) * backtest.HOUR_MS)
+        rows = candles.where(ops.in_periods("close_time_ms", hours, backtest.HOUR_MS) & (F.col("open_time_ms") >= F.lit(floor)))
+        return cells.join(backtest.hourly_sums(rows), ["name", "h"], "left").withColumn("version", F.lit(number))
 
-def merge_hourly(changes: DataFrame, root: str, version: int) -> None:
-    segments.rewrite(changes.sparkSession, f"{root}/hourly", HOURLY, merge=merge_hours,
-                     added=changes.withColumn("version", F.lit(version)), small_bytes=SUMMARY_BYTES)
+    return _summary(spark, f"{root}/hourly", upto, HOURLY, merge_hours, sums).where(F.col("close_time_ms").isNotNull())

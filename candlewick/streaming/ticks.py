@@ -81,7 +81,8 @@ class TickJob:
         return store.store_view(self.landed(spark), self.ticks(spark))
 
     def daily(self, spark: SparkSession) -> DataFrame:
-        return store.daily_view(spark, self.root, self.landed(spark))
+        upto = store.newest_write(spark, self.root)
+        return store.daily_view(spark, self.root, self.store(spark), upto)
 
     # ------------------------------------------------------------- ingest
 
@@ -117,18 +118,17 @@ class TickJob:
         fresh = reliable(best.join(landed, ["name", "open_time_ms"], "left_anti")
                          .join(stored, ["name", "open_time_ms"], "left")
                          .where(F.col("_stored").isNull() | (F.col("response_id") < F.col("_stored"))).drop("_stored"))
-        if fresh.isEmpty():
-            return
-        self.daily(spark)
-        store.merge_daily(backtest.daily_newest(fresh), self.root)
-        store.append_ticks(fresh, self.root)
-
-    def changes(self, spark: SparkSession, results: str) -> tuple[DataFrame, int] | None:
-        """The tick candles that a report has not taken into account yet, and the number of the newest."""
-        done = store.read_runs(spark, results).agg(F.max("upto")).first()[0]
-        rows = reliable(store.candle_log(spark, self.root, done or 0).select("seq", *schemas.CANDLE_COLUMNS))
-        newest = rows.agg(F.max("seq")).first()[0]
-        return None if newest is None else (rows, newest)
+        if not fresh.isEmpty():
+            store.append_ticks(fresh, self.root)
+
+    def changes(self, spark: SparkSession, results: str) -> tuple[DataFrame, int, int] | None:
+        """The tick candles that a report has not taken into account yet, the newest one's number and the oldest close."""
+        done = store.read_runs(spark, results).agg(F.max("upto")).first()[0] or 0
+        if store.newest_write(spark, self.root) <= done:
+            return None
+        rows = reliable(store.candle_log(spark, self.root, done).select("seq", *schemas.CANDLE_COLUMNS))
+        newest, oldest = rows.agg(F.max("seq"), F.min("close_time_ms")).first()
+        return None if newest is None else (rows, newest, oldest)
 
     # ------------------------------------------------------------- reports
 
@@ -136,15 +136,14 @@ class TickJob:
         tables.deliver(texts.select(F.lit(report).alias("report"), "as_of_ms", F.lit(True).alias("markdown"),
                                     fence(F.col("text"), True).alias("text")), self.outbox)
 
-    def deliver_spikes(self, spark: SparkSession) -> None:
+    def deliver_spikes(self, spark: SparkSession, daily: DataFrame) -> None:
         """Evaluate the spike report at all times that new candles can change."""
         results = f"{self.root}/alerts"
         found = self.changes(spark, results)
         if found is None:
             return
-        changed, upto = found
-        candles, daily = self.store(spark), reliable(self.daily(spark))
-        oldest = changed.agg(F.min("close_time_ms")).first()[0]
+        changed, upto, oldest = found
+        candles = self.store(spark)
         report_times = changed.select(times.spike_time_of(F.col("close_time_ms")).alias("as_of_ms"))
         evaluated = store.read_runs(spark, results).where(F.col("as_of_ms") > F.lit(oldest)).select("as_of_ms")
         if not evaluated.isEmpty():  # only late candles have reports after them
@@ -158,7 +157,7 @@ class TickJob:
                                                        render.spike_title(self.venue) + render.SPIKE_HEADER))
         store.record_results(alerts, report_times, results, ALERTS, upto)
 
-    def hours_due(self, changed: DataFrame) -> DataFrame:
+    def hours_due(self, changed: DataFrame, daily: DataFrame) -> DataFrame:
         """HH:59:59 times of all hours that ever held a tick close, once the store reaches them.
 
         Hours are noted when their first tick arrives, so one that was not
@@ -171,30 +170,17 @@ class TickJob:
         new = reliable(changed.select(end.cast("long").alias("as_of_ms")).distinct().join(known, "as_of_ms", "left_anti"))
         if not new.isEmpty():
             segments.append(new, notes, store.HOURS_DUE)
-        newest = self.daily(spark).agg(F.max("newest_close")).first()[0]
+        newest = daily.agg(F.max("newest_close")).first()[0]
         return segments.read(spark, notes, store.HOURS_DUE).distinct().where(F.col("as_of_ms") <= F.lit(int(newest)))
 
-    def update_hours(self, changed: DataFrame, upto: int) -> DataFrame:
-        """Sum up the hours of changed candles again; returns the sums of all hours."""
-        spark = changed.sparkSession
-        store.hourly_view(spark, self.root, self.landed(spark))
-        cells = changed.select("name", F.floor(F.col("close_time_ms") / times.HOUR_MS).alias("h")).distinct()
-        hours = [r[0] for r in cells.select("h").distinct().collect()]
-        floor = backtest.open_floor(self.daily(spark), min(hours) * times.HOUR_MS)
-        rows = self.store(spark).where(ops.in_periods("close_time_ms", hours, times.HOUR_MS)
-                                       & (F.col("open_time_ms") >= F.lit(floor)))
-        store.merge_hourly(cells.join(backtest.hourly_sums(rows), ["name", "h"], "left"), self.root, upto)
-        return store.hourly_view(spark, self.root, self.landed(spark))
-
-    def deliver_leaderboard(self, spark: SparkSession) -> None:
+    def deliver_leaderboard(self, spark: SparkSession, daily: DataFrame) -> None:
         """Rank the symbols at every hour that has become due or whose day holds new candles."""
         results = f"{self.root}/board"
         found = self.changes(spark, results)
         if found is None:
             return
-        changed, upto = found
-        hourly = self.update_hours(changed, upto)
-        due = reliable(self.hours_due(changed))
+        changed, upto, _ = found
+        due = reliable(self.hours_due(changed, daily))
         done = store.read_runs(spark, results).select("as_of_ms")
         within = affected.times_in(due, affected.window_spans(changed, ops.LEADERBOARD_LOOKBACK_S))
         targets = reliable(within.unionByName(due.join(done, "as_of_ms", "left_anti")).distinct().where(
@@ -203,8 +189,11 @@ class TickJob:
             store.record_results(None, targets, results, BOARD, upto)
             return
         first = targets.agg(F.min("as_of_ms")).first()[0]
-        floor = backtest.open_floor(self.daily(spark), ops.window_start_ms(int(first), ops.LEADERBOARD_LOOKBACK_S))
-        window_rows = self.store(spark).where(F.col("open_time_ms") >= F.lit(floor))
+        floor = backtest.open_floor(daily, ops.window_start_ms(int(first), ops.LEADERBOARD_LOOKBACK_S))
+        written = store.newest_write(spark, self.root)
+        candles = self.store(spark)
+        hourly = store.hourly_view(spark, self.root, candles, written, daily)
+        window_rows = candles.where(F.col("open_time_ms") >= F.lit(floor))
         board = reliable(backtest.leaderboard_at(window_rows, targets, hourly=hourly))
         lines = render.with_top_volume_line(board).select("as_of_ms", "rank", "line")
         self._deliver("top_volume_24h", render.assemble(lines, targets, ["as_of_ms"], ["rank"],
@@ -213,11 +202,15 @@ class TickJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: ingest, then evaluate what the new rows can change."""
+        spark = batch.sparkSession
         self.ingest(batch.where(F.col("candle_limit") == F.lit(klines.TICK_LIMIT)))
+        if not (self.alerts or self.leaderboard):
+            return
+        daily = reliable(self.daily(spark))
         if self.alerts:
-            self.deliver_spikes(batch.sparkSession)
+            self.deliver_spikes(spark, daily)
         if self.leaderboard:
-            self.deliver_leaderboard(batch.sparkSession)
+            self.deliver_leaderboard(spark, daily)
 
     # -------------------------------------------------------------- views
 
