@@ -4,24 +4,27 @@ Mail addresses, telephone and card numbers, IP addresses, social security
 numbers, secrets and titled names are found by patterns. A surrogate is drawn
 from a keyed hash of the entity, so the same entity gets the same surrogate in
 every document, and keeps what a reader needs: layout, letter case, country
-code, check digit, script and gender. A check over the whole corpus finds
-entities that would share a surrogate, or get another entity's real value, and
-redraws them. All of it is DataFrame expressions.
+code, check digit, script and gender. Once a titled name is found, its parts are
+replaced wherever else they stand in the document. A check over the whole corpus
+finds entities that would share a surrogate, or get another entity's real value,
+and redraws them. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import corpus
 from candlewick.session import new_run_dir, reliable
 
-DEFAULT_KEY = "candlewick"
-
 # Titles before a name, by gender.
 MALE = ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Signor", "Г-н", "Господин", "Κύριος"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "Г-жа", "Госпожа", "Κυρία"]
+EITHER = ["Dr", "Prof", "Professor", "Doctor", "Доктор", "Δρ"]
+CAPITAL = ["MR", "MRS", "MISS", "DR", "PROF", "HERR", "FRAU"]  # before names in capitals
 
 _MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 _ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
@@ -30,9 +33,12 @@ _PHONE = (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,3}(?
           r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])")
 _SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])"
-_TITLE = r"(?<!\p{L})(?:" + "|".join(MALE + FEMALE) + r")\.? "
+# Access keys that services mark by how they begin.
+_KEY = (r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|AIza[0-9A-Za-z_-]{35}|gh[a-z]_[0-9A-Za-z]{36}|xox[a-z]-[0-9A-Za-z-]{10,}+"
+        r"|sk-[0-9A-Za-z_-]{20,}+|eyJ[0-9A-Za-z_-]{10,}+\.[0-9A-Za-z_-]++\.[0-9A-Za-z_-]++)(?![0-9A-Za-z])")
+_TITLE = r"(?<!\p{L})(?:(?:" + "|".join(MALE + FEMALE + EITHER) + r")\.? |(?:" + "|".join(CAPITAL) + r")\.? (?=\p{Lu}{2}))"
 _NAME = _TITLE + r"\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+){0,2}"
-PATTERN = "|".join([_MAIL, _CARD, _ADDRESS, _SECRET, _PHONE, _SOCIAL, _NAME])
+PATTERN = "|".join([_MAIL, _CARD, _ADDRESS, _SECRET, _KEY, _PHONE, _SOCIAL, _NAME])
 # Every entity holds one of these, which is quicker to look for than the patterns.
 _HINT = r"[0-9@]|" + _TITLE
 
@@ -90,11 +96,17 @@ def _card(entity: Column, stream: Column) -> Column:
     return F.concat(start, F.pmod(wanted - rest, F.lit(10)).cast("string"))
 
 
+def name_parts(entity: Column) -> Column:
+    """The words of a titled name behind its title."""
+    return F.split(F.regexp_replace(entity, "^" + _TITLE, ""), " ")
+
+
 def _name(entity: Column, key: str, attempt: Column) -> Column:
     """An invented name after the same title. Each part depends on itself alone, so a surname keeps its surrogate."""
-    title = F.regexp_extract(entity, "^" + _TITLE, 0)
-    parts = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
-    female = title.rlike("^(?:" + "|".join(FEMALE) + r")\.? $")
+    title, parts = F.regexp_extract(entity, "^" + _TITLE, 0), name_parts(entity)
+
+    def titled(titles: list[str]) -> Column:
+        return F.lower(title).rlike("^(?:" + "|".join(titles).lower() + r")\.? $")
 
     def part(word: Column, i: Column) -> Column:
         stream = _stream(F.lower(word), key, attempt)
@@ -104,7 +116,7 @@ def _name(entity: Column, key: str, attempt: Column) -> Column:
             drawn = [F.get(syllables, _number(stream, F.lit(k), 32)) for k in range(4)]
             his, hers = _ENDINGS[script]
             given = i < F.size(parts) - 1
-            ending = F.when(given & female, hers).when(given, his).otherwise("")
+            ending = F.when(given & titled(FEMALE), hers).when(given & titled(MALE), his).otherwise("")
             return F.initcap(F.concat(*drawn, ending))
 
         name = F.when(word.rlike(r"\p{IsCyrillic}"), made("cyrillic")).when(
@@ -126,6 +138,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             .when(entity.rlike(f"^(?:{_ADDRESS})$"), F.array_join(octets, "."))
             .when(entity.rlike(f"^(?:{_CARD})$"), _card(entity, stream))
             .when(entity.rlike("^" + _TITLE), _name(entity, key, attempt))
+            .when(entity.rlike(f"^(?:{_KEY})$"), _redrawn(entity, stream, F.lit(4)))
             .otherwise(_redrawn(entity, stream, country)))
 
 
@@ -135,6 +148,21 @@ def found_in(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
+def _elsewhere(text: Column, found: Column, replaced) -> Column:
+    """``text`` with the parts of the titled names in ``found`` replaced, as they are, capitalised or in capitals."""
+    def both(name: Column) -> Column:
+        return F.arrays_zip(name_parts(name).alias("old"), name_parts(replaced(name)).alias("new"))
+
+    def forms(pair: Column) -> Column:
+        return F.array(*[F.struct(form(pair["old"]).alias("old"), form(pair["new"]).alias("new"))
+                         for form in (lambda c: c, F.initcap, F.upper)])
+
+    names = F.filter(found, lambda e: e.rlike("^" + _TITLE))
+    pairs = F.array_distinct(F.flatten(F.transform(F.flatten(F.transform(names, both)), forms)))
+    return F.aggregate(pairs, text, lambda done, pair: F.regexp_replace(
+        done, F.concat(F.lit(r"(?<!\p{L})\Q"), pair["old"], F.lit(r"\E(?!\p{L})")), pair["new"]))
+
+
 def redrawn_entities(entities: DataFrame, key: str) -> DataFrame:
     """Which entities need a later draw so that all surrogates are distinct: canonical form and attempt.
 
@@ -160,12 +188,15 @@ def redrawn_entities(entities: DataFrame, key: str) -> DataFrame:
                               .select("own", "entity", again.alias("attempt"))))
 
 
-def replace_entities(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced; all other columns and clean texts stay as they are.
 
     Null and empty texts stay. ``key`` keeps surrogates from being traced back
-    and should be a secret; another key gives other surrogates.
+    and should be a secret; another key gives other surrogates. Without one a
+    random key is drawn, which nobody knows later. After "Mr Brown" the word
+    "Brown" is replaced in the whole document, whatever it means there.
     """
+    key = key or secrets.token_hex(16)
     spark, text = docs.sparkSession, F.col("text")
     folder = new_run_dir(spark, "entities")
     docs.select("doc_id", F.explode(F.array_distinct(found_in(text))).alias("entity")).write.parquet(f"{folder}/found")
@@ -184,6 +215,7 @@ def replace_entities(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     around = F.split(text, PATTERN, -1)
     masked = F.array_join(F.zip_with(around, F.transform(found_in(text), replaced),
                                      lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    masked = F.when(text.rlike(_TITLE), _elsewhere(masked, found_in(text), replaced)).otherwise(masked)
     rows = docs.alias("docs").join(again.alias("again"), F.col("docs.doc_id").eqNullSafe(F.col("again._again_id")), "left")
     return rows.select(*[F.when(text.rlike(_HINT), masked).otherwise(text).alias(c) if c == "text" else F.col(f"docs.`{c}`")
                          for c in docs.columns])
