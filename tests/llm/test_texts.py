@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import time
 
 import pytest
 
@@ -12,6 +13,7 @@ from candlewick.llm import decontamination, html_text, language, licences, token
 from candlewick.llm.corpus import words
 
 LONG = " ".join(f"w{k}" for k in range(30))
+PROSE = "The river rose again on Tuesday, and the town, which had seen worse, waited. Nobody left."
 
 
 def test_overlap_marks_every_word_of_every_window(spark):
@@ -61,11 +63,37 @@ def test_token_counts_equal_the_library(spark):
     ("<div class=sidebar><p>Links, links, links.</p></div><div id=body><h2>Head</h2><p>A long first sentence, with marks.</p>"
      "<p>Short.</p></div>", "Head\nA long first sentence, with marks.\nShort."),
     ("<nav>menu only</nav>", ""), ("<article><p>never closed", "never closed"),
+    (f"<div class='site has-sidebar'><div class=sidebar>Links.</div><article><p>{PROSE}</p></article></div>", PROSE),
+    (f"<form id=page><nav>Menu</nav><div><h1>Head</h1><p>{PROSE}</p></div></form>", f"Head\n{PROSE}"),
+    (f"<section id=a><p>{PROSE} {PROSE}</p></section><section id=b><p>A short part.</p></section>",
+     f"{PROSE} {PROSE}\nA short part."),
+    (f"<article><header><h1>Head</h1></header><p>{PROSE}</p></article>", f"Head\n{PROSE}"),
+    (f"<article><ul class=topics><li><a href=/>Home</a><li><a href=/n>News</a></ul><p>{PROSE}</p>"
+     "<div class=partner>Buy watches now!</div></article>", PROSE),
+    (f"<article><p>{PROSE}</p><ul><li>salt<li><p>oil</ul><table><tr><td>a<td>b</table></article>", f"{PROSE}\nsalt\noil\na\nb"),
+    (f"<article><p title=it's>One, two.</p><p>{PROSE}</p><p>It's fine.</p></article>", f"One, two.\n{PROSE}\nIt's fine."),
+    ("<article><p>Short post.</p></article><div class=comments>" + f"<article><p>{PROSE}</p></article>" * 3 + "</div>",
+     "Short post."),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("piece", ["<div>x ", '<p title="x>a', "<a '", "<p>a<ul>", "<b>x</i>", "<!-- ", "<span>x<hr>", "<script>"])
+def test_main_text_of_broken_pages_takes_linear_time(piece):
+    start = time.process_time()
+    html_text.main_text(piece * 100_000)
+    assert time.process_time() - start < 20
+
+
+def test_extract_keeps_every_row(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>A &amp; b</p>", 5), (1, "u", "<p>A &amp; b</p>", 5), (None, None, None, None)],
+                                  "page_id long, url string, html string, text int")
+    got = html_text.extract(pages).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, "u", "A & b", 5), (1, "u", "A & b", 5), (None, None, "", 0)]
+    assert html_text.extract(pages.limit(0)).isEmpty()
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/", "same\r\n\r\nbody"), (2, None, "same\r\n\r\nbody"), (3, "http://b.example/ x", "é" * 5000),
              (4, "u", None), (5, "u", ""), (9, "u", "same\r\n\r\nbody")]
