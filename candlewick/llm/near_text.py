@@ -4,8 +4,8 @@ Texts with equal n-gram sets form one class and go on as one. Chosen-path
 search finds candidates: in several runs every set is put in a bucket by one
 sampled token (the smallest of its n-grams under a random order, which alike
 sets share), and buckets that are too large are split again by further tokens.
-Members of small buckets are compared by their sketches. The number of runs
-follows from the wanted recall. Candidate groups are then compared exactly on
+All members of a bucket are compared by their sketches, block by block where
+splits leave it large. The number of runs follows from the wanted recall. Candidate groups are then compared exactly on
 their whole texts, so no reported link is below the threshold.
 """
 
@@ -28,6 +28,7 @@ RECALL = 0.9995
 TOKENS = 96  # sampled tokens in a sketch
 SMALL_BUCKET = 200
 DEPTH = 3  # splits at most; members of buckets still larger share that many tokens
+MEETING = 1500  # members in a block of a larger bucket
 SLACK = 0.18  # over four standard errors of a sketch's estimate
 BLOCK = 800  # texts compared at once
 
@@ -96,48 +97,59 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
         shared = rows.groupBy("path").count().where("count > 1")
         sized = reliable(rows.join(shared, "path"))
         last = level == DEPTH - 1
-        done = sized.select("path", "doc_id") if last else sized.where(F.col("count") <= SMALL_BUCKET).select(
-            "path", "doc_id")
+        done = (sized if last else sized.where(F.col("count") <= SMALL_BUCKET)).select(
+            "path", "doc_id", F.ceil(F.col("count") / MEETING).cast("int").alias("blocks"))
         leaves = done if leaves is None else leaves.union(done)
         rows = sized.where(F.col("count") > SMALL_BUCKET).select("doc_id", "path")
     least = similarity - SLACK
+    # A bucket that stays large is cut into blocks, and each two blocks meet on their own: no member is left out.
+    met = (leaves.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("doc_id", "own", F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other")).alias("pair")))
 
     def compare(batches):
-        """Compares each member of a bucket with the bucket's first ones, whatever the bucket's size."""
-        path, first, label = None, np.zeros((0, TOKENS), np.int32), np.zeros(0, np.int64)
-        for batch in batches:
-            paths, ids = batch.column("path").to_numpy(), batch.column("doc_id").to_numpy()
-            tokens = batch.column("sketch").flatten().to_numpy().reshape(-1, TOKENS)
-            edges = [0, *(np.flatnonzero(paths[1:] != paths[:-1]) + 1), len(paths)]
-            a, b = [], []
-            for begin, end in zip(edges[:-1], edges[1:], strict=True):
-                if begin < end and paths[begin] != path:
-                    path, first, label = paths[begin], tokens[:0], ids[:0]
-                while begin < end:
-                    room = SMALL_BUCKET - len(first)
-                    own, own_ids = tokens[begin:min(end, begin + (room or SMALL_BUCKET))], ids[begin:end]
-                    begin += len(own)
-                    if len(first):
-                        x, y = np.nonzero(_alike(own, first, least))
-                        # Members that are connected already count as one.
-                        pairs = np.unique(np.stack([own_ids[x], label[y]]), axis=1)
-                        a.append(pairs[0])
-                        b.append(pairs[1])
-                    if room:
-                        root = own_ids[groups.roots(_alike(own, own, least))]
-                        a.append(own_ids[:len(own)])
-                        b.append(root)
-                        first, label = np.vstack([first, own]), np.concatenate([label, root])
-            if a:
-                a, b = np.concatenate(a), np.concatenate(b)
-                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
-
-    return (leaves.join(sets, "doc_id").repartition("path").sortWithinPartitions("path", "doc_id")
+        a, b, held = [], [], 0
+        for table in groups.by_key(batches, "pair"):
+            if table.num_rows < 2:
+                continue
+            ids, block = table["doc_id"].to_numpy(), table["own"].to_numpy()
+            tokens = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+            # Members that are connected already count as one, so there are fewer links than members.
+            root = ids[groups.roots(_alike_rows(tokens, block, least))]
+            a.append(ids[ids != root])
+            b.append(root[ids != root])
+            held += len(a[-1])
+            if held > 10_000:
+                yield _links(a, b)
+                a, b, held = [], [], 0
+        if held:
+            yield _links(a, b)
+
+    return (met.join(sets, "doc_id").repartition("pair").sortWithinPartitions("pair")
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def _links(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+
+def _alike_rows(tokens: np.ndarray, block: np.ndarray, least: float) -> np.ndarray:
+    """Which rows have this share of equal tokens; of two blocks only rows of different ones are compared."""
+    first = block == block[0]
+    if first.all():
+        return _alike(tokens, tokens, least)
+    linked = np.zeros((len(tokens), len(tokens)), bool)
+    linked[np.ix_(first, ~first)] = _alike(tokens[first], tokens[~first], least)
+    return linked | linked.T
+
+
 def _alike(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
-    return (x[:, None, :] == y[None, :, :]).sum(axis=2) >= least * TOKENS
+    if len(x) * len(y) < 4096:
+        return (x[:, None, :] == y[None, :, :]).sum(axis=2) >= least * TOKENS
+    equal = np.zeros((len(x), len(y)), np.uint8)
+    for own, other in zip(np.ascontiguousarray(x.T), np.ascontiguousarray(y.T), strict=True):
+        equal += own[:, None] == other[None, :]
+    return equal >= least * TOKENS
 
 
 def linked_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:

@@ -37,14 +37,12 @@ _QUERIES = 128
 def usable(vectors: DataFrame) -> DataFrame:
     """The distinct vectors that have a direction: vec_id (smallest of equal ones), copies, vector of length 1.
 
-    Null and zero vectors, those with null or non-finite components and those
-    of another dimension than most are left out.
+    Null and zero vectors and those with null or non-finite components are left out.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v")).where(
         "vec_id is not null and v is not null and size(v) > 0")
     rows = rows.where(F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)))
-    usual = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.where(F.size("v") == (usual["n"] if usual else 0)).where(F.exists("v", lambda x: x != 0))
+    rows = rows.where(F.exists("v", lambda x: x != 0))
     distinct = rows.groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     # Scaled by the largest component first, so that no square overflows.
     top = F.array_max(F.transform("v", F.abs))
@@ -250,7 +248,7 @@ def find_links(rows: DataFrame, middle: np.ndarray, overlap: float, least: float
 
 
 def recall(rows: DataFrame, found: DataFrame, count: int, least: float) -> float:
-    """The share of the links of a bounded sample of vectors that were found, by brute force against all."""
+    """The share of a vector's links that were found, on average over a bounded sample, by brute force against all."""
     share = AUDITED * 1_000_000 // max(count, 1) + 1
     sample = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1_000_000)) < share).limit(AUDITED).collect()
     ids = np.array([r["vec_id"] for r in sample])
@@ -263,12 +261,23 @@ def recall(rows: DataFrame, found: DataFrame, count: int, least: float) -> float
             near = _matrix(batch.column("vector")) @ wanted.T >= least
             near &= batch.column("vec_id").to_numpy()[:, None] != own[None, :]
             true += (near * batch.column("copies").to_numpy()[:, None]).sum(axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(true)], ["vec_id", "true"])
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(true)], ["vec_id", "links"])
 
-    true = rows.select("vec_id", "copies", "vector").mapInArrow(compare, "vec_id long, true long").agg(
-        F.sum("true")).first()[0] or 0
-    seen = found.where(F.col("vec_id").isin(ids.tolist())).agg(F.sum("links")).first()[0] or 0
-    return seen / true if true else 1.0
+    true = rows.select("vec_id", "copies", "vector").mapInArrow(compare, "vec_id long, links long").groupBy(
+        "vec_id").agg(F.sum("links").alias("links")).where("links > 0").collect()
+    seen = dict(found.where(F.col("vec_id").isin(ids.tolist())).groupBy("vec_id").agg(F.sum("links")).collect())
+    return float(np.mean([seen.get(vec_id, 0) / links for vec_id, links in true])) if true else 1.0
+
+
+def search(rows: DataFrame, count: int, cosine: float, least_recall: float) -> DataFrame:
+    """The links (see ``find_links``) of vectors of one dimension, with as much overlap as the recall needs."""
+    middle = centres(rows, count)
+    overlap = first_overlap(middle, cosine)
+    found = find_links(rows, middle, overlap, cosine)
+    while overlap < 1 and recall(rows, found, count, cosine) < least_recall:
+        overlap *= 2  # at 1 every vector is in every shard
+        found = find_links(rows, middle, overlap, cosine)
+    return found
 
 
 def near_copies(vectors: DataFrame, cosine: float = COSINE, least_recall: float = LEAST_RECALL) -> DataFrame:
@@ -276,22 +285,16 @@ def near_copies(vectors: DataFrame, cosine: float = COSINE, least_recall: float
 
     Returns vec_id, n_links (other vectors linked), component_id (smallest
     vec_id reachable by links) and kept (it is that vector). One row per input
-    row. Vectors without a direction (see ``usable``) link with nothing.
+    row. Vectors without a direction (see ``usable``) link with nothing, and
+    others only with those of their own dimension.
     """
     rows = reliable(usable(vectors))
-    count = rows.count()
-    if count:
-        middle = centres(rows, count)
-        overlap = first_overlap(middle, cosine)
-        found = find_links(rows, middle, overlap, cosine)
-        while overlap < 1 and recall(rows, found, count, cosine) < least_recall:
-            overlap *= 2  # at 1 every vector is in every shard
-            found = find_links(rows, middle, overlap, cosine)
-        links = found.groupBy(F.col("vec_id").alias("node")).agg(F.sum("links").alias("links"))
-        joined = groups.components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    else:
-        empty = vectors.sparkSession.createDataFrame([], "node long, links long, component long")
-        links, joined = empty.select("node", "links"), empty.select("node", "component")
+    found = vectors.sparkSession.createDataFrame([], "vec_id long, links long, root long")
+    # Models give few dimensions, so this is a short list.
+    for size, count in rows.groupBy(F.size("vector")).count().where("count > 1").collect():
+        found = found.union(search(rows.where(F.size("vector") == size), count, cosine, least_recall))
+    links = found.groupBy(F.col("vec_id").alias("node")).agg(F.sum("links").alias("links"))
+    joined = groups.components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     known = (rows.join(links, F.col("vec_id") == F.col("node"), "left").drop("node")
              .join(joined, F.col("vec_id") == F.col("node"), "left").where("copies > 1 or component is not null")
              .select("v", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

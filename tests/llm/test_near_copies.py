@@ -50,6 +50,27 @@ def test_text_links_equal_brute_force(spark):
     assert near_text.near_copies(docs.limit(0)).isEmpty()
 
 
+def test_no_link_is_lost_among_texts_with_a_common_passage(spark, monkeypatch):
+    # Buckets of the passage stay large, so their blocks have to meet.
+    monkeypatch.setattr(near_text, "SMALL_BUCKET", 10)
+    monkeypatch.setattr(near_text, "MEETING", 25)
+    passage = " ".join(f"common{k}" for k in range(120))
+    rows = []
+    for k in range(150):
+        own = [f"own{k}x{n}" for n in range(80)]
+        rows += [(k, f"{passage} {' '.join(own)}"), (1000 - k, f"{passage} {' '.join(own[:-1])} end{k}")]
+    got = near_text.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"], r["n_links"]) for r in got} == {
+        (i, min(i, 1000 - i), 1) for i, _ in rows}
+
+
+def test_vectors_link_within_their_dimension(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.0, 0.0]), (5, [0.0, 1.0, 0.0]), (6, [1.0])]
+    got = near_vectors.near_copies(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["component_id"], r["n_links"]) for r in got} == {
+        1: (1, 1), 2: (1, 1), 3: (3, 1), 4: (3, 1), 5: (5, 0), 6: (6, 0)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(40, 16))
