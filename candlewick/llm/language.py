@@ -137,15 +137,21 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Classifie
     """A classifier from at most ``per_language`` labelled rows of each language, never held-out ones.
 
     The sample is the rows with the smallest hashes, so it does not depend on
-    how the table is stored. Rows with a null text or language are not used.
+    how the table is stored. Rows with a null id, text or language are not used;
+    of rows with the same id and language one is.
     """
-    usable = docs.where("text is not null and lang is not null").where(~F.coalesce(held_out(), F.lit(False)))
-    # Ids first: texts are only fetched for the sample.
+    usable = docs.where("doc_id is not null and text is not null and lang is not null").where(~held_out())
+    # Ids first: texts are only fetched for the sample. The bound leaves about twice the needed rows of each
+    # language to rank, however large the table is.
+    place = F.xxhash64("doc_id") / float(1 << 64) + 0.5
+    bounds = usable.groupBy("lang").agg(((2 * per_language + 100) / F.count("*")).alias("bound"))
+    few = usable.select("doc_id", "lang").join(F.broadcast(bounds), "lang").where(place <= F.col("bound")).distinct()
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = usable.select("doc_id", "lang", F.row_number().over(by_hash).alias("rank")).where(
+    picked = few.select("doc_id", "lang", F.row_number().over(by_hash).alias("rank")).where(
         F.col("rank") <= per_language).orderBy("rank", "lang").collect()
     ids = [r["doc_id"] for r in picked]
-    rows = usable.where(F.col("doc_id").isin(ids)).select("doc_id", "text", "lang").collect() if ids else []
+    rows = usable.where(F.col("doc_id").isin(ids)).groupBy("doc_id", "lang").agg(
+        F.min("text").alias("text")).collect() if ids else []
     order = {d: n for n, d in enumerate(ids)}
     rows = sorted(rows, key=lambda r: (order[r["doc_id"]], r["lang"], r["text"]))
     return fit([(r["text"], r["lang"]) for r in rows])

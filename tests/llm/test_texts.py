@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import time
 
 import pytest
@@ -35,6 +36,41 @@ def test_overlap_marks_every_word_of_every_window(spark):
         (k, r["n_hit"], tuple(r["items"])) for k, r in got.items()}
 
 
+def _runs(words_, size):
+    return {tuple(words_[k:k + size]): k for k in reversed(range(len(words_) - size + 1))}
+
+
+def _plain_overlap(text, bench, window):
+    """Hit words, items found and the longest match, by comparing every window and every run of words."""
+    own = words(text)
+    hit, found, runs = set(), set(), []
+    for item_id, item in bench:
+        theirs = words(item)
+        size = min(window, len(theirs))
+        passages = _runs(theirs, size) if size else {}
+        at = [k for k in range(len(own) - size + 1) if tuple(own[k:k + size]) in passages]
+        hit |= {k + j for k in at for j in range(size)}
+        found |= {item_id} if at else set()
+        runs += [(-n, first, item_id, places[run]) for n in range(max(size, 1), len(theirs) + 1)
+                 for places in [_runs(theirs, n)] for first in range(len(own) - n + 1)
+                 if (run := tuple(own[first:first + n])) in places]
+    best = min(runs, default=None)
+    return len(own), len(hit), sorted(found), best and (-best[0], *best[1:])
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 40])
+def test_overlap_equals_a_plain_comparison(spark, block_bytes):
+    # Made-up texts of few different words, so that passages of all lengths repeat.
+    draw = random.Random(5)
+    bench = [(k, " ".join(draw.choices("abc", k=draw.randint(0, 14)))) for k in range(12)]
+    texts = [" ".join(draw.choices("abcx", weights=[9, 9, 9, 1], k=draw.randint(0, 40))) for _ in range(60)]
+    texts += [f"{bench[0][1]} {bench[1][1]}", *(t for _, t in bench)]
+    found = decontamination.overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                     spark.createDataFrame(bench, "item_id long, text string"), 5, block_bytes)
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["longest"] and tuple(r["longest"])) for r in found.collect()}
+    assert got == {k: _plain_overlap(t, bench, 5) for k, t in enumerate(texts)}
+
+
 def test_words_fold_ascii_case_only():
     assert words("Ab-1 ÉÀ_z") == [b"ab", b"1", "ÉÀ".encode(), b"z"]
 
@@ -130,6 +166,13 @@ def test_language_training_skips_held_out_rows(spark):
     assert language.with_language(docs, language.train(docs)).count() >= 30
 
 
+def test_language_sample_is_bounded(spark):
+    rows = [(k, f"the cat sat on mat {k}", "en") for k in range(3000)] + [(None, "x y", "en")] * 50 + [
+        (7001, "der Hund lief", "de")] * 40
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=20)
+    assert model.languages == ["de", "en"] and len(model.landmarks) == 21
+
+
 def test_licence_notices(spark):
     plain = "Ordinary people walk along the river and talk about the weather today."
     docs = spark.createDataFrame([
