@@ -189,3 +189,33 @@ def test_licence_notices_of_ordinary_words(spark):
         (k, f"{usual[k % 5]} It is day {k}.") for k in range(10, 110)]], "doc_id long, text string")
     found = licences.train(docs).scan(docs)
     assert {(r["doc_id"], r["family"]) for r in found.collect()} == {(1, "proprietary"), (2, "MIT")}
+
+
+@pytest.fixture(scope="module")
+def ordinary(spark):
+    usual = ["She reserved a table for all of us.", "The film was released in May.", "He lost his driving license.",
+             "They met under the terms of the treaty.", "Nobody may enter without a ticket."]
+    return spark.createDataFrame([(k, f"{usual[k % 5]} It is day {k}.") for k in range(200)], "doc_id long, text string")
+
+
+def _families(scanner, texts, spark):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["family"] for r in scanner.scan(rows).collect()}
+    return [found.get(k) for k in range(len(texts))]
+
+
+def test_licence_templates_get_their_family(spark, ordinary):
+    scanner = licences.train(ordinary)
+    texts = {t: f for f, all_ in licences.TEMPLATES.items() for t in all_}
+    assert _families(scanner, list(texts), spark) == list(texts.values())
+    assert scanner.scan(ordinary).isEmpty()
+    assert _families(scanner, [
+        "This software is distributed under the MIT Licence terms.", "Licensed under the EUPL, Version 1.2.",
+        "They met under the terms of the agreement."], spark) == ["MIT", "unknown", None]
+
+
+@pytest.mark.parametrize("family", ["Apache", "MPL"])
+def test_notices_of_a_family_without_templates_are_unknown(spark, ordinary, family):
+    scanner = licences.train(ordinary, {f: t for f, t in licences.TEMPLATES.items() if f != family})
+    named = [t for t in licences.TEMPLATES[family] if "icense" in t and "http" not in t and "may not" not in t]
+    assert _families(scanner, named, spark) == ["unknown"] * len(named)
