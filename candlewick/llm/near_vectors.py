@@ -32,6 +32,7 @@ AUDITED = 400  # bound of the vectors that are compared by brute force
 
 CANDIDATES, DEGREE, SPREAD = 40, 16, 1.2
 _QUERIES = 128
+_NUMBERS = 1 << 21  # bound of the vector components, or of the edges, that a search holds at once
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -91,15 +92,16 @@ def deal(rows: DataFrame, middle: np.ndarray, overlap: float) -> DataFrame:
 
     def assign(batches):
         centre = sent.value
-        for batch in (b.slice(start, 1024) for b in batches for start in range(0, b.num_rows, 1024)):
+        for batch in (b.slice(start, 256) for b in batches for start in range(0, b.num_rows, 256)):
             likeness = _matrix(batch.column("vector")) @ centre.T
             nearest = likeness.argmax(axis=1)
             apart = np.sqrt(np.maximum(2 - 2 * centre[nearest] @ centre.T, 0))
             row, shard = np.nonzero(likeness.max(axis=1, keepdims=True) - likeness <= overlap * apart)
-            chosen = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [*chosen.columns, pa.array(shard.astype(np.int32)), pa.array(shard == nearest[row])],
-                [*batch.schema.names, "shard", "home"])
+            for start in range(0, len(row), 4096):  # a wide overlap sends each vector to many shards
+                r, s = row[start:start + 4096], shard[start:start + 4096]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.take(pa.array(r)).columns, pa.array(s.astype(np.int32)), pa.array(s == nearest[r])],
+                    [*batch.schema.names, "shard", "home"])
 
     dealt = rows.select("vec_id", "copies", "vector").mapInArrow(
         assign, "vec_id long, copies long, vector array<double>, shard int, home boolean")
@@ -162,35 +164,51 @@ def both_ways(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs[0], pairs[1]
 
 
-def range_search(x: np.ndarray, edges: np.ndarray, queries: np.ndarray, least: float):
-    """Yields (query, row) index arrays of pairs with at least this cosine, a batch of queries at a time."""
+def range_search(x: np.ndarray, ends: np.ndarray, near: np.ndarray, queries: np.ndarray, least: float):
+    """Yields (query, row) index arrays of pairs with at least this cosine, a batch of queries at a time.
+
+    The edges of row k lead to ``near[ends[k]:ends[k + 1]]``. Besides a few
+    bits for each query and row, the memory does not depend on how many rows
+    are in range or how many edges they have.
+    """
     medoid = int((x @ x.mean(axis=0)).argmax())
     for start in range(0, len(queries), _QUERIES):
         own = queries[start:start + _QUERIES]
-        seen = np.zeros((len(own), len(x)), bool)
+        seen, found, ahead = (np.zeros((len(own), len(x)), bool) for _ in range(3))
         reached = np.full(len(own), -2.0)
-        q = np.repeat(np.arange(len(own)), 2)
-        node = np.stack([np.full(len(own), medoid), own], axis=1).ravel()
-        hits_q, hits_node = [], []
-        while len(q):
-            flat = np.unique(q * len(x) + node)
-            q, node = flat // len(x), flat % len(x)
-            new = ~seen[q, node]
-            q, node = q[new], node[new]
-            seen[q, node] = True
-            cosine = np.einsum("ij,ij->i", x[own[q]], x[node])
-            inside = cosine >= least
-            hits_q.append(own[q[inside]])
-            hits_node.append(node[inside])
-            # The walk goes on from whatever is nearer than all before, the range from every row in it.
-            nearer = cosine > reached[q]
-            np.maximum.at(reached, q, cosine)
-            onward = inside | (nearer & (cosine >= reached[q])) | (node == own[q])
-            after = edges[node[onward]]
-            q, node = np.repeat(q[onward], after.shape[1]), after.ravel()
-            q, node = q[node >= 0], node[node >= 0]
-        a, b = np.concatenate(hits_q), np.concatenate(hits_node)
-        yield a[a != b], b[a != b]
+        ahead[:, medoid] = True
+        ahead[np.arange(len(own)), own] = True
+        while len(pairs := np.flatnonzero(ahead)):
+            seen |= ahead
+            ahead[:] = False
+            for part in _parts(np.full(len(pairs), x.shape[1])):
+                q, node = np.divmod(pairs[part], len(x))
+                cosine = np.einsum("ij,ij->i", x[own[q]], x[node])
+                inside = cosine >= least
+                found[q[inside], node[inside]] = True
+                # The walk goes on from whatever is nearer than all before, the range from every row in it.
+                nearer = cosine > reached[q]
+                np.maximum.at(reached, q, cosine)
+                onward = inside | (nearer & (cosine >= reached[q])) | (node == own[q])
+                q, node = q[onward], node[onward]
+                count = ends[node + 1] - ends[node]
+                for some in _parts(count):
+                    ahead[np.repeat(q[some], count[some]), near[_ranges(ends[node[some]], count[some])]] = True
+            ahead &= ~seen
+        found[np.arange(len(own)), own] = False
+        a, b = np.nonzero(found)
+        yield own[a], b
+
+
+def _parts(sizes: np.ndarray) -> list[slice]:
+    """Slices of consecutive items whose sizes add up to about ``_NUMBERS`` at most."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _NUMBERS)) + 1
+    return [slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(sizes)], strict=True)]
+
+
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``count`` of them, one range after another."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
 def _join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -204,6 +222,16 @@ def _join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             label = label[label]
 
 
+def edges_here(ids: np.ndarray, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The edges of each row that lead to one of ``ids``, in the form that ``range_search`` takes."""
+    order = np.argsort(ids)
+    near = lists.flatten().to_numpy()
+    at = order[np.minimum(np.searchsorted(ids, near, sorter=order), len(ids) - 1)]
+    here = ids[at] == near
+    row = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+    return np.concatenate([[0], np.cumsum(np.bincount(row[here], minlength=len(ids)))]), at[here]
+
+
 def find_links(rows: DataFrame, middle: np.ndarray, overlap: float, least: float) -> DataFrame:
     """vec_id, links (copies counted, home shard only) and root, a vector it is connected to."""
     folder = new_run_dir(rows.sparkSession, "vector-shards")
@@ -224,15 +252,9 @@ def find_links(rows: DataFrame, middle: np.ndarray, overlap: float, least: float
             ids, x, copies = table["vec_id"].to_numpy(), _matrix(table["vector"]), table["copies"].to_numpy()
             block = table["own"].to_numpy()
             across = (block != block[0]).any()  # pairs inside a block are found where it meets itself
-            order = np.argsort(ids)
-            lists = table["edges"].to_pylist()
-            width = max(map(len, lists), default=0) or 1
-            edges = np.full((len(ids), width), -1, np.int64)
-            for k, near in enumerate(lists):
-                at = order[np.minimum(np.searchsorted(ids, near, sorter=order), len(ids) - 1)] if near else []
-                edges[k, :len(near)] = np.where(ids[at] == near, at, -1) if near else -1
+            ends, near = edges_here(ids, table["edges"].combine_chunks())
             links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-            for a, b in range_search(x, edges, np.flatnonzero(table["home"].to_numpy(zero_copy_only=False)), least):
+            for a, b in range_search(x, ends, near, np.flatnonzero(table["home"].to_numpy(zero_copy_only=False)), least):
                 if across:
                     a, b = a[block[a] != block[b]], b[block[a] != block[b]]
                 np.add.at(links, a, copies[b])

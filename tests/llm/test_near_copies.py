@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 
 import numpy as np
 
@@ -89,3 +90,17 @@ def test_vector_links_equal_brute_force(spark):
         assert (got[i]["n_links"], got[i]["component_id"]) == (sum(i in pair for pair in linked), label[i])
     assert all(got[k]["n_links"] == 0 and got[k]["kept"] for k in range(500, 505))
     assert near_vectors.near_copies(df.limit(0)).isEmpty()
+
+
+def test_search_of_a_large_group_of_near_copies_takes_little_memory():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=64) + 0.05 * rng.normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    a, b = near_vectors.both_ways(near_vectors.pruned_edges(x))
+    ends = np.searchsorted(a, np.arange(len(x) + 1))
+    tracemalloc.start()
+    found = sum(len(q) for q, _ in near_vectors.range_search(x, ends, b, np.arange(128), 0.95))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 128 * 3999
+    assert peak < 150e6
