@@ -13,9 +13,12 @@ Spikes: the shared latest set at a time t is the set of every name's newest
 open time among rows closed before t. Each name's newest open time is a
 step function of t, so it becomes intervals ``(a, b]`` of report times per
 open-time value, merged across names. Candidates are rows whose open time's
-intervals contain t; baselines are computed per (name, day) chunk by a
-vectorised pandas function that slices each report time's window out of the
-chunk's sorted rows and leaves out rows whose open time is latest at t.
+intervals contain t. A symbol that stopped trading keeps its newest open time
+latest for good, so all candles of that time are candidates at every later t;
+they therefore travel with their intervals and not once per report time. A
+vectorised function judges each (name, two-day) chunk: it slices each report
+time's window out of the chunk's sorted rows, leaves out rows whose open time
+is latest at t, and compares the candidates with the rest.
 Identical stored copies are collapsed into one row with a weight first, so a
 symbol stored many times over never inflates a chunk.
 """
@@ -29,7 +32,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candlewick.operators import candles as ops
 from candlewick.schemas import empty_frame
@@ -39,7 +41,7 @@ from candlewick.session import reliable
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 OPEN_END = 2 ** 62
-# Baselines are computed per (name, two-day chunk); a chunk also receives the
+# Candles are judged per (name, two-day chunk); a chunk also receives the
 # rows of the last lookback before it, about 5% extra at 150 minutes.
 CHUNK_MS = 2 * DAY_MS
 
@@ -154,127 +156,110 @@ def latest_intervals(distinct: DataFrame) -> DataFrame:
         .select("open_time_ms", "a", "b")
 
 
-def candidate_pairs(distinct: DataFrame, intervals: DataFrame, report_times: DataFrame,
-                    last_time: int) -> DataFrame:
-    """``(as_of_ms, name, open_time_ms, volume, copies)``: candidates at each time.
-
-    A row is a candidate at t when it closed before t and its open time is
-    latest at t. Report times first meet the intervals of open times, hour by
-    hour; that is one row per open time and not per candle. The candles then
-    join on their open time.
-    """
-    upper = F.least(F.col("b"), F.lit(int(last_time)))
-    hours = intervals.where(F.col("a") < upper).select(
-        "open_time_ms", "a", "b", F.explode(F.sequence(F.floor((F.col("a") + 1) / F.lit(HOUR_MS)).cast("long"),
-                                                       F.floor(upper / F.lit(HOUR_MS)).cast("long"))).alias("hour"))
-    times = report_times.select("as_of_ms", F.floor(F.col("as_of_ms") / F.lit(HOUR_MS)).cast("long").alias("hour"))
-    latest = hours.join(times, "hour").where(
-        (F.col("as_of_ms") > F.col("a")) & (F.col("as_of_ms") <= F.col("b"))).select("open_time_ms", "as_of_ms")
-    return (distinct.join(latest, "open_time_ms").where(F.col("close_time_ms") < F.col("as_of_ms"))
-            .select("as_of_ms", "name", "open_time_ms", "volume", "copies"))
-
-
-BASELINE_SCHEMA = T.StructType([
-    T.StructField("as_of_ms", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("avg_vol", T.DoubleType()),
-    T.StructField("stddev_vol", T.DoubleType()),
-])
-
-
-def _no_baselines() -> pd.DataFrame:
-    return pd.DataFrame({
-        "as_of_ms": pd.Series([], dtype=np.int64), "name": pd.Series([], dtype=object),
-        "n": pd.Series([], dtype=np.int64), "avg_vol": pd.Series([], dtype=np.float64),
-        "stddev_vol": pd.Series([], dtype=np.float64)})
-
-
-def _chunk_baselines(lookback_s: int):
-    """Pandas function computing the baselines of one (name, day) chunk."""
-
-    def compute(rows: pd.DataFrame, need: pd.DataFrame) -> pd.DataFrame:
-        if need.empty or rows.empty:
-            return _no_baselines()
-        rows = rows.sort_values("close_time_ms", kind="mergesort")
-        close = rows["close_time_ms"].to_numpy(np.int64)
-        vol = rows["volume"].to_numpy(np.float64)
-        copies = rows["copies"].to_numpy(np.float64)
-        # Latest-set intervals of each row's open time, as (rows x width)
-        # matrices padded with empty intervals.
-        counts = rows["excl_n"].to_numpy(np.int64)
-        width = max(1, int(counts.max()))
-        ex_a = np.full((len(rows), width), np.iinfo(np.int64).max, dtype=np.int64)
-        ex_b = np.full((len(rows), width), np.iinfo(np.int64).min, dtype=np.int64)
-        if counts.sum():
-            flat_a = np.concatenate(rows["excl_a"].to_numpy()).astype(np.int64)
-            flat_b = np.concatenate(rows["excl_b"].to_numpy()).astype(np.int64)
-            row_of = np.repeat(np.arange(len(rows)), counts)
-            slot = np.arange(len(flat_a)) - np.repeat(np.cumsum(counts) - counts, counts)
-            ex_a[row_of, slot] = flat_a
-            ex_b[row_of, slot] = flat_b
-
-        t = np.sort(need["as_of_ms"].to_numpy(np.int64))
-        lo = (t // 1000 - lookback_s + 1) * 1000
-        i0 = np.searchsorted(close, lo, side="left")
-        i1 = np.searchsorted(close, t, side="left")
-        span = int((i1 - i0).max()) if len(t) else 0
-        if span <= 0:
-            return _no_baselines()
-        idx = i0[:, None] + np.arange(span)[None, :]
-        inside = idx < i1[:, None]
-        idx = np.minimum(idx, len(rows) - 1)
-        tt = t[:, None, None]
-        latest = ((ex_a[idx] < tt) & (tt <= ex_b[idx])).any(axis=2)
-        keep = inside & ~latest
-        w = np.where(keep, copies[idx], 0.0)
-        v = vol[idx]
-        n = w.sum(axis=1)
-        has = n > 0
-        safe_n = np.where(has, n, 1.0)
-        mean = (w * v).sum(axis=1) / safe_n
-        vmin = np.where(keep, v, np.inf).min(axis=1)
-        vmax = np.where(keep, v, -np.inf).max(axis=1)
-        mean = np.minimum(np.maximum(mean, vmin), vmax)
-        dev = np.where(keep, v - mean[:, None], 0.0)
-        sd = np.sqrt((w * dev * dev).sum(axis=1) / safe_n)
-        name = rows["name"].iloc[0]
-        return pd.DataFrame({
-            "as_of_ms": t[has], "name": pd.Series([name] * int(has.sum()), dtype=object),
-            "n": n[has].astype(np.int64),
-            "avg_vol": mean[has], "stddev_vol": sd[has]})
+CANDIDATES = ("lookback_s long, as_of_ms long, name string, open_time_ms long, volume double, copies long, "
+              "avg_vol double, stddev_vol double")
+# Report times of a chunk that are judged at once.
+TIMES_AT_ONCE = 128
+
+
+def _judge_chunk(lookbacks_s: list[int], k: float | None, delay_ms: int | None):
+    """Pandas function that judges the candidates of one (name, chunk) at its report times."""
+    columns = [c.split()[0] for c in CANDIDATES.split(", ")]
+
+    def compute(rows: pd.DataFrame, times: pd.DataFrame) -> pd.DataFrame:
+        judged = []
+        if len(rows) and len(times):
+            rows = rows.sort_values(["close_time_ms", "open_time_ms", "volume"], kind="mergesort")
+            close, opened = rows["close_time_ms"].to_numpy(np.int64), rows["open_time_ms"].to_numpy(np.int64)
+            vol, copies = rows["volume"].to_numpy(np.float64), rows["copies"].to_numpy(np.int64)
+            row = np.repeat(np.arange(len(rows)), rows["latest_a"].map(len))
+            after = np.maximum(np.concatenate(rows["latest_a"].to_numpy()).astype(np.int64), close[row])
+            until = np.concatenate(rows["latest_b"].to_numpy()).astype(np.int64)
+            every = np.sort(np.asarray(times["times"].iloc[0], np.int64))
+            for t in (every[i:i + TIMES_AT_ONCE] for i in range(0, len(every), TIMES_AT_ONCE)):
+                # Candidate ``row[which]`` is judged at ``t[at]``.
+                first = np.searchsorted(t, after, side="right")
+                count = np.maximum(np.searchsorted(t, until, side="right") - first, 0)
+                at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+                candidate = np.repeat(row, count)
+                wanted = slice(None) if delay_ms is None else t[at] == opened[candidate] + delay_ms
+                for lookback_s in lookbacks_s:
+                    n, mean, sd = _baselines(close, vol, copies, t, lookback_s, at, candidate)
+                    i, c = at[wanted], candidate[wanted]
+                    passed = n[i] > 0
+                    if k is not None:
+                        passed &= vol[c] > mean[i] + k * sd[i]
+                    i, c = i[passed], c[passed]
+                    judged.append(pd.DataFrame({
+                        "lookback_s": np.full(len(i), lookback_s, np.int64), "as_of_ms": t[i],
+                        "name": np.full(len(i), rows["name"].iloc[0], object), "open_time_ms": opened[c],
+                        "volume": vol[c], "copies": copies[c], "avg_vol": mean[i], "stddev_vol": sd[i]}))
+        return pd.concat(judged) if judged else pd.DataFrame(columns=columns)
 
     return compute
 
 
-def baselines_at(distinct: DataFrame, intervals: DataFrame, wanted: DataFrame,
-                 lookback_s: int = ops.SPIKE_LOOKBACK_S) -> DataFrame:
-    """Baselines ``(as_of_ms, name, n, avg_vol, stddev_vol)`` for ``wanted`` pairs.
+def _baselines(close: np.ndarray, vol: np.ndarray, copies: np.ndarray, t: np.ndarray, lookback_s: int,
+               at: np.ndarray, candidate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number, mean and standard deviation of the volumes in the window of each ``t`` without its candidates."""
+    i0 = np.searchsorted(close, (t // 1000 - lookback_s + 1) * 1000, side="left")
+    i1 = np.searchsorted(close, t, side="left")
+    idx = i0[:, None] + np.arange(max(1, int((i1 - i0).max())))[None, :]
+    keep = idx < i1[:, None]
+    idx = np.minimum(idx, len(close) - 1)
+    inside = candidate >= i0[at]
+    keep[at[inside], (candidate - i0[at])[inside]] = False
+    w, v = np.where(keep, copies[idx], 0.0), vol[idx]
+    n = w.sum(axis=1)
+    safe_n = np.where(n > 0, n, 1.0)
+    mean = (w * v).sum(axis=1) / safe_n
+    mean = np.minimum(np.maximum(mean, np.where(keep, v, np.inf).min(axis=1)), np.where(keep, v, -np.inf).max(axis=1))
+    dev = np.where(keep, v - mean[:, None], 0.0)
+    return n, mean, np.sqrt((w * dev * dev).sum(axis=1) / safe_n)
+
+
+def _chunk(moment: F.Column) -> F.Column:
+    return F.floor(moment / F.lit(CHUNK_MS)).cast("long")
+
+
+def _chunks_of(reach_ms: int, last_time: int, delay_ms: int | None) -> F.Column:
+    """The chunks in which a candle belongs to a baseline or is a candidate."""
+    close = F.col("close_time_ms")
+    baseline = F.sequence(_chunk(close), _chunk(close + F.lit(reach_ms)))
+    if delay_ms is not None:
+        return F.array_distinct(F.concat(baseline, F.array(_chunk(F.col("open_time_ms") + F.lit(delay_ms)))))
 
-    ``wanted`` lists ``(as_of_ms, name)``. A row belongs to the chunk of its
-    close time and to all chunks that begin within one lookback after it, so
-    every report time finds its whole window in its own chunk.
+    def while_latest(a: F.Column, b: F.Column) -> F.Column:
+        first, last = F.greatest(a, close) + 1, F.least(b, F.lit(last_time))
+        return F.when(first <= last, F.sequence(_chunk(first), _chunk(last))).otherwise(F.array().cast("array<bigint>"))
+
+    return F.array_distinct(F.concat(baseline, F.flatten(F.zip_with("latest_a", "latest_b", while_latest))))
+
+
+def judged_candles(distinct: DataFrame, intervals: DataFrame, report_times: DataFrame, last_time: int,
+                   lookbacks_s: list[int], k: float | None, delay_ms: int | None) -> DataFrame:
+    """The candidates at each report time with their name's baseline, by lookback (see ``CANDIDATES``).
+
+    A row belongs to the chunk of its close time, to all chunks that begin
+    within one lookback after it, so that every report time finds its whole
+    window in its own chunk, and to those in which it is a candidate.
     """
-    reach_ms = int(lookback_s) * 1000 + 1000
-    marked = distinct.join(intervals, "open_time_ms", "left").groupBy(
-        "name", "open_time_ms", "close_time_ms", "volume", "copies").agg(
-        F.collect_list("a").alias("excl_a"), F.collect_list("b").alias("excl_b")) \
-        .withColumn("excl_n", F.size("excl_a"))
-    day = F.floor(F.col("close_time_ms") / F.lit(CHUNK_MS)).cast("long")
-    next_day = F.floor((F.col("close_time_ms") + F.lit(reach_ms)) / F.lit(CHUNK_MS)).cast("long")
-    chunked = marked.withColumn("chunk", F.explode(F.sequence(day, next_day)))
-    # Fresh aliases: ``wanted`` usually derives from the same rows, and the
-    # two cogrouped sides must not share column identities.
-    need = wanted.select(F.col("as_of_ms").alias("as_of_ms"), F.col("name").alias("name"),
-                         F.floor(F.col("as_of_ms") / F.lit(CHUNK_MS)).cast("long").alias("chunk"))
+    latest = intervals.groupBy("open_time_ms").agg(F.collect_list("a").alias("latest_a"), F.collect_list("b").alias("latest_b"))
+    none = F.array().cast("array<bigint>")
+    rows = distinct.where("name is not null").join(latest, "open_time_ms", "left").withColumns(
+        {c: F.coalesce(c, none) for c in ("latest_a", "latest_b")})
+    chunked = rows.withColumn("chunk", F.explode(_chunks_of(max(lookbacks_s) * 1000 + 1000, last_time, delay_ms)))
+    # One row for each name and chunk holds the chunk's report times.
+    times = report_times.groupBy(_chunk(F.col("as_of_ms")).alias("chunk")).agg(F.collect_list("as_of_ms").alias("times"))
+    names = distinct.where("name is not null").select(F.col("name").alias("name")).distinct()
     # The pandas stage is CPU-heavy for its few bytes, so both sides are hash
     # partitioned explicitly: adaptive coalescing (sized by bytes) would
     # otherwise squeeze the whole stage into one task. The cogroup reuses this
     # partitioning without another exchange.
     parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (chunked.repartition(parts, "name", "chunk").groupBy("name", "chunk")
-            .cogroup(need.repartition(parts, "name", "chunk").groupBy("name", "chunk"))
-            .applyInPandas(_chunk_baselines(int(lookback_s)), BASELINE_SCHEMA))
+            .cogroup(names.crossJoin(times).repartition(parts, "name", "chunk").groupBy("name", "chunk"))
+            .applyInPandas(_judge_chunk(lookbacks_s, k, delay_ms), CANDIDATES))
 
 
 def newest_open_before(candles: DataFrame, bound: int, daily: DataFrame | None = None) -> DataFrame:
@@ -345,37 +330,44 @@ def rows_for_times_after(candles: DataFrame, first_time: int,
     return recent.unionByName(prefix.filter(older, "open_time_ms", keep=True))
 
 
-def candidates_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops.SPIKE_LOOKBACK_S,
-                  daily: DataFrame | None = None) -> DataFrame:
-    """The candles judged at every ``as_of_ms`` of ``report_times``, each with its name's baseline then.
+def candidates_by_lookback(candles: DataFrame, report_times: DataFrame, lookbacks_s: list[int],
+                           daily: DataFrame | None = None, k: float | None = None,
+                           delay_ms: int | None = None) -> DataFrame:
+    """``candidates_at`` for several lookbacks at once, told apart by ``lookback_s``.
 
-    Output: ``as_of_ms, name, open_time_ms, volume, copies, avg_vol, stddev_vol``,
-    one row for equal copies of a candle.
+    With ``k`` only candidates above that threshold are returned, with
+    ``delay_ms`` only those judged exactly so long after they opened.
     """
     times = report_times.select(F.col("as_of_ms").cast("long").alias("as_of_ms")).distinct()
     span = times.agg(F.min("as_of_ms").alias("lo"), F.max("as_of_ms").alias("hi")).collect()[0]
     last = span["hi"]
-    spark = candles.sparkSession
     if last is None:
-        return empty_frame(spark, "as_of_ms bigint, name string, open_time_ms bigint, volume double, copies bigint, "
-                                  "avg_vol double, stddev_vol double")
-    visible = rows_for_times_after(candles, int(span["lo"]), lookback_s, daily).where(F.col("close_time_ms") < F.lit(int(last)))
+        return empty_frame(candles.sparkSession, CANDIDATES)
+    visible = rows_for_times_after(candles, int(span["lo"]), max(lookbacks_s), daily).where(F.col("close_time_ms") < F.lit(int(last)))
     distinct = reliable(distinct_candles(visible))
     intervals = reliable(latest_intervals(distinct))
-    pairs = candidate_pairs(distinct, intervals, times, int(last))
-    baselines = baselines_at(distinct, intervals, pairs.select("as_of_ms", "name").distinct(), lookback_s)
-    return pairs.join(baselines, ["as_of_ms", "name"]).select(
-        "as_of_ms", "name", "open_time_ms", "volume", "copies", "avg_vol", "stddev_vol")
+    return judged_candles(distinct, intervals, times, int(last), [int(s) for s in lookbacks_s], k, delay_ms)
+
+
+def candidates_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops.SPIKE_LOOKBACK_S,
+                  daily: DataFrame | None = None, k: float | None = None, delay_ms: int | None = None) -> DataFrame:
+    """The candles judged at every ``as_of_ms`` of ``report_times``, each with its name's baseline then.
+
+    Output: ``as_of_ms, name, open_time_ms, volume, copies, avg_vol, stddev_vol``,
+    one row for equal copies of a candle.
+    """
+    return candidates_by_lookback(candles, report_times, [lookback_s], daily, k, delay_ms).drop("lookback_s")
 
 
 def spikes_at(candles: DataFrame, report_times: DataFrame, lookback_s: int = ops.SPIKE_LOOKBACK_S,
-              k: float = ops.SPIKE_K, daily: DataFrame | None = None) -> DataFrame:
+              k: float = ops.SPIKE_K, daily: DataFrame | None = None, delay_ms: int | None = None) -> DataFrame:
     """Volume spikes (shared latest set) at every ``as_of_ms`` of ``report_times``.
 
     Output: ``as_of_ms, name, open_time_ms, volume, avg_vol``, equal to
-    ``reports.volume_spikes`` evaluated at each report time.
+    ``reports.volume_spikes`` evaluated at each report time. With ``delay_ms``
+    only candles that opened exactly so long before are reported.
     """
-    alerts = ops.sigma_threshold(candidates_at(candles, report_times, lookback_s, daily), k)
+    alerts = ops.sigma_threshold(candidates_at(candles, report_times, lookback_s, daily, float(k), delay_ms), k)
     return alerts.select("as_of_ms", "name", "open_time_ms", "volume", "avg_vol",
                          F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy")) \
         .drop("_copy")

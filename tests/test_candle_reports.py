@@ -157,3 +157,12 @@ def test_baselines_longer_than_two_days_see_all_their_rows(spark):
     many = backtest.spikes_at(rows, times, lookback).collect()
     assert len(one) == len(many) == 1
     assert many[0].avg_vol == pytest.approx(one[0].avg_vol)
+
+
+def test_candles_of_a_stopped_symbol_are_sent_once_per_chunk(spark):
+    # Made-up candle whose open time stays latest for ten days, which hold 4,800 report times.
+    start = 400 * backtest.CHUNK_MS
+    row = spark.createDataFrame([(start, start + 179_999, [start + 179_999], [backtest.OPEN_END])],
+                                "open_time_ms long, close_time_ms long, latest_a array<long>, latest_b array<long>")
+    last = start + 10 * backtest.DAY_MS - 1
+    assert row.select(backtest._chunks_of(9_001_000, last, None)).first()[0] == [400, 401, 402, 403, 404]
