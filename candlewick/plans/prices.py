@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as ops
-from candlewick.plans.backtest import DAY_MS, HOUR_MS, candidates_at
+from candlewick.plans.backtest import DAY_MS, HOUR_MS, candidates_by_lookback
 from candlewick.session import reliable
 
 # The spike report looks at a candle 5 s after it closes, 185 s after it opens.
@@ -52,7 +52,7 @@ def fresh_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def outcomes(candles: DataFrame, alerts: DataFrame, last_ms: int) -> DataFrame:
-    """The price at each alert (as_of_ms, name, open_time_ms) and its change one hour and 24 hours later.
+    """``alerts`` (as_of_ms, name and more) with the price at each and its change one hour and 24 hours later.
 
     Changes are fractions, NULL where the later time lies after ``last_ms`` or
     the alert's own price is absent or 0.
@@ -60,33 +60,31 @@ def outcomes(candles: DataFrame, alerts: DataFrame, last_ms: int) -> DataFrame:
     later = {"price": 0, "after_1h": HOUR_MS, "after_24h": DAY_MS}
     moments = alerts.select("name", F.explode(F.array(*[F.col("as_of_ms") + ms for ms in later.values()])).alias("at_ms"))
     known = prices_at(candles, moments.where(F.col("at_ms") <= F.lit(last_ms)))
-    asked = alerts.select("as_of_ms", "name", "open_time_ms", F.inline(F.array(*[
+    asked = alerts.select("*", F.inline(F.array(*[
         F.struct(F.lit(column).alias("column"), (F.col("as_of_ms") + ms).alias("at_ms")) for column, ms in later.items()])))
-    wide = asked.join(known, ["name", "at_ms"], "left").groupBy("as_of_ms", "name", "open_time_ms").agg(
+    wide = asked.join(known, ["name", "at_ms"], "left").groupBy(*alerts.columns).agg(
         *[F.max(F.when(F.col("column") == column, F.col("close"))).alias(column) for column in later])
     base = F.when(F.col("price") != 0, F.col("price"))
-    return wide.select("as_of_ms", "name", "open_time_ms", "price", (F.col("after_1h") / base - 1).alias("change_1h"),
+    return wide.select(*alerts.columns, "price", (F.col("after_1h") / base - 1).alias("change_1h"),
                        (F.col("after_24h") / base - 1).alias("change_24h"))
 
 
 def tuning(candles: DataFrame, report_times: DataFrame, last_ms: int) -> DataFrame:
     """One row per lookback and threshold: number of alerts on just-closed candles and the mean changes that followed.
 
-    The candles that are judged do not depend on the threshold, so each
-    lookback is evaluated once, and prices are looked up once for all settings.
+    All lookbacks are evaluated in one pass. A candle keeps one row, with the
+    number of thresholds that it passes at each lookback, until prices are known.
     """
-    times = reliable(report_times)
-    judged = None
-    for lookback_s in LOOKBACKS_S:
-        rows = candidates_at(candles, times, lookback_s).where(F.col("as_of_ms") == F.col("open_time_ms") + ALERT_DELAY_MS)
-        passed = F.filter(F.lit(list(THRESHOLDS)), lambda k: F.col("volume") > F.col("avg_vol") + k.cast("double") * F.col("stddev_vol"))
-        rows = rows.select(F.lit(lookback_s).cast("long").alias("lookback_s"), "as_of_ms", "name", "open_time_ms",
-                           F.explode(passed).alias("k")).distinct()
-        judged = rows if judged is None else judged.unionByName(rows)
-    alerts = reliable(judged)
-    found = outcomes(candles, alerts.select("as_of_ms", "name", "open_time_ms").distinct(), last_ms)
+    rows = candidates_by_lookback(candles, reliable(report_times), list(LOOKBACKS_S), k=float(min(THRESHOLDS)), delay_ms=ALERT_DELAY_MS)
+    passed = F.size(F.filter(F.lit(list(THRESHOLDS)), lambda k: F.col("volume") > F.col("avg_vol") + k.cast("double") * F.col("stddev_vol")))
+    alerts = reliable(rows.withColumn("passed", passed).groupBy("as_of_ms", "name", "open_time_ms").agg(
+        *[F.max(F.when(F.col("lookback_s") == s, F.col("passed"))).alias(f"passed_{s}") for s in LOOKBACKS_S]))
+    by_lookback = F.inline(F.array(*[F.struct(F.lit(s).cast("long").alias("lookback_s"), F.col(f"passed_{s}").alias("passed"))
+                                     for s in LOOKBACKS_S]))
     columns = {"1h": F.col("change_1h"), "24h": F.col("change_24h")}
-    sums = alerts.join(found, ["as_of_ms", "name", "open_time_ms"]).groupBy("lookback_s", "k").agg(
+    # A volume above one threshold is above all smaller ones.
+    sums = outcomes(candles, alerts, last_ms).select("change_1h", "change_24h", by_lookback).where("passed > 0").withColumn(
+        "k", F.explode(F.slice(F.lit(sorted(THRESHOLDS)), F.lit(1), F.col("passed")))).groupBy("lookback_s", "k").agg(
         F.count("*").alias("n_alerts"), *[total for label, change in columns.items() for total in (
             F.count(change).alias(f"n_{label}"), F.avg(change).alias(f"mean_change_{label}"),
             F.avg(F.abs(change)).alias(f"mean_abs_change_{label}"))])

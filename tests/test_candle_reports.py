@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as ops
-from candlewick.plans import backtest, reports
+from candlewick.plans import backtest, prices, reports
 from helpers import MILLION, T0, candle, candles_df
 
 SPIKE_AT = T0 + 5000
@@ -166,3 +166,17 @@ def test_candles_of_a_stopped_symbol_are_sent_once_per_chunk(spark):
                                 "open_time_ms long, close_time_ms long, latest_a array<long>, latest_b array<long>")
     last = start + 10 * backtest.DAY_MS - 1
     assert row.select(backtest._chunks_of(9_001_000, last, None)).first()[0] == [400, 401, 402, 403, 404]
+
+
+def test_tuning_reads_the_history_once_for_all_lookbacks(spark, monkeypatch):
+    rows = [(n, k * 180_000, k * 180_000 + 179_999, 10.0 + k % 7, 100.0 + k) for n in ("AUSDT", "BUSDT") for k in range(60)]
+    candles = spark.createDataFrame(rows, "name string, open_time_ms long, close_time_ms long, volume double, close double")
+    calls, real = [], backtest.distinct_candles
+    monkeypatch.setattr(backtest, "distinct_candles", lambda df: calls.append(1) or real(df))
+    report_times = candles.select((F.col("close_time_ms") + 5001).alias("as_of_ms")).distinct()
+    got = {(r["lookback_s"], r["k"]): r["n_alerts"] for r in prices.tuning(candles, report_times, 59 * 180_000 + 185_000).collect()}
+    assert len(calls) == 1
+    for lookback_s in prices.LOOKBACKS_S:
+        for k in (0, 1, 2):
+            assert got[lookback_s, k] == prices.fresh_alerts(backtest.spikes_at(candles, report_times, lookback_s, k)).count()
+    assert got[3600, 0] > 0
