@@ -527,7 +527,8 @@ def leaderboard_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _judged(candles: DataFrame) -> DataFrame:
     """Past alerts on just-closed candles, with the price changes that followed."""
-    alerts = reliable(prices.fresh_alerts(backtest.spikes_at(candles, times.spike_times(candles))))
+    spikes = backtest.spikes_at(candles, times.spike_times(candles), delay_ms=prices.ALERT_DELAY_MS)
+    alerts = reliable(prices.fresh_alerts(spikes))
     return prices.outcomes(candles, alerts, _spike_time(candles))
 
 

@@ -180,3 +180,11 @@ def test_tuning_reads_the_history_once_for_all_lookbacks(spark, monkeypatch):
         for k in (0, 1, 2):
             assert got[lookback_s, k] == prices.fresh_alerts(backtest.spikes_at(candles, report_times, lookback_s, k)).count()
     assert got[3600, 0] > 0
+
+
+def test_just_closed_alerts_leave_out_repeats_of_old_ones(spark, stale):
+    report_times = spark.createDataFrame([(SPIKE_AT,), (SPIKE_AT - 360_000,)], "as_of_ms long")
+    every = sorted(map(tuple, backtest.spikes_at(stale, report_times).collect()))
+    fresh = sorted(map(tuple, backtest.spikes_at(stale, report_times, delay_ms=prices.ALERT_DELAY_MS).collect()))
+    assert fresh == [r for r in every if r[0] == r[2] + prices.ALERT_DELAY_MS]
+    assert 0 < len(fresh) < len(every)
