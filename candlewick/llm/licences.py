@@ -1,10 +1,11 @@
 """Find licence notices in texts with a trained paragraph classifier.
 
-Logistic regression over sparse word n-grams tells the licence families and
-ordinary text apart. It learns from the standard wording of the licences and
-from ordinary passages of the corpus. A class of its own stands for licences
+Logistic regression over the words and word pairs of licences tells the licence
+families and ordinary text apart. It learns from the standard wording of the
+licences and from all ordinary passages of the corpus; those with the same such
+terms and length are one weighted row. A class of its own stands for licences
 without templates: it learns from notices whose family's own words are hidden.
-Passages held back from training set the probability that a notice must exceed.
+All ordinary passages also set the probability that a notice must exceed.
 Every passage is scored, as the words of notices are ordinary words too. A
 notice is named after a family only if its wording also matches the family's
 templates; other licence-like passages are ``unknown``. Everything runs as
@@ -13,24 +14,25 @@ DataFrame expressions and Spark ML.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import corpus
-from candlewick.session import reliable
+from candlewick.session import new_run_dir
 
 UNKNOWN = "unknown"
-FEATURES = 1 << 13
-# Ordinary passages that training and calibration use, at most about this many.
-SAMPLE_PASSAGES = 4000
+# The weights balance a few dozen templates against any number of ordinary passages.
+NOTICE_WEIGHT = 20.0
+ORDINARY_WEIGHT = 2000.0  # of all ordinary passages together, at most
 # Share of ordinary passages that may exceed the needed probability.
 FALSE_ALARMS = 0.0005
 # Share of a notice's word pairs that its family's templates must hold: where it
@@ -127,13 +129,13 @@ TEMPLATES = {
 
 def passages(docs: DataFrame) -> DataFrame:
     """doc_id, position and passage: the lines of each text, long ones cut after sentences."""
-    parts = F.split("text", r"[\r\n]+|(?<=\p{Ll}\p{Ll}[.;]) (?=\p{Lu})|(?<=\d[.;]) (?=\p{Lu})")
+    parts = F.split("text", r"[\r\n]+| (?=\p{Lu})(?:(?<=\p{Ll}\p{Ll}[.;] )|(?<=\d[.;] ))")
     return docs.select("doc_id", F.posexplode(parts).alias("position", "passage")).where("passage != ''")
 
 
 def _words(passage: Column) -> Column:
     """Lower-case words with digits as 0, so that version numbers are alike, and "licence" as "license"."""
-    plain = F.replace(F.translate(F.lower(passage), "123456789", "000000000"), F.lit("licence"), F.lit("license"))
+    plain = F.replace(F.regexp_replace(F.lower(passage), "[1-9]", "0"), F.lit("licence"), F.lit("license"))
     return F.split(plain, r"[^\p{L}0]+")
 
 
@@ -171,12 +173,32 @@ class Wording:
             pairs[r["family"]].update(r["pairs"])
         return cls(words, pairs)
 
+    def vocabulary(self) -> list[str]:
+        """All words and word pairs of the templates."""
+        return sorted(t for t in set().union(*self.words.values(), *self.pairs.values()) if all(t.split(" ")))
+
     def shared(self, terms: dict[str, set[str]]) -> set[str]:
         """The terms that at least two families use."""
         uses = Counter(t for own in terms.values() for t in own)
         return {t for t, n in uses.items() if n > 1}
 
 
+def with_known_terms(rows: DataFrame, wording: Wording) -> DataFrame:
+    """``rows`` with the number of words of their passage, and those of its words and word pairs that templates use."""
+    terms = wording.vocabulary()
+    words, pairs = [t for t in terms if " " not in t], [t for t in terms if " " in t]
+
+    def found(own: Column) -> Column:
+        # A pair can only be known if both of its words are.
+        known = F.transform(own, lambda w: F.when(w.isin(words), w))
+        both = F.filter(_pairs(known), lambda p: p.isin(pairs))
+        return F.struct(F.size(own).alias("size"),
+                        F.array_sort(F.array_distinct(F.concat(F.array_compact(known), both))).alias("known"))
+
+    # As rows of their own, so that the words are split once however often the terms are used.
+    return rows.select("*", F.inline(F.transform(F.array(_words(F.col("passage"))), found)))
+
+
 def _share_of(pairs: Column, known: Column) -> Column:
     """The share of a passage's distinct word pairs that are known."""
     own = F.array_distinct(pairs)
@@ -204,8 +226,9 @@ class Scanner:
         def of_family(values: Mapping[str, Iterable[str]]) -> Column:
             return F.coalesce(*[F.when(F.col("family") == f, _strings(values.get(f, []))) for f in families])
 
-        found = (_shares(self.model, with_terms(passages(docs))).withColumn("probability", _of_notice(len(families)))
-                 .where(F.col("probability") > self.least).withColumn("family", family)
+        scored = _shares(self.model, with_known_terms(passages(docs), self.wording))
+        found = (with_terms(scored.withColumn("probability", _of_notice(len(families)))
+                            .where(F.col("probability") > self.least)).withColumn("family", family)
                  .withColumn("match", _share_of(F.col("pairs"), of_family(self.wording.pairs))))
         named = F.arrays_overlap("terms", of_family(self.names)) & (F.col("match") >= LEAST_NAMED_MATCH)
         nameless = ~F.exists("words", lambda w: w.startswith("license")) & (F.size("words") >= LEAST_TEXT)
@@ -216,7 +239,7 @@ class Scanner:
 
 def _shares(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with the probability of each class: the families, other licences, ordinary text."""
-    return model.transform(rows).withColumn("share", vector_to_array("probability")).drop(
+    return model.transform(_with_rest(rows)).withColumn("share", vector_to_array("probability")).drop(
         "probability", "rawPrediction", "prediction")
 
 
@@ -225,55 +248,76 @@ def _of_notice(families: int) -> Column:
     return 1 - F.get("share", F.lit(families + 1))
 
 
+def _with_rest(rows: DataFrame) -> DataFrame:
+    """``rows`` with the length of the part of a passage's term vector that no template knows."""
+    return rows.withColumn("rest", F.sqrt(F.greatest(2 * F.col("size") - 1 - F.size("known"), F.lit(0))))
+
+
 def _other_notices(notices: DataFrame, wording: Wording) -> DataFrame:
-    """The terms of notices without what names their family, as a licence without templates would read."""
-    known = _strings(wording.shared(wording.words))
-    hidden = F.transform("words", lambda w: F.when(F.array_contains(known, w), w).otherwise("?"))
-    rows = notices.withColumn("words", hidden).withColumn("pairs", F.filter(_pairs(F.col("words")), _is_shown))
-    return rows.where(F.size("pairs") > 1).select(F.concat(F.filter("words", _is_shown), "pairs").alias("terms"))
+    """Notices without what names their family, as a licence without templates would read."""
+    words = wording.shared(wording.words)
+    shown = [t for t in wording.vocabulary() if words.issuperset(t.split(" "))]
+    return notices.withColumn("known", F.filter("known", lambda t: t.isin(shown))).where(F.size(_known_pairs()) > 1)
 
 
-def _is_shown(term: Column) -> Column:
-    return ~F.contains(term, F.lit("?"))
+def _known_pairs() -> Column:
+    return F.filter("known", lambda t: F.contains(t, F.lit(" ")))
+
+
+def _ordinary(docs: DataFrame, wording: Wording) -> DataFrame:
+    """known, size and n: how many ordinary passages have these terms and this many words."""
+    everything, shared = set().union(*wording.pairs.values()), wording.shared(wording.pairs)
+    # Notices of other licences must not pass for ordinary text.
+    telling = {p for p in shared.intersection(wording.vocabulary()) if "license" in p}
+    alike = with_known_terms(passages(docs), wording).groupBy("known", "size").agg(F.count("*").alias("n"))
+    return alike.where(~F.arrays_overlap("known", _strings(telling)) & (
+        (F.size(_known_pairs()) < 0.4 * (F.col("size") - 1)) | ~F.arrays_overlap("known", _strings(everything - shared))))
+
+
+def _least_probability(scored: DataFrame, families: int, total: int) -> float:
+    """The probability, 0.5 at least, that no more than the allowed share of ordinary passages exceeds.
+
+    The passages are counted by the logarithm of their share of ordinary text in
+    steps of a hundredth, so only a few counts are collected.
+    """
+    plain = F.get("share", F.lit(families + 1))
+    level = F.floor(100 * F.log(F.greatest(plain, F.lit(1e-15)))).alias("level")
+    passed = 0
+    for r in scored.where(plain < 0.5).groupBy(level).agg(F.sum("n").alias("n")).orderBy("level").collect():
+        passed += r["n"]
+        if passed > FALSE_ALARMS * total:
+            return max(0.5, 1 - math.exp(r["level"] / 100))
+    return 0.5
 
 
 def train(docs: DataFrame, templates: dict[str, list[str]] | None = None,
           names: dict[str, list[str]] | None = None) -> Scanner:
-    """Learn from the templates and a bounded sample of ordinary passages of ``docs``.
+    """Learn from the templates and all ordinary passages of ``docs``.
 
     ``templates`` holds notices by family, ``names`` the lower-case words and
     word pairs that name each family.
     """
     spark, templates = docs.sparkSession, templates or TEMPLATES
     wording = Wording.of(spark, templates)
-    everything = set().union(*wording.pairs.values())
-    # Notices of other licences in the sample must not pass for ordinary text.
-    shared = wording.shared(wording.pairs)
-    telling = {p for p in shared if "license" in p}
-    count = max(docs.count(), 1)
-    few = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < max(1, SAMPLE_PASSAGES * 100_000 // count))
-    ordinary = reliable(with_terms(passages(few)).where(
-        ~F.arrays_overlap("pairs", _strings(telling)) & ((_share_of(F.col("pairs"), _strings(everything)) < 0.4)
-                                                         | ~F.arrays_overlap("pairs", _strings(everything - shared))))
-        .orderBy(F.xxhash64("doc_id", "position")).limit(SAMPLE_PASSAGES)
-        .withColumn("held_back", F.pmod(F.xxhash64("passage"), F.lit(2)) == 0))
-    notices = with_terms(spark.createDataFrame([(t, float(k)) for k, f in enumerate(templates) for t in templates[f]],
-                                               "passage string, label double"))
+    folder = new_run_dir(spark, "ordinary-passages")
+    _ordinary(docs, wording).write.parquet(folder)
+    ordinary = spark.read.parquet(folder)
+    total = ordinary.agg(F.sum("n")).first()[0] or 0
+    notices = with_known_terms(spark.createDataFrame(
+        [(t, float(k)) for k, f in enumerate(templates) for t in templates[f]], "passage string, label double"), wording)
     other, plain = float(len(templates)), float(len(templates) + 1)
-    # The weights balance a few dozen templates against thousands of ordinary passages.
-    rows = notices.select("terms", "label", F.lit(20.0).alias("weight")).union(
-        _other_notices(notices, wording).select("terms", F.lit(other), F.lit(20.0))).union(
-        ordinary.where("not held_back").select("terms", F.lit(plain), F.lit(1.0)))
-    if ordinary.where("not held_back").isEmpty():
-        rows = rows.union(spark.createDataFrame([([""], plain, 1.0)], rows.schema))
+    rows = notices.select("known", "size", "label", F.lit(NOTICE_WEIGHT).alias("weight")).union(
+        _other_notices(notices, wording).select("known", "size", F.lit(other), F.lit(NOTICE_WEIGHT))).union(
+        ordinary.select("known", "size", F.lit(plain), F.col("n") * min(1.0, ORDINARY_WEIGHT / max(total, 1))))
+    if not total:
+        rows = rows.union(spark.createDataFrame([([], 1, plain, 1.0)], rows.schema))
     model = Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=FEATURES, binary=True),
-        Normalizer(inputCol="counts", outputCol="features"),
+        CountVectorizerModel.from_vocabulary(wording.vocabulary(), "known", "counts", binary=True),
+        VectorAssembler(inputCols=["counts", "rest"], outputCol="terms_and_rest"),
+        Normalizer(inputCol="terms_and_rest", outputCol="features"),
         LogisticRegression(maxIter=40, regParam=1e-5, family="multinomial", standardization=False,
-                           weightCol="weight")]).fit(reliable(rows))
-    reached = _shares(model, ordinary.where("held_back")).agg(
-        F.percentile(_of_notice(len(templates)), F.lit(1 - FALSE_ALARMS))).first()[0]
-    return Scanner(model, max(0.5, reached or 0.0), wording, names or NAMES)
+                           weightCol="weight")]).fit(_with_rest(rows))
+    return Scanner(model, _least_probability(_shares(model, ordinary), len(templates), total), wording, names or NAMES)
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:

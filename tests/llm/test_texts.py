@@ -191,6 +191,15 @@ def test_licence_notices_of_ordinary_words(spark):
     assert {(r["doc_id"], r["family"]) for r in found.collect()} == {(1, "proprietary"), (2, "MIT")}
 
 
+def test_licence_scan_learns_from_every_document(spark):
+    # One document of 20,000 has all the lines that resemble notices.
+    lines = ["All seats are reserved.", "Permission to copy was granted.", "Any person may use the source."]
+    docs = spark.createDataFrame([(k, f"She walked along the river on day {k}.") for k in range(20000)] + [
+        (-1, "\n".join(lines * 60)), (-2, "Released under the MIT License.")], "doc_id long, text string")
+    found = licences.train(docs).scan(docs)
+    assert [(r["doc_id"], r["family"]) for r in found.collect()] == [(-2, "MIT")]
+
+
 @pytest.fixture(scope="module")
 def ordinary(spark):
     usual = ["She reserved a table for all of us.", "The film was released in May.", "He lost his driving license.",
